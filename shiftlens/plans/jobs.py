@@ -340,3 +340,92 @@ def interval_headcount(spark: SparkSession, tables_dir: str, config: EngineConfi
         t.schedule_spans, t.actual_spans, identity.current_employees(t.employees),
         config.perspective_sk, config.default_state_sk,
     )
+
+
+# --- maintained tables -------------------------------------------------------
+
+def _store(spark: SparkSession, root: str | None):
+    from shiftlens.plans.facts import FactStore
+
+    return FactStore(spark, root)
+
+
+def adherence_fact_build(
+    spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT, root: str | None = None
+) -> DataFrame:
+    """Upsert adherence totals of every run date into the adherence table and return its content."""
+    from shiftlens.plans.facts import write_adherence
+
+    inputs = Inputs(spark, tables_dir, config)
+    store = _store(spark, root)
+    write_adherence(store, inputs.totals(), config.as_of)
+    return store.adherence.read()
+
+
+def _attendance_fact(spark, tables_dir, config, root, mode):
+    from shiftlens.plans.facts import write_attendance
+
+    inputs = Inputs(spark, tables_dir, config)
+    store = _store(spark, root)
+    built = inputs.roster()
+    store.rejects.upsert(roster.roster_rejects(built))
+    write_attendance(store, inputs.seeds(mode), inputs.verdicts(mode), config.as_of)
+    return store.attendance.read()
+
+
+def attendance_fact_build(
+    spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT, root: str | None = None
+) -> DataFrame:
+    """Seed, judge and merge attendance of every run date; tardy and absent are final."""
+    return _attendance_fact(spark, tables_dir, config, root, "site")
+
+
+def attendance_external_identity(
+    spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT, root: str | None = None
+) -> DataFrame:
+    """The attendance table as external-identity deployments key it."""
+    return _attendance_fact(spark, tables_dir, config, root, "external").select(
+        "session_id", "date_proc", "agent", "campaign", "rostered", "absent", "tardy", "nominal_date"
+    )
+
+
+def attendance_seed(
+    spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT, root: str | None = None
+) -> DataFrame:
+    """Insert one seed row per attendance key not yet present and return the seeded table."""
+    from pyspark.sql import functions as F
+
+    inputs = Inputs(spark, tables_dir, config)
+    store = _store(spark, root)
+    seeds = inputs.seeds().withColumn("date_orig", F.lit(config.as_of).cast("timestamp_ntz"))
+    store.attendance.insert_missing(seeds)
+    return store.attendance.read().select(
+        "session_id", "agent", "campaign", "nominal_date", "date_proc", "rostered", "absent", "tardy"
+    )
+
+
+def process_all_days(
+    spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT, root: str | None = None
+) -> DataFrame:
+    """Roster, seeding, attendance and adherence for every run date in one job."""
+    from shiftlens.plans import pipeline
+
+    return pipeline.process_all_days(spark, tables_dir, config, root)
+
+
+def backfill_rerun(
+    spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT, root: str | None = None
+) -> DataFrame:
+    """Replay accepted rerun ranges into both facts and clear them."""
+    from shiftlens.plans import pipeline
+
+    return pipeline.backfill_rerun(spark, tables_dir, config, root)
+
+
+def outage_recovery(
+    spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT, root: str | None = None
+) -> DataFrame:
+    """Replay the days an overnight outage left unprocessed."""
+    from shiftlens.plans import pipeline
+
+    return pipeline.outage_recovery(spark, tables_dir, config, root)
