@@ -14,26 +14,25 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from shiftlens.plans.merge import PartitionedTable, SnapshotTable, insert_missing, latched_upsert
 from shiftlens.session import new_run_dir
-from shiftlens.sources.tables import SCHEMAS
+from shiftlens.sources.tables import SCHEMAS, flat_schema
 
-ADHERENCE_FACT = StructType.fromDDL(
+ADHERENCE_FACT = flat_schema(
     "session_id string, date_orig timestamp_ntz, date_proc timestamp_ntz, agent string, campaign string, "
     "in_seconds bigint, out_seconds bigint, run_date date"
 )
-ATTENDANCE_FACT = StructType.fromDDL(
+ATTENDANCE_FACT = flat_schema(
     "session_id string, date_orig timestamp_ntz, date_proc timestamp_ntz, agent string, campaign string, "
     "rostered boolean, absent boolean, tardy boolean, nominal_date date"
 )
-ROSTER = StructType.fromDDL(
+ROSTER = flat_schema(
     "employee_sk string, nominal_date date, span_start timestamp_ntz, span_stop timestamp_ntz, "
     "shift_start timestamp_ntz, shift_stop timestamp_ntz, site_id string, external_id string, "
     "site_agent string, run_date date"
 )
-REJECTS = StructType.fromDDL("employee_sk string, nominal_date date, reason string, run_date date")
+REJECTS = flat_schema("employee_sk string, nominal_date date, reason string, run_date date")
 
 
 class FactStore:

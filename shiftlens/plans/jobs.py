@@ -429,3 +429,112 @@ def outage_recovery(
     from shiftlens.plans import pipeline
 
     return pipeline.outage_recovery(spark, tables_dir, config, root)
+
+
+# --- service replies ---------------------------------------------------------
+
+def _classified(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from shiftlens.sources import replies
+
+    return replies.classify_replies(Tables(spark, tables_dir).wfm_replies)
+
+
+def _ok(spark: SparkSession, tables_dir: str, endpoint: str) -> DataFrame:
+    from shiftlens.sources import replies
+
+    return replies.usable(_classified(spark, tables_dir), endpoint)
+
+
+def reply_intake_validation(
+    spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT, root: str | None = None
+) -> DataFrame:
+    """Classify every reply, write the quarantine and the usable replies, return the classification."""
+    import os
+
+    from shiftlens.session import new_run_dir
+    from shiftlens.sources import replies
+
+    out = root or new_run_dir(spark, "intake")
+    landed = os.path.join(out, "classified")
+    replies.classify_replies(Tables(spark, tables_dir).wfm_replies).write.mode("overwrite").partitionBy(
+        "status"
+    ).parquet(landed)
+    classified = spark.read.parquet(landed)
+    replies.quarantine(classified).write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
+    replies.usable(classified).drop("status").write.mode("overwrite").partitionBy("endpoint").parquet(
+        os.path.join(out, "usable")
+    )
+    return classified.select("request_id", "site_id", "endpoint", "run_date", "status", "root")
+
+
+def reply_coverage(spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT) -> DataFrame:
+    """Usable and failed replies per site, endpoint and day of the calendar."""
+    from shiftlens.sources import replies
+
+    classified = _classified(spark, tables_dir)
+    return replies.reply_coverage(
+        classified, Tables(spark, tables_dir).wfm_replies, config.calendar_start, config.calendar_end
+    )
+
+
+def parse_site_replies(spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT) -> DataFrame:
+    """Site identifier reported by each usable SysInfo reply."""
+    from shiftlens.sources import xml
+
+    return xml.parse_site_replies(_ok(spark, tables_dir, "SysInfo"))
+
+
+def parse_supergroup_replies(spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT) -> DataFrame:
+    """Member groups of every supergroup reply."""
+    from shiftlens.sources import xml
+
+    return xml.parse_supergroup_replies(_ok(spark, tables_dir, "EmployeeSuperGroups"))
+
+
+def parse_employee_replies(spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT) -> DataFrame:
+    """Employees of every employee reply."""
+    from shiftlens.sources import xml
+
+    return xml.parse_employee_replies(_ok(spark, tables_dir, "Employees"))
+
+
+def parse_user_replies(spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT) -> DataFrame:
+    """User logins of every user reply."""
+    from shiftlens.sources import xml
+
+    return xml.parse_user_replies(_ok(spark, tables_dir, "Users"))
+
+
+def parse_perspective_replies(spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT) -> DataFrame:
+    """States of every perspective reply."""
+    from shiftlens.sources import xml
+
+    return xml.parse_perspective_replies(_ok(spark, tables_dir, "Perspectives"))
+
+
+def parse_summary_replies(spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT) -> DataFrame:
+    """Segment summaries of every summary reply."""
+    from shiftlens.sources import xml
+
+    return xml.parse_summary_replies(_ok(spark, tables_dir, "Summaries"))
+
+
+def parse_schedule_replies(spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT) -> DataFrame:
+    """Schedule spans of every time-period reply."""
+    from shiftlens.sources import xml
+
+    return xml.parse_schedule_replies(_ok(spark, tables_dir, "TimePeriodResolution"))
+
+
+def parse_container_spans(spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT) -> DataFrame:
+    """Scheduled, actual and adherence spans of every adherence reply."""
+    from shiftlens.sources import xml
+
+    return xml.parse_container_spans(_ok(spark, tables_dir, "ContainerSpans"))
+
+
+def parse_state_statistics(spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT) -> DataFrame:
+    """Per-state statistics of every adherence reply."""
+    from shiftlens.sources import xml
+
+    return xml.parse_state_statistics(_ok(spark, tables_dir, "ContainerSpans"))

@@ -1,0 +1,13 @@
+"""Each job with a plain-SQL statement of its result must agree with DuckDB row for row."""
+
+import pytest
+
+from shiftlens.plans import jobs, reference_sql, reference_sql_names
+from tests.compare import diff
+
+
+@pytest.mark.parametrize("name", reference_sql_names())
+def test_job_matches_sql(spark, sf, name):
+    n_spark, n_sql, only_spark, only_sql = diff(getattr(jobs, name)(spark, sf), reference_sql(name), sf)
+    assert (only_spark, only_sql) == ([], []), f"{name}: spark={n_spark} sql={n_sql}"
+    assert n_spark == n_sql
