@@ -538,3 +538,33 @@ def parse_state_statistics(spark: SparkSession, tables_dir: str, config: EngineC
     from shiftlens.sources import xml
 
     return xml.parse_state_statistics(_ok(spark, tables_dir, "ContainerSpans"))
+
+
+# --- streams -----------------------------------------------------------------
+
+def stream_adherence(spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT) -> DataFrame:
+    """The adherence table kept current from the adherence feed read as a stream."""
+    from shiftlens.streaming.adherence import stream_adherence as run
+
+    return run(spark, tables_dir, config)
+
+
+def stream_attendance(spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT) -> DataFrame:
+    """The attendance table judged from the activity feed read as a stream."""
+    from shiftlens.streaming.attendance import stream_attendance as run
+
+    return run(spark, tables_dir, config)
+
+
+def stream_roster_refresh(spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT) -> DataFrame:
+    """The roster rebuilt from schedule spans read as a stream."""
+    from shiftlens.streaming.roster import stream_roster_refresh as run
+
+    return run(spark, tables_dir, config)
+
+
+def stream_reply_intake(spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT) -> DataFrame:
+    """Replies validated, quarantined and flattened as they arrive."""
+    from shiftlens.streaming.replies import stream_reply_intake as run
+
+    return run(spark, tables_dir, config)
