@@ -568,3 +568,27 @@ def stream_reply_intake(spark: SparkSession, tables_dir: str, config: EngineConf
     from shiftlens.streaming.replies import stream_reply_intake as run
 
     return run(spark, tables_dir, config)
+
+
+# --- requests ----------------------------------------------------------------
+
+def build_fetch_requests(spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT) -> DataFrame:
+    """Adherence request documents of bounded size per run date."""
+    from shiftlens.sources import fetch
+
+    keys = roster.scheduled_employees(roster.day_shifts(Tables(spark, tables_dir).segment_summaries))
+    return fetch.build_fetch_requests(keys, config.perspective_sk, config.request_chunk)
+
+
+def fetch_upstream_replies(
+    spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT, transport=None
+) -> DataFrame:
+    """Post the request documents to the workforce service and land each reply or error.
+
+    Without a transport the service address is unset and every request lands
+    as a transport error, which is how an unreachable service is recorded.
+    """
+    from shiftlens.sources import fetch
+
+    requests = build_fetch_requests(spark, tables_dir, config)
+    return fetch.fetch_replies(requests, transport or fetch.HttpTransport(url=None))
