@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 ENDPOINTS = (
     "ContainerSpans", "TimePeriodResolution", "Summaries", "Employees", "Users", "Perspectives",
@@ -47,7 +48,7 @@ def _root_of(body: str | None) -> str | None:
     return names[0] if names else None
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def xml_root(bodies: pd.Series) -> pd.Series:
     """Vectorised well-formedness check: the root element name, null when malformed."""
     return bodies.map(lambda b: _root_of(b) if isinstance(b, str) else None)

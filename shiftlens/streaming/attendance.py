@@ -1,11 +1,12 @@
 """Judge attendance from the activity feed read as a stream.
 
 Absence is the lack of an event, so nothing in the feed marks it. The
-stream keeps every span it has seen and an event-time clock (the newest
-fetch time seen, less an allowed lateness). A run date is judged once the
-clock passes its cutoff (23:59:59): each of its shifts gets the verdict of
-the newest snapshots, and the verdict is merged with tardy and absent final.
-Keys are seeded before any judging.
+stream keeps every span it has seen and an event-time clock per employee
+(the newest fetch seen for that employee, less an allowed lateness). An
+employee's shifts of a run date are judged once that clock passes the run
+date's cutoff (23:59:59), with the newest snapshots seen, and merged with
+tardy and absent final. A per-employee clock keeps one employee's data from
+declaring another employee's day complete. Keys are seeded before any judging.
 """
 
 from __future__ import annotations
@@ -25,8 +26,8 @@ from shiftlens.session import new_run_dir, shared_dir
 from shiftlens.sources.tables import SCHEMAS, Tables, flat_schema
 from shiftlens.streaming.common import SpanStore, _is_dir, read_table_feed, run_available
 
-CLOCK = flat_schema("batch_id bigint, seen_until timestamp_ntz")
-JUDGED = flat_schema("run_date date, batch_id bigint")
+CLOCK = flat_schema("employee_sk string, seen_until timestamp_ntz, batch_id bigint")
+JUDGED = flat_schema("run_date date, employee_sk string, batch_id bigint")
 
 
 def _shifts(t: Tables, config: EngineConfig) -> DataFrame:
@@ -69,38 +70,47 @@ def stream_attendance(
     seeds = att.attendance_seed(_shifts(t, config), config.campaign)
     write_attendance(store, seeds, seeds.withColumn("judged", F.lit(False)), config.as_of)
 
-    def judge(clock_value: F.Column, batch_id: int) -> None:
-        done = _read(spark, judged_path, JUDGED).select("run_date")
+    def judge(clocks: DataFrame, batch_id: int) -> None:
+        """Judge every (run date, employee) whose employee clock passed the run date's cutoff."""
+        done = _read(spark, judged_path, JUDGED).select("run_date", "employee_sk")
         shifts = _shifts(Tables(spark, tables_dir), config)
-        due = shifts.select("run_date").distinct().join(done, "run_date", "left_anti").filter(
-            day_end("run_date") <= clock_value
-        )
-        # Materialised: the judged-dates log it reads is appended to below.
+        due = shifts.select("run_date", "employee_sk").distinct().join(
+            done, ["run_date", "employee_sk"], "left_anti"
+        ).join(clocks, "employee_sk").filter(day_end("run_date") <= F.col("clock")).select("run_date", "employee_sk")
+        # Materialised: the judged log it reads is appended to below.
         due = due.checkpoint(eager=True)
-        due_rows = shifts.join(due, "run_date", "left_semi")
-        around = due.select(F.explode(F.sequence(F.date_sub("run_date", 1), F.date_add("run_date", 1))).alias("day"))
-        seen = spans.read_days(around.distinct())
+        due_rows = shifts.join(due, ["run_date", "employee_sk"], "left_semi")
+        around = due.select(
+            F.explode(F.sequence(F.date_sub("run_date", 1), F.date_add("run_date", 1))).alias("day")
+        ).distinct()
+        seen = spans.read_days(around).join(due.select("employee_sk").distinct(), "employee_sk", "left_semi")
         candidates = att.arrival_candidates(due_rows, seen, config.default_state_sk, config.band_minutes)
         replay = att.attendance_replay(att.first_arrival(due_rows, candidates), config.grace_minutes, config.campaign)
-        verdicts = att.attendance_verdicts(att.attendance_seed(due_rows, config.campaign), replay)
-        write_attendance(store, att.attendance_seed(due_rows, config.campaign), verdicts, config.as_of)
+        seeds_due = att.attendance_seed(due_rows, config.campaign)
+        write_attendance(store, seeds_due, att.attendance_verdicts(seeds_due, replay), config.as_of)
         due.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("batch_id").parquet(judged_path)
 
+    def employee_clocks(lateness: timedelta) -> DataFrame:
+        return _read(spark, clock_path, CLOCK).groupBy("employee_sk").agg(
+            F.timestamp_add("SECOND", F.lit(-int(lateness.total_seconds())), F.max("seen_until")).alias("clock")
+        )
+
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         spans.append(batch, batch_id)
-        batch.agg(F.max("fetched_at").alias("seen_until")).withColumn("batch_id", F.lit(batch_id).cast("bigint")).select(
-            "batch_id", "seen_until"
+        batch.groupBy("employee_sk").agg(F.max("fetched_at").alias("seen_until")).withColumn(
+            "batch_id", F.lit(batch_id).cast("bigint")
         ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(clock_path)
-        seen_until = _read(spark, clock_path, CLOCK).agg(F.max("seen_until")).first()[0]
-        if seen_until is not None:
-            judge(F.lit(seen_until - allowed_lateness).cast("timestamp_ntz"), batch_id)
+        judge(employee_clocks(allowed_lateness), batch_id)
 
     feed = feed if feed is not None else read_table_feed(spark, tables_dir, "actual_spans")
     run_available(feed.writeStream.foreachBatch(on_batch), os.path.join(root, "checkpoint"))
     if close_at_end:
-        seen_until = _read(spark, clock_path, CLOCK).agg(F.max("seen_until")).first()[0]
-        if seen_until is not None:
-            judge(F.lit(seen_until).cast("timestamp_ntz"), -1)
+        # End of input: every shift whose cutoff the newest event passed is judged,
+        # including those of employees without any activity.
+        newest = _read(spark, clock_path, CLOCK).agg(F.max("seen_until")).first()[0]
+        if newest is not None:
+            everyone = _shifts(t, config).select("employee_sk").distinct()
+            judge(everyone.withColumn("clock", F.lit(newest).cast("timestamp_ntz")), -1)
     return store.attendance.read()

@@ -21,13 +21,13 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 def read_feed(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming read of Parquet files with an explicit schema.
 
-    ``path`` is a landing folder that files arrive in, or a single Parquet
-    file (read through a one-file glob).
+    ``path`` is a landing folder that files arrive in, a glob over such
+    folders, or a single Parquet file (read through a one-file glob).
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if _is_dir(spark, path):
+    if any(ch in path for ch in "*?[") or _is_dir(spark, path):
         return reader.parquet(path)
     folder, name = os.path.split(path.rstrip("/"))
     return reader.option("basePath", folder).parquet(os.path.join(folder, name[:-1] + f"[{name[-1]}]"))
