@@ -93,7 +93,7 @@ def adherence_totals(shifts: DataFrame, adherence_spans: DataFrame, campaign: st
 def one_per_session(totals: DataFrame) -> DataFrame:
     """Keep one row per session_id: the one of the largest employee_sk (last write wins)."""
     pick = totals.groupBy("session_id").agg(F.max("employee_sk").alias("employee_sk"))
-    return totals.join(pick, ["session_id", "employee_sk"], "left_semi")
+    return totals.join(pick, ["session_id", "employee_sk"], "left_semi").select(*totals.columns)
 
 
 def running_adherence(shifts: DataFrame, adherence_spans: DataFrame, campaign: str) -> DataFrame:
