@@ -14,6 +14,7 @@ from shiftlens.config import DEFAULT, EngineConfig
 from shiftlens.operators import adherence as adh
 from shiftlens.operators import attendance as att
 from shiftlens.operators import audit, control, identity, membership, perspective, roster, snapshots
+from shiftlens.session import materialize, shared_dir
 from shiftlens.sources.tables import Tables
 
 
@@ -24,15 +25,26 @@ class Inputs:
         self.spark = spark
         self.t = Tables(spark, tables_dir)
         self.cfg = config
+        self._roster: DataFrame | None = None
 
     def identities(self) -> DataFrame:
         return identity.employees_with_identity(self.t.employees, self.t.wfm_users)
 
     def roster(self) -> DataFrame:
-        return roster.daily_roster(
-            self.t.schedule_spans, self.t.segment_summaries, self.identities(),
-            self.cfg.perspective_sk, self.cfg.default_state_sk,
-        )
+        """The roster, materialised once per job in the shared checkpoint folder.
+
+        Every attendance and adherence plan uses it at least twice (to pair
+        spans with shifts and to restore shifts without spans); materialising
+        it avoids rescanning the schedule and dimensions for each use, and
+        cuts the lineage a lost executor would otherwise replay.
+        """
+        if self._roster is None:
+            shared_dir(self.spark)
+            self._roster = roster.daily_roster(
+                self.t.schedule_spans, self.t.segment_summaries, self.identities(),
+                self.cfg.perspective_sk, self.cfg.default_state_sk,
+            ).transform(lambda df: materialize(df, "roster"))
+        return self._roster
 
     def shifts(self, mode: str | None = None) -> DataFrame:
         return roster.judgeable(self.roster(), mode or self.cfg.identity_mode)

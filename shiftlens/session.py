@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the engine relies on: UTC wall clock, adaptive execution with skew
 # splitting and runtime broadcast of small join sides.
@@ -56,3 +56,16 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared folder for one job run's tables."""
     base = shared_dir(spark)
     return os.path.join(base.rstrip("/"), f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as Parquet in the shared folder and read it back.
+
+    Cuts the lineage (a lost executor re-reads the files instead of
+    recomputing the plan) and computes the input exactly once, unlike
+    ``checkpoint()``, which evaluates an unpersisted input twice.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

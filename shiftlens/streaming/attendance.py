@@ -22,7 +22,7 @@ from shiftlens.functions import day_end
 from shiftlens.operators import attendance as att
 from shiftlens.operators import identity, roster
 from shiftlens.plans.facts import FactStore, write_attendance
-from shiftlens.session import new_run_dir, shared_dir
+from shiftlens.session import materialize, new_run_dir, shared_dir
 from shiftlens.sources.tables import SCHEMAS, Tables, flat_schema
 from shiftlens.streaming.common import SpanStore, _is_dir, read_table_feed, run_available
 
@@ -78,7 +78,7 @@ def stream_attendance(
             done, ["run_date", "employee_sk"], "left_anti"
         ).join(clocks, "employee_sk").filter(day_end("run_date") <= F.col("clock")).select("run_date", "employee_sk")
         # Materialised: the judged log it reads is appended to below.
-        due = due.checkpoint(eager=True)
+        due = materialize(due, "due-days")
         due_rows = shifts.join(due, ["run_date", "employee_sk"], "left_semi")
         around = due.select(
             F.explode(F.sequence(F.date_sub("run_date", 1), F.date_add("run_date", 1))).alias("day")
