@@ -64,11 +64,18 @@ class PartitionedTable:
     def merge(self, updates: DataFrame, rule: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Apply ``rule(existing, updates)`` to the partitions ``updates`` touches."""
         updates = updates.select(*self.schema.fieldNames())
+        if not self.exists():
+            # Nothing to merge with: the rule applied to an empty table is written directly.
+            fresh = rule(self.spark.createDataFrame([], self.schema), updates)
+            fresh.repartition(self.partition).write.mode("overwrite").partitionBy(self.partition).parquet(self.path)
+            return
         touched = updates.select(self.partition).distinct()
         existing = self.read().join(touched, self.partition, "left_semi")
         merged = rule(existing, updates)
         staging = f"{self.path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
-        merged.write.mode("overwrite").partitionBy(self.partition).parquet(staging)
+        # One writer per partition value: a date's rows land in one file instead
+        # of one small file per shuffle partition.
+        merged.repartition(self.partition).write.mode("overwrite").partitionBy(self.partition).parquet(staging)
         staged = self.spark.read.schema(self.schema).parquet(staging).select(*self.schema.fieldNames())
         staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             self.partition

@@ -15,6 +15,7 @@ from shiftlens.operators import adherence as adh
 from shiftlens.operators import attendance as att
 from shiftlens.operators import control, identity, perspective, roster
 from shiftlens.plans.facts import FactStore, write_adherence, write_attendance, write_roster
+from shiftlens.session import materialize
 from shiftlens.sources.tables import Tables
 
 COUNTS_SCHEMA = "run_date date, roster_rows bigint, rejected bigint, adherence_rows bigint, judged bigint"
@@ -40,9 +41,12 @@ def refresh_facts(
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Write both facts for the given roster rows; return (shifts, totals, replay)."""
     shifts = roster.judgeable(roster_rows, config.identity_mode)
-    totals = adh.adherence_totals(shifts, t.adherence_spans, config.campaign)
+    # Written once and reused by the fact merges and the returned counts.
+    totals = materialize(adh.adherence_totals(shifts, t.adherence_spans, config.campaign), "totals")
     candidates = att.arrival_candidates(shifts, t.actual_spans, config.default_state_sk, config.band_minutes)
-    replay = att.attendance_replay(att.first_arrival(shifts, candidates), config.grace_minutes, config.campaign)
+    replay = materialize(
+        att.attendance_replay(att.first_arrival(shifts, candidates), config.grace_minutes, config.campaign), "replay"
+    )
     seeds = att.attendance_seed(shifts, config.campaign)
     verdicts = att.attendance_verdicts(seeds, replay)
     write_adherence(store, totals, config.as_of)
@@ -70,8 +74,9 @@ def process_all_days(
     store = FactStore(spark, root)
     ids = identity.employees_with_identity(t.employees, t.wfm_users)
     built = roster.daily_roster(t.schedule_spans, t.segment_summaries, ids, cfg.perspective_sk, cfg.default_state_sk)
-    rejects = roster.roster_rejects(built)
-    written = write_roster(store, built, rejects)
+    written = write_roster(store, built, None)
+    rejects = roster.roster_rejects(written)
+    store.rejects.upsert(rejects)
     _, totals, replay = refresh_facts(store, t, written, cfg)
     blocking = rejects.filter(F.col("reason") != "no_external_identity").select(*roster.ROSTER_KEY).distinct()
     counts = (
@@ -98,7 +103,8 @@ def _replay_dates(
     built = roster.daily_roster(
         t.schedule_spans, t.segment_summaries, ids, config.perspective_sk, config.default_state_sk
     ).join(dates, ["site_id", "run_date"], "left_semi")
-    written = write_roster(store, built, roster.roster_rejects(built)).join(dates, ["site_id", "run_date"], "left_semi")
+    written = write_roster(store, built, None).join(dates, ["site_id", "run_date"], "left_semi")
+    store.rejects.upsert(roster.roster_rejects(written))
     shifts, totals, replay = refresh_facts(store, t, written, config)
     sites = ids.select("employee_sk", "site_id")
     keys = ["site_id", "run_date"]

@@ -266,33 +266,47 @@ def _containers(replies: DataFrame, schema: str) -> DataFrame:
 
 
 def parse_container_spans(replies: DataFrame, **names: str) -> DataFrame:
-    """Scheduled, actual and adherence span rows of every container, with ``kind``."""
+    """Scheduled, actual and adherence span rows of every container, with ``kind``.
+
+    The three lists are tagged and concatenated per container, so each body
+    is parsed once and exploded once.
+    """
     n = {"scheduled": "ScheduledSpan", "actual": "ActualSpan", "adherence": "AdherenceSpan", **names}
     c = _containers(replies, container_schema(n["scheduled"], n["actual"], n["adherence"]))
-    head = ["request_id", "container_pos"]
-    ctx = ["employee_sk", "container_start", "container_stop"]
-    kinds = []
-    for kind, path in (("scheduled", f"c.ScheduledSpans.{n['scheduled']}"), ("actual", f"c.ActualSpans.{n['actual']}")):
-        rows = c.select(*head, *ctx, F.posexplode(path).alias("span_pos", "s"))
-        kinds.append(rows.select(
-            *head, F.lit(kind).alias("kind"), F.col("span_pos").cast("int"), *ctx,
-            parse_ts("s.Start").alias("start"), parse_ts("s.Stop").alias("stop"),
-            _sk(F.col("s.State")).alias("state_sk"),
-            F.lit(None).cast("string").alias("scheduled_sk"), F.lit(None).cast("string").alias("actual_sk"),
-            F.lit(None).cast("boolean").alias("is_within_scheduled"),
-        ))
-    adh = c.select(*head, *ctx, F.posexplode(f"c.AdherenceSpans.{n['adherence']}").alias("span_pos", "s"))
-    kinds.append(adh.select(
-        *head, F.lit("adherence").alias("kind"), F.col("span_pos").cast("int"), *ctx,
-        parse_ts("s.Start").alias("start"), parse_ts("s.Stop").alias("stop"),
-        F.lit(None).cast("string").alias("state_sk"),
-        _sk(F.col("s.Scheduled")).alias("scheduled_sk"), _sk(F.col("s.Actual")).alias("actual_sk"),
-        parse_bool("s._IsWithinScheduled").alias("is_within_scheduled"),
-    ))
-    out = kinds[0]
-    for k in kinds[1:]:
-        out = out.unionByName(k)
-    return out
+    entry = (
+        "struct<kind:string,span_pos:int,start:string,stop:string,state_sk:string,scheduled_sk:string,"
+        "actual_sk:string,within:string>"
+    )
+
+    def tagged(path: str, kind: str, adherence: bool) -> Column:
+        def one(s, i):
+            return F.struct(
+                F.lit(kind).alias("kind"), i.alias("span_pos"), s["Start"].alias("start"), s["Stop"].alias("stop"),
+                (F.lit(None) if adherence else s["State"]["_SK"]).cast("string").alias("state_sk"),
+                (s["Scheduled"]["_SK"] if adherence else F.lit(None)).cast("string").alias("scheduled_sk"),
+                (s["Actual"]["_SK"] if adherence else F.lit(None)).cast("string").alias("actual_sk"),
+                (s["_IsWithinScheduled"] if adherence else F.lit(None)).cast("string").alias("within"),
+            ).cast(entry)
+        return F.coalesce(F.transform(F.col(path), one), F.array().cast(f"array<{entry}>"))
+
+    spans = F.concat(
+        tagged(f"c.ScheduledSpans.{n['scheduled']}", "scheduled", False),
+        tagged(f"c.ActualSpans.{n['actual']}", "actual", False),
+        tagged(f"c.AdherenceSpans.{n['adherence']}", "adherence", True),
+    )
+    rows = c.select(
+        "request_id", "container_pos", "employee_sk", "container_start", "container_stop",
+        F.explode(spans).alias("s"),
+    )
+    return rows.select(
+        "request_id", "container_pos", F.col("s.kind").alias("kind"), F.col("s.span_pos").alias("span_pos"),
+        "employee_sk", "container_start", "container_stop",
+        parse_ts("s.start").alias("start"), parse_ts("s.stop").alias("stop"),
+        clean_text("s.state_sk").alias("state_sk"),
+        clean_text("s.scheduled_sk").alias("scheduled_sk"),
+        clean_text("s.actual_sk").alias("actual_sk"),
+        parse_bool("s.within").alias("is_within_scheduled"),
+    )
 
 
 def parse_state_statistics(replies: DataFrame, statistics: str = "StateStatistics") -> DataFrame:
