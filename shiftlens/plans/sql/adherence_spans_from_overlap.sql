@@ -7,4 +7,5 @@ WITH latest_act AS (
 SELECT a.employee_sk, a.container_start, greatest(s.start, a.start) AS start, least(s.stop, a.stop) AS stop,
        s.state_sk AS scheduled_sk, a.state_sk AS actual_sk
 FROM schedule_spans s JOIN latest_act a ON a.employee_sk = s.employee_sk
-WHERE s.perspective_sk = '5001' AND greatest(s.start, a.start) < least(s.stop, a.stop)
+WHERE s.perspective_sk = '5001' AND s.start IS NOT NULL AND s.stop IS NOT NULL AND a.start IS NOT NULL AND a.stop IS NOT NULL
+  AND greatest(s.start, a.start) < least(s.stop, a.stop)

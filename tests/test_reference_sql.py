@@ -1,4 +1,10 @@
-"""Each job with a plain-SQL statement of its result must agree with DuckDB row for row."""
+"""Each job with a plain-SQL statement of its result must agree with DuckDB row for row.
+
+Checked on the sf0.01 tables and on the odd tables, which carry nulls,
+repeated rows and repeated keys.
+"""
+
+import os
 
 import pytest
 
@@ -6,8 +12,10 @@ from shiftlens.plans import jobs, reference_sql, reference_sql_names
 from tests.compare import diff
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", reference_sql_names())
-def test_job_matches_sql(spark, sf, name):
-    n_spark, n_sql, only_spark, only_sql = diff(getattr(jobs, name)(spark, sf), reference_sql(name), sf)
+def test_job_matches_sql(spark, data_root, folder, name):
+    tables = os.path.join(data_root, folder)
+    n_spark, n_sql, only_spark, only_sql = diff(getattr(jobs, name)(spark, tables), reference_sql(name), tables)
     assert (only_spark, only_sql) == ([], []), f"{name}: spark={n_spark} sql={n_sql}"
     assert n_spark == n_sql
