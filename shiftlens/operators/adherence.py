@@ -261,3 +261,23 @@ def adherence_spans_from_overlap(
     ).select(
         "employee_sk", "container_start", lo.alias("start"), hi.alias("stop"), "scheduled_sk", "actual_sk"
     )
+
+
+def missing_adherence_containers(shifts: DataFrame, adherence_spans: DataFrame) -> DataFrame:
+    """Per site and run date: shifts, shifts with no adherence container, shifts with only a partial one.
+
+    A partial container's newest snapshot stops before 23:59:59, so its
+    totals may still grow; both counts point at run dates worth replaying.
+    """
+    from shiftlens.functions import day_end
+
+    newest = adherence_spans.groupBy("employee_sk", "container_start").agg(
+        F.max(F.struct("fetched_at", "container_stop")).alias("n")
+    ).select("employee_sk", "container_start", F.col("n.container_stop").alias("stop"))
+    keyed = shifts.select("site_id", "run_date", "employee_sk", day_start("run_date").alias("container_start"))
+    joined = keyed.join(newest, ["employee_sk", "container_start"], "left")
+    return joined.groupBy("site_id", "run_date").agg(
+        F.count(F.lit(1)).cast("bigint").alias("shifts"),
+        F.count_if(F.col("stop").isNull()).cast("bigint").alias("missing"),
+        F.count_if(F.col("stop") < day_end("run_date")).cast("bigint").alias("partial_only"),
+    )

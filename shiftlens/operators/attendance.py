@@ -292,3 +292,28 @@ __all__ = [
     "absence_streaks", "tardy_top_k", "absent_but_arrived", "lateness_quantiles",
     "span_seconds",
 ]
+
+
+def agent_day_scorecard(verdicts: DataFrame, totals: DataFrame) -> DataFrame:
+    """Per agent and nominal date: the attendance verdict and the shift's adherence.
+
+    Adherence seconds of all run dates a shift touches are added up, so an
+    overnight shift shows its whole length. A shift not yet judged shows
+    ``verdict`` 'pending'.
+    """
+    seconds = totals.groupBy("agent", "nominal_date").agg(
+        F.sum("in_seconds").alias("in_seconds"), F.sum("out_seconds").alias("out_seconds")
+    )
+    verdict = (
+        F.when(F.col("absent"), "absent").when(F.col("tardy"), "tardy")
+        .when(F.col("judged"), "on_time").otherwise("pending")
+    )
+    total = F.col("in_seconds") + F.col("out_seconds")
+    return verdicts.select("agent", "nominal_date", verdict.alias("verdict")).join(
+        seconds, ["agent", "nominal_date"], "left"
+    ).select(
+        "agent", "nominal_date", "verdict",
+        F.coalesce("in_seconds", F.lit(0)).cast("bigint").alias("in_seconds"),
+        F.coalesce("out_seconds", F.lit(0)).cast("bigint").alias("out_seconds"),
+        F.when(total != 0, F.lit(100.0) * F.col("in_seconds") / total).cast("double").alias("adherence_pct"),
+    )

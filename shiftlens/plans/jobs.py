@@ -604,3 +604,17 @@ def fetch_upstream_replies(
 
     requests = build_fetch_requests(spark, tables_dir, config)
     return fetch.fetch_replies(requests, transport or fetch.HttpTransport(url=None))
+
+
+# --- further reports -----------------------------------------------------------
+
+def agent_day_scorecard(spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT) -> DataFrame:
+    """Attendance verdict and adherence per agent and nominal date."""
+    inputs = Inputs(spark, tables_dir, config)
+    return att.agent_day_scorecard(inputs.verdicts(), inputs.totals())
+
+
+def missing_adherence_containers(spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT) -> DataFrame:
+    """Shifts per site and run date whose adherence container is missing or partial."""
+    inputs = Inputs(spark, tables_dir, config)
+    return adh.missing_adherence_containers(inputs.shifts(), inputs.t.adherence_spans)
