@@ -24,10 +24,18 @@ def _span_faults(spans: DataFrame, group: list[str], source: str) -> DataFrame:
     dup = rows.groupBy(*everything).agg(F.count(F.lit(1)).alias("n")).groupBy("employee_sk").agg(
         F.sum(F.col("n") - 1).alias("repeated")
     )
-    before = Window.partitionBy(*group).orderBy("start", "stop").rowsBetween(Window.unboundedPreceding, -1)
-    flagged = rows.select(
+    # Greatest stop of the rows ordered before each row, in two phases so that
+    # no window partition holds a whole group: the greatest stop of all earlier
+    # hour buckets, then a running maximum within the row's own bucket.
+    keyed = rows.withColumn("bucket", F.date_trunc("hour", "start").cast("timestamp_ntz"))
+    per_bucket = keyed.groupBy(*group, "bucket").agg(F.max("stop").alias("bucket_max"))
+    earlier = Window.partitionBy(*group).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(*group, "bucket", F.max("bucket_max").over(earlier).alias("earlier_max"))
+    within = Window.partitionBy(*group, "bucket").orderBy("start", "stop").rowsBetween(Window.unboundedPreceding, -1)
+    prior = F.greatest(F.col("earlier_max"), F.max("stop").over(within))
+    flagged = keyed.join(offsets, [*group, "bucket"]).select(
         "employee_sk",
-        (F.col("start") < F.max("stop").over(before)).alias("overlap"),
+        F.coalesce(F.col("start") < prior, F.lit(False)).alias("overlap"),
         (F.col("stop") < F.col("start")).alias("reversed"),
     ).groupBy("employee_sk").agg(
         F.count_if(F.col("overlap")).alias("overlapping"),
