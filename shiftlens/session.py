@@ -58,14 +58,19 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return os.path.join(base.rstrip("/"), f"{label}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
+def materialize(df: DataFrame, label: str, partition: str | None = None) -> DataFrame:
     """Write ``df`` once as Parquet in the shared folder and read it back.
 
     Cuts the lineage (a lost executor re-reads the files instead of
     recomputing the plan) and computes the input exactly once, unlike
-    ``checkpoint()``, which evaluates an unpersisted input twice.
+    ``checkpoint()``, which evaluates an unpersisted input twice. With
+    ``partition`` the table is laid out by that column, so later readers
+    restricted to some of its values read only those folders.
     """
     spark = df.sparkSession
     path = new_run_dir(spark, label)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    if partition:
+        df.repartition(partition).write.partitionBy(partition).parquet(path)
+    else:
+        df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
