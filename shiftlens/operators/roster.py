@@ -2,7 +2,7 @@
 
 A run date D covers every schedule span or shift that starts or stops on D,
 so a shift crossing midnight belongs to two run dates. All run dates are
-handled in one plan: dates are data, never a driver-side loop.
+handled in one plan: dates are data, never a loop over days.
 """
 
 from __future__ import annotations

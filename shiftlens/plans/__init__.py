@@ -5,12 +5,12 @@ import os
 _SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 
 
-def reference_sql_names() -> list[str]:
+def result_sql_names() -> list[str]:
     """Names of the jobs that carry a plain-SQL statement of their result."""
     return sorted(f[:-4] for f in os.listdir(_SQL_DIR) if f.endswith(".sql"))
 
 
-def reference_sql(name: str) -> str:
+def result_sql(name: str) -> str:
     """Plain SQL (DuckDB dialect, tables as views under their names) stating a job's result.
 
     These statements are deliberately naive (correlated subqueries, full

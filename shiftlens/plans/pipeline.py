@@ -1,8 +1,8 @@
 """End-to-end processing: roster, seeding, attendance and adherence for many days.
 
-The reference behaviour is a loop that handles one day per pass. Here the
-days to process are a DataFrame joined into one plan, so a month-long
-backfill is one job with the same shuffles as a single day.
+The days to process are a DataFrame joined into one plan rather than a loop
+over days, so a month-long backfill is one job with the same shuffles as a
+single day.
 """
 
 from __future__ import annotations

@@ -8,14 +8,14 @@ import os
 
 import pytest
 
-from shiftlens.plans import jobs, reference_sql, reference_sql_names
+from shiftlens.plans import jobs, result_sql, result_sql_names
 from tests.compare import diff
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", reference_sql_names())
+@pytest.mark.parametrize("name", result_sql_names())
 def test_job_matches_sql(spark, data_root, folder, name):
     tables = os.path.join(data_root, folder)
-    n_spark, n_sql, only_spark, only_sql = diff(getattr(jobs, name)(spark, tables), reference_sql(name), tables)
+    n_spark, n_sql, only_spark, only_sql = diff(getattr(jobs, name)(spark, tables), result_sql(name), tables)
     assert (only_spark, only_sql) == ([], []), f"{name}: spark={n_spark} sql={n_sql}"
     assert n_spark == n_sql
