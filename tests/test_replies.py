@@ -128,3 +128,39 @@ def test_schedule_state_carries_forward(spark, sf, replies):
 def test_sysinfo_site(spark, sf, replies):
     rows = jobs.parse_site_replies(spark, sf).collect()
     assert rows and all(r.site_ok == (r.reported_site is not None) for r in rows)
+
+
+def test_perspectives_match_elementtree(spark, sf, replies):
+    want = []
+    for r in replies:
+        if _status(r)[0] != "ok" or r["endpoint"] != "Perspectives":
+            continue
+        for ppos, p in enumerate(ET.fromstring(_strip(r["body"])).findall("Perspective")):
+            for spos, s in enumerate(p.findall("State")):
+                flag = _clean(s.get("Default"))
+                flag = {"true": True, "false": False}.get(flag.lower()) if flag else None
+                want.append((r["request_id"], ppos, spos, _clean(p.get("SK")), _clean(p.findtext("Code")),
+                             _clean(s.get("SK")), flag, _clean(s.findtext("Code"))))
+    got = [(x.request_id, x.persp_pos, x.state_pos, x.perspective_sk, x.code, x.state_sk, x.is_default, x.state_code)
+           for x in jobs.parse_perspective_replies(spark, sf).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_state_statistics_match_elementtree(spark, sf, replies):
+    want = []
+    for r in replies:
+        if _status(r)[0] != "ok" or r["endpoint"] != "ContainerSpans":
+            continue
+        for cpos, c in enumerate(ET.fromstring(_strip(r["body"])).findall("ContainerSpan")):
+            emp = c.find("Employee")
+            sk = _clean(emp.get("SK")) if emp is not None else None
+            stats = c.find("Statistics")
+            if sk is None or stats is None:
+                continue
+            for spos, s in enumerate(stats.findall("StateStatistics")):
+                st = s.find("State")
+                want.append((r["request_id"], cpos, spos, sk, _clean(st.get("SK")) if st is not None else None,
+                             _clean(s.findtext("InAdherence")), _clean(s.findtext("Percent"))))
+    got = [(x.request_id, x.container_pos, x.stat_pos, x.employee_sk, x.state_sk, x.in_adherence, x.percent)
+           for x in jobs.parse_state_statistics(spark, sf).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
