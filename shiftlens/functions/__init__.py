@@ -6,12 +6,16 @@ from shiftlens.functions.columns import (
     clean_text,
     day_end,
     day_start,
+    epoch_micros,
+    from_epoch_micros,
     minutes_between,
     mmddyy,
+    ntz_literal,
     parse_bool,
     parse_date,
     parse_ts,
     span_seconds,
+    trunc_hour,
     week_start,
 )
 
@@ -21,11 +25,15 @@ __all__ = [
     "clean_text",
     "day_end",
     "day_start",
+    "epoch_micros",
+    "from_epoch_micros",
     "minutes_between",
     "mmddyy",
+    "ntz_literal",
     "parse_bool",
     "parse_date",
     "parse_ts",
     "span_seconds",
+    "trunc_hour",
     "week_start",
 ]

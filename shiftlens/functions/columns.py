@@ -50,6 +50,35 @@ def parse_bool(c) -> Column:
     return F.when(text == "true", F.lit(True)).when(text == "false", F.lit(False))
 
 
+def ntz_literal(value) -> Column:
+    """A ``timestamp_ntz`` literal for a naive ``datetime``, independent of any time zone.
+
+    ``F.lit(datetime)`` builds a zoned timestamp from the Python process's
+    zone and converting it depends on the session zone; going through text
+    does not.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+_EPOCH = "1970-01-01 00:00:00"
+
+
+def epoch_micros(c) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 to a ``timestamp_ntz``, zone-independent."""
+    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), _col(c))
+
+
+def from_epoch_micros(c) -> Column:
+    """Inverse of ``epoch_micros``."""
+    return F.timestamp_add("MICROSECOND", _col(c), F.lit(_EPOCH).cast("timestamp_ntz"))
+
+
+def trunc_hour(c) -> Column:
+    """A ``timestamp_ntz`` truncated to the hour, zone-independent (unlike ``date_trunc``)."""
+    c = _col(c)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
+
+
 def day_start(d) -> Column:
     """Midnight at the start of a date, as ``timestamp_ntz``."""
     return _col(d).cast("timestamp_ntz")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from shiftlens.session import materialize
-from shiftlens.functions import adherence_key, day_start, span_seconds, week_start
+from shiftlens.functions import adherence_key, day_start, span_seconds, trunc_hour, week_start
 from shiftlens.operators.roster import ROSTER_KEY
 from shiftlens.operators.snapshots import latest_fetch
 
@@ -114,7 +114,7 @@ def running_adherence(shifts: DataFrame, adherence_spans: DataFrame, campaign: s
         F.when(inside, 0).otherwise(F.col("seconds")).alias("out_s"),
     ).groupBy("session_id", "span_stop").agg(
         F.sum("in_s").alias("in_s"), F.sum("out_s").alias("out_s")
-    ).withColumn("bucket", F.date_trunc("hour", "span_stop").cast("timestamp_ntz"))
+    ).withColumn("bucket", trunc_hour("span_stop"))
     # Used twice below (bucket offsets and the final pass): materialise once.
     per_stop = materialize(per_stop, "per-stop-sums")
     buckets = per_stop.groupBy("session_id", "bucket").agg(

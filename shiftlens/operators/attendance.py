@@ -12,7 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from shiftlens.functions import attendance_key, day_end, day_start, minutes_between, span_seconds, week_start
+from shiftlens.functions import (
+    attendance_key,
+    day_end,
+    day_start,
+    minutes_between,
+    span_seconds,
+    trunc_hour,
+    week_start,
+)
 from shiftlens.operators.roster import ROSTER_KEY
 from shiftlens.operators.snapshots import CONTAINER, latest_fetch
 
@@ -150,7 +158,7 @@ def first_check(run_date: Column, deadline: Column) -> Column:
     one = F.timestamp_add("HOUR", F.lit(1), midnight)
     eleven_pm = F.timestamp_add("HOUR", F.lit(23), midnight)
     last = day_end(run_date)
-    hour = F.date_trunc("hour", deadline).cast("timestamp_ntz")
+    hour = trunc_hour(deadline)
     ceil_hour = F.when(hour == deadline, hour).otherwise(F.timestamp_add("HOUR", F.lit(1), hour))
     return (
         F.when(deadline <= one, one)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from shiftlens.functions import span_seconds
+from shiftlens.functions import epoch_micros, from_epoch_micros, span_seconds, trunc_hour
 from shiftlens.operators.roster import working_schedule
 from shiftlens.operators.snapshots import latest_snapshot
 
@@ -27,7 +27,7 @@ def _span_faults(spans: DataFrame, group: list[str], source: str) -> DataFrame:
     # Greatest stop of the rows ordered before each row, in two phases so that
     # no window partition holds a whole group: the greatest stop of all earlier
     # hour buckets, then a running maximum within the row's own bucket.
-    keyed = rows.withColumn("bucket", F.date_trunc("hour", "start").cast("timestamp_ntz"))
+    keyed = rows.withColumn("bucket", trunc_hour("start"))
     per_bucket = keyed.groupBy(*group, "bucket").agg(F.max("stop").alias("bucket_max"))
     earlier = Window.partitionBy(*group).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(*group, "bucket", F.max("bucket_max").over(earlier).alias("earlier_max"))
@@ -97,8 +97,8 @@ _QUARTER_US = 15 * 60 * 1_000_000
 
 def _quarter_instants(df: DataFrame) -> DataFrame:
     """Expand each span into the quarter hours t with start <= t < stop."""
-    s = F.unix_micros(F.col("start").cast("timestamp"))
-    e = F.unix_micros(F.col("stop").cast("timestamp"))
+    s = epoch_micros("start")
+    e = epoch_micros("stop")
     first = F.ceil(s / F.lit(_QUARTER_US))
     last = F.ceil(e / F.lit(_QUARTER_US)) - 1
     return df.filter(F.col("start").isNotNull() & F.col("stop").isNotNull()).select(
@@ -133,7 +133,7 @@ def interval_headcount(
         F.sum("w").cast("bigint").alias("working"),
     ).select(
         "site_id",
-        F.timestamp_micros(F.col("q") * F.lit(_QUARTER_US)).cast("timestamp_ntz").alias("interval_start"),
+        from_epoch_micros(F.col("q") * F.lit(_QUARTER_US)).alias("interval_start"),
         "scheduled",
         "working",
     )

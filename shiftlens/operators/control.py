@@ -12,13 +12,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftlens.functions import day_end, day_start
+from shiftlens.functions import day_end, day_start, ntz_literal
 
 SETTING_NAMES = ("via_deployment", "use_alerts", "grace_minutes", "frequency_minutes", "campaign")
 
 
 def _ts(value: datetime) -> Column:
-    return F.lit(value).cast("timestamp_ntz")
+    return ntz_literal(value)
 
 
 def setting_lookup(spark: SparkSession, settings: DataFrame, names=SETTING_NAMES) -> DataFrame:

@@ -7,6 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shiftlens.functions import ntz_literal
+
 
 def resolve_perspective(perspective_states: DataFrame) -> DataFrame:
     """Per perspective code: the perspective in document order and its default state.
@@ -38,8 +40,8 @@ def spans_in_scope(
 ) -> DataFrame:
     """Schedule spans of one perspective code overlapping ``[range_start, range_end)``."""
     persp = resolved.filter(F.col("code") == F.lit(code)).select("perspective_sk")
-    lo = F.lit(range_start).cast("timestamp_ntz")
-    hi = F.lit(range_end).cast("timestamp_ntz")
+    lo = ntz_literal(range_start)
+    hi = ntz_literal(range_end)
     return schedule_spans.filter((F.col("start") < hi) & (F.col("stop") > lo)).join(
         F.broadcast(persp), "perspective_sk", "left_semi"
     ).select(*schedule_spans.columns)

@@ -15,6 +15,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftlens.functions import ntz_literal
 from shiftlens.plans.merge import PartitionedTable, SnapshotTable, insert_missing, latched_upsert
 from shiftlens.session import new_run_dir
 from shiftlens.sources.tables import SCHEMAS, flat_schema
@@ -59,7 +60,7 @@ class FactStore:
 
 
 def _clock(as_of: datetime):
-    return F.lit(as_of).cast("timestamp_ntz")
+    return ntz_literal(as_of)
 
 
 def failed_run_dates(validated_replies: DataFrame) -> DataFrame:

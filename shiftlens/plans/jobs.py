@@ -405,11 +405,11 @@ def attendance_seed(
     spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT, root: str | None = None
 ) -> DataFrame:
     """Insert one seed row per attendance key not yet present and return the seeded table."""
-    from pyspark.sql import functions as F
+    from shiftlens.functions import ntz_literal
 
     inputs = Inputs(spark, tables_dir, config)
     store = _store(spark, root)
-    seeds = inputs.seeds().withColumn("date_orig", F.lit(config.as_of).cast("timestamp_ntz"))
+    seeds = inputs.seeds().withColumn("date_orig", ntz_literal(config.as_of))
     store.attendance.insert_missing(seeds)
     return store.attendance.read().select(
         "session_id", "agent", "campaign", "nominal_date", "date_proc", "rostered", "absent", "tardy"

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftlens.config import DEFAULT, EngineConfig
+from shiftlens.functions import ntz_literal
 from shiftlens.operators import adherence as adh
 from shiftlens.operators import attendance as att
 from shiftlens.operators import control, identity, perspective, roster
@@ -162,7 +163,7 @@ def outage_recovery(
     hit = recorded.join(ranges.select("site_id"), "site_id", "left_semi").select("site_id").withColumn("hit", F.lit(True))
     advanced = recorded.join(hit, "site_id", "left").select(
         "site_id",
-        F.when(F.col("hit"), F.lit(config.as_of).cast("timestamp_ntz")).otherwise(F.col("lasttime")).alias("lasttime"),
+        F.when(F.col("hit"), ntz_literal(config.as_of)).otherwise(F.col("lasttime")).alias("lasttime"),
         F.when(F.col("hit"), F.lit(None)).otherwise(F.col("rerun_from")).cast("date").alias("rerun_from"),
         F.when(F.col("hit"), F.lit(None)).otherwise(F.col("rerun_to")).cast("date").alias("rerun_to"),
     )

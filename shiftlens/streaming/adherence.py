@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftlens.config import DEFAULT, EngineConfig
-from shiftlens.functions import adherence_key
+from shiftlens.functions import adherence_key, ntz_literal
 from shiftlens.operators import adherence as adh
 from shiftlens.operators import identity, roster
 from shiftlens.plans.facts import FactStore, write_adherence
@@ -55,7 +55,7 @@ def stream_adherence(
         "agent", F.lit(config.campaign).alias("campaign"), "nominal_date",
         F.col("shift_start").alias("date_proc"),
         F.lit(0).cast("bigint").alias("in_seconds"), F.lit(0).cast("bigint").alias("out_seconds"),
-    ).withColumn("date_orig", F.lit(config.as_of).cast("timestamp_ntz"))
+    ).withColumn("date_orig", ntz_literal(config.as_of))
     store.adherence.merge(zero.select(*store.adherence.schema.fieldNames()),
                           lambda existing, rows: insert_missing(existing, rows, ["session_id"]))
 

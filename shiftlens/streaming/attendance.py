@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftlens.config import DEFAULT, EngineConfig
-from shiftlens.functions import day_end
+from shiftlens.functions import day_end, ntz_literal
 from shiftlens.operators import attendance as att
 from shiftlens.operators import identity, roster
 from shiftlens.plans.facts import FactStore, write_attendance
@@ -112,5 +112,5 @@ def stream_attendance(
         newest = _read(spark, clock_path, CLOCK).agg(F.max("seen_until")).first()[0]
         if newest is not None:
             everyone = _shifts(t, config).select("employee_sk").distinct()
-            judge(everyone.withColumn("clock", F.lit(newest).cast("timestamp_ntz")), -1)
+            judge(everyone.withColumn("clock", ntz_literal(newest)), -1)
     return store.attendance.read()

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftlens.config import DEFAULT, EngineConfig
+from shiftlens.functions import ntz_literal
 from shiftlens.operators import attendance as att
 from shiftlens.operators import identity, roster
 from shiftlens.plans.facts import FactStore
@@ -52,7 +53,7 @@ def stream_roster_refresh(
         fresh = store.roster.read().join(touched, ["employee_sk", "run_date"], "left_semi")
         seeds = att.attendance_seed(roster.judgeable(fresh, config.identity_mode), config.campaign)
         store.attendance.insert_missing(
-            seeds.withColumn("date_orig", F.lit(config.as_of).cast("timestamp_ntz"))
+            seeds.withColumn("date_orig", ntz_literal(config.as_of))
         )
 
     feed = feed if feed is not None else read_table_feed(spark, tables_dir, "schedule_spans")

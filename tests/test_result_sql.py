@@ -19,3 +19,20 @@ def test_job_matches_sql(spark, data_root, folder, name):
     n_spark, n_sql, only_spark, only_sql = diff(getattr(jobs, name)(spark, tables), result_sql(name), tables)
     assert (only_spark, only_sql) == ([], []), f"{name}: spark={n_spark} sql={n_sql}"
     assert n_spark == n_sql
+
+
+ZONE_SENSITIVE = [
+    "attendance_check_sequence", "interval_headcount", "running_adherence", "duplicate_span_audit",
+    "recovery_ranges", "run_windows", "run_control_advance", "spans_in_scope",
+]
+
+
+@pytest.mark.parametrize("name", ZONE_SENSITIVE)
+def test_results_do_not_depend_on_session_zone(spark, sf, name):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
+    try:
+        n_spark, n_sql, only_spark, only_sql = diff(getattr(jobs, name)(spark, sf), result_sql(name), sf)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert (only_spark, only_sql) == ([], []), f"{name}: spark={n_spark} sql={n_sql}"
