@@ -22,11 +22,12 @@ from shiftlens.functions import day_end, ntz_literal
 from shiftlens.operators import attendance as att
 from shiftlens.operators import identity, roster
 from shiftlens.plans.facts import FactStore, write_attendance
+from shiftlens.plans.merge import SnapshotTable
 from shiftlens.session import materialize, new_run_dir, shared_dir
 from shiftlens.sources.tables import SCHEMAS, Tables, flat_schema
 from shiftlens.streaming.common import SpanStore, _is_dir, read_table_feed, run_available
 
-CLOCK = flat_schema("employee_sk string, seen_until timestamp_ntz, batch_id bigint")
+CLOCK = flat_schema("employee_sk string, seen_until timestamp_ntz")
 JUDGED = flat_schema("run_date date, employee_sk string, batch_id bigint")
 
 
@@ -92,16 +93,22 @@ def stream_attendance(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("batch_id").parquet(judged_path)
 
+    clock = SnapshotTable(spark, clock_path, CLOCK)
+
     def employee_clocks(lateness: timedelta) -> DataFrame:
-        return _read(spark, clock_path, CLOCK).groupBy("employee_sk").agg(
-            F.timestamp_add("SECOND", F.lit(-int(lateness.total_seconds())), F.max("seen_until")).alias("clock")
+        return _read(spark, clock_path, CLOCK).select(
+            "employee_sk",
+            F.timestamp_add("SECOND", F.lit(-int(lateness.total_seconds())), "seen_until").alias("clock"),
         )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         spans.append(batch, batch_id)
-        batch.groupBy("employee_sk").agg(F.max("fetched_at").alias("seen_until")).withColumn(
-            "batch_id", F.lit(batch_id).cast("bigint")
-        ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(clock_path)
+        # One row per employee, rewritten each batch; a maximum of maxima, so a
+        # replayed batch leaves it unchanged.
+        seen = batch.groupBy("employee_sk").agg(F.max("fetched_at").alias("seen_until"))
+        clock.write(_read(spark, clock_path, CLOCK).unionByName(seen).groupBy("employee_sk").agg(
+            F.max("seen_until").alias("seen_until")
+        ))
         judge(employee_clocks(allowed_lateness), batch_id)
 
     feed = feed if feed is not None else read_table_feed(spark, tables_dir, "actual_spans")
