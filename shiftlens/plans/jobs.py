@@ -31,7 +31,7 @@ class Inputs:
         return identity.employees_with_identity(self.t.employees, self.t.wfm_users)
 
     def roster(self) -> DataFrame:
-        """The roster, written once per job (partitioned by run date) in the shared folder.
+        """The roster, written once per job in the shared folder.
 
         Every attendance and adherence plan uses it at least twice (to pair
         spans with shifts and to restore shifts without spans); materialising
@@ -43,7 +43,7 @@ class Inputs:
             self._roster = roster.daily_roster(
                 self.t.schedule_spans, self.t.segment_summaries, self.identities(),
                 self.cfg.perspective_sk, self.cfg.default_state_sk,
-            ).transform(lambda df: materialize(df, "roster", partition="run_date"))
+            ).transform(lambda df: materialize(df, "roster"))
         return self._roster
 
     def shifts(self, mode: str | None = None) -> DataFrame:
