@@ -92,14 +92,18 @@ def process_all_days(
     )
 
 
-def _replay_dates(
+def replay_dates(
     spark: SparkSession,
     t: Tables,
     store: FactStore,
     dates: DataFrame,
     config: EngineConfig,
 ) -> DataFrame:
-    """Replay (site_id, run_date) pairs into the facts; return counts per pair."""
+    """Replay (site_id, run_date) pairs into both facts; return counts per pair.
+
+    The building block of backfills and outage recovery: any set of site
+    days, in one plan.
+    """
     ids = identity.employees_with_identity(t.employees, t.wfm_users)
     built = roster.daily_roster(
         t.schedule_spans, t.segment_summaries, ids, config.perspective_sk, config.default_state_sk
@@ -131,7 +135,7 @@ def backfill_rerun(
     store = FactStore(spark, root)
     ctl = t.run_control
     dates = control.rerun_dates(ctl, config.as_of, config.max_rerun_days)
-    counts = _replay_dates(spark, t, store, dates, config)
+    counts = replay_dates(spark, t, store, dates, config)
     outcome = control.rerun_outcome(config.as_of, config.max_rerun_days)
     cleared = ctl.select(
         "site_id", "lasttime",
@@ -159,7 +163,7 @@ def outage_recovery(
         control.record_recovery(ctl, config.as_of, config.frequency_minutes, config.outage_slack_minutes)
     )
     recorded = store.control.read()
-    counts = _replay_dates(spark, t, store, control.recovery_dates(ranges), config)
+    counts = replay_dates(spark, t, store, control.recovery_dates(ranges), config)
     hit = recorded.join(ranges.select("site_id"), "site_id", "left_semi").select("site_id").withColumn("hit", F.lit(True))
     advanced = recorded.join(hit, "site_id", "left").select(
         "site_id",
