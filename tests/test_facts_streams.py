@@ -84,7 +84,13 @@ def test_stream_roster_equals_batch(spark, tiny):
     assert _rows(got, want.columns) == _rows(want, want.columns)
 
 
-def test_stream_reply_intake_equals_batch(spark, tiny):
-    got = stream_reply_intake(spark, tiny)
-    want = jobs.reply_intake_validation(spark, tiny)
+def test_stream_reply_intake_equals_batch(spark, sf):
+    root = tempfile.mkdtemp(prefix="stream-")
+    got = stream_reply_intake(spark, sf, root=root)
+    want = jobs.reply_intake_validation(spark, sf)
     assert _rows(got, want.columns) == _rows(want, want.columns)
+    for table, job in (("container_spans", jobs.parse_container_spans), ("users", jobs.parse_user_replies),
+                       ("schedule_spans", jobs.parse_schedule_replies)):
+        batch = job(spark, sf)
+        staged = spark.read.parquet(os.path.join(root, "staging", table)).drop("batch_id")
+        assert _rows(staged, batch.columns) == _rows(batch, batch.columns)

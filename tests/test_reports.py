@@ -56,9 +56,16 @@ def test_fetch_requests_are_bounded_and_complete(spark, sf):
     per_day = defaultdict(list)
     for k in keys:
         per_day[k.run_date].append(k.employee_sk)
+    import xml.etree.ElementTree as ET
+
     for d in docs:
         assert 0 < d.n_keys <= 500
-        assert d.body.count("<Employee SK=") == d.n_keys
+        doc = ET.fromstring(d.body)
+        sks = [e.get("SK") for e in doc.iter("Employee")]
+        assert len(sks) == d.n_keys and sks == sorted(sks)
+        assert (sks[0], sks[-1]) == (d.first_key, d.last_key)
+        assert doc.find("Perspective").get("SK") == "5001"
+        assert doc.findtext("DateTimeRange/Stop").endswith("T23:59:59")
     assert sum(d.n_keys for d in docs) == len(keys)
     for day, ks in per_day.items():
         firsts = sorted((d.chunk, d.first_key) for d in docs if d.run_date == day)
