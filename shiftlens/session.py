@@ -9,8 +9,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the engine relies on: UTC wall clock, adaptive execution with skew
-# splitting and runtime broadcast of small join sides.
+# splitting and runtime broadcast of small join sides, and Arrow batches small
+# enough that a batch of raw XML replies (tens of kilobytes each) stays well
+# within a Python worker's memory.
 RECOMMENDED_CONF = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
