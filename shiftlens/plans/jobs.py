@@ -30,6 +30,13 @@ class Inputs:
     def identities(self) -> DataFrame:
         return identity.employees_with_identity(self.t.employees, self.t.wfm_users)
 
+    def plain_roster(self) -> DataFrame:
+        """The roster as a lazy plan, for jobs that read it once."""
+        return roster.daily_roster(
+            self.t.schedule_spans, self.t.segment_summaries, self.identities(),
+            self.cfg.perspective_sk, self.cfg.default_state_sk,
+        )
+
     def roster(self) -> DataFrame:
         """The roster, written once per job in the shared folder.
 
@@ -40,10 +47,7 @@ class Inputs:
         """
         if self._roster is None:
             shared_dir(self.spark)
-            self._roster = roster.daily_roster(
-                self.t.schedule_spans, self.t.segment_summaries, self.identities(),
-                self.cfg.perspective_sk, self.cfg.default_state_sk,
-            ).transform(lambda df: materialize(df, "roster"))
+            self._roster = materialize(self.plain_roster(), "roster")
         return self._roster
 
     def shifts(self, mode: str | None = None) -> DataFrame:
@@ -154,24 +158,24 @@ def scheduled_employees(spark: SparkSession, tables_dir: str, config: EngineConf
 
 def daily_roster(spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT) -> DataFrame:
     """The roster of every run date with shift bounds and identity."""
-    return Inputs(spark, tables_dir, config).roster()
+    return Inputs(spark, tables_dir, config).plain_roster()
 
 
 def earliest_shift(spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT) -> DataFrame:
     """Earliest rostered shift start per run date and the activity window it implies."""
-    return roster.earliest_shift(Inputs(spark, tables_dir, config).roster(), config.band_minutes)
+    return roster.earliest_shift(Inputs(spark, tables_dir, config).plain_roster(), config.band_minutes)
 
 
 def roster_rejects(spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT) -> DataFrame:
     """Roster rows that cannot be judged or totalled, with reasons."""
-    return roster.roster_rejects(Inputs(spark, tables_dir, config).roster())
+    return roster.roster_rejects(Inputs(spark, tables_dir, config).plain_roster())
 
 
 def member_roster(spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT) -> DataFrame:
     """The roster limited to members of the configured supergroup."""
     inputs = Inputs(spark, tables_dir, config)
     members = group_members_in_window(spark, tables_dir, config)
-    return membership.member_roster(inputs.roster(), members)
+    return membership.member_roster(inputs.plain_roster(), members)
 
 
 # --- adherence ---------------------------------------------------------------
