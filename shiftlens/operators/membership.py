@@ -28,8 +28,9 @@ def group_members_in_window(
     Instead of joining memberships against a date list (a range join), each
     membership is expanded into the run dates it reaches: from
     ``from_date - margin`` to ``to_date + margin`` (open-ended to the last
-    date), clipped to the calendar. The groups side is a fixed-size dimension
-    and is broadcast.
+    date), clipped to the calendar. The groups side is usually tiny; Spark
+    broadcasts it only when its measured size is under the broadcast threshold
+    and shuffles both sides otherwise.
     """
     lo = F.greatest(F.date_sub("from_date", margin_days), F.lit(first_date))
     hi = F.least(
@@ -41,7 +42,7 @@ def group_members_in_window(
     )
     groups = supergroup_groups(supergroups, code)
     return memberships.filter(valid & F.col("employee_sk").isNotNull()).join(
-        F.broadcast(groups), "group_sk", "left_semi"
+        groups, "group_sk", "left_semi"
     ).select("employee_sk", lo.alias("lo"), hi.alias("hi")).filter(
         F.col("lo") <= F.col("hi")
     ).select(

@@ -43,5 +43,5 @@ def spans_in_scope(
     lo = ntz_literal(range_start)
     hi = ntz_literal(range_end)
     return schedule_spans.filter((F.col("start") < hi) & (F.col("stop") > lo)).join(
-        F.broadcast(persp), "perspective_sk", "left_semi"
+        persp, "perspective_sk", "left_semi"
     ).select(*schedule_spans.columns)
