@@ -42,14 +42,21 @@ def shared_dir(spark: SparkSession) -> str:
     """Folder shared by all executors, as named by ``spark.checkpoint.dir``.
 
     On a cluster the setting names shared storage and is used as given. Only
-    where it is unset (local runs and tests) a fresh folder is created and
-    registered, so lineage cuts and written tables still have a home.
+    where it is unset on a local master (local runs and tests) a fresh folder
+    is created and registered, so lineage cuts and written tables still have a
+    home. On any other master an unset folder is an error: a folder on the
+    driver's disk is not visible to the executors.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(
+                "spark.checkpoint.dir must name storage shared by all executors "
+                "(for example an object store or HDFS folder)"
+            )
         configured = tempfile.mkdtemp(prefix="shiftlens-")
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir() or configured

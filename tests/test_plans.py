@@ -42,3 +42,12 @@ def test_span_scans_push_filters_and_prune_columns(spark, tiny):
     plan = _plan(jobs.adherence_totals(spark, tiny))
     assert "PushedFilters: [IsNotNull(start), IsNotNull(stop)" in plan
     assert "is_within_scheduled" not in plan
+
+
+def test_local_session_gets_a_registered_shared_folder(spark):
+    from shiftlens.session import new_run_dir, shared_dir
+
+    base = shared_dir(spark)
+    assert base and spark.sparkContext.getCheckpointDir()
+    first, second = new_run_dir(spark, "t"), new_run_dir(spark, "t")
+    assert first != second and first.startswith(base.rstrip("/"))
