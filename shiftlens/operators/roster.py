@@ -60,23 +60,34 @@ def daily_roster(
     identities: DataFrame,
     perspective_sk: str,
     default_state_sk: str,
+    keys: DataFrame | None = None,
 ) -> DataFrame:
     """Roster rows per (run_date, employee_sk, nominal_date) with shift bounds and identity.
 
     Membership comes from working schedule spans touching the run date; the
     shift bounds come from the smallest segment summary of the same employee,
     nominal date and run date (null when the summary is missing).
+
+    ``keys`` (columns ``run_date``, ``employee_sk``) limits the roster to those
+    pairs. Both the spans and the summaries are restricted before they are
+    aggregated, so a stream batch touching a few days does roster work in
+    proportion to those days, not to the whole history.
     """
     spans = working_schedule(schedule_spans, perspective_sk, default_state_sk).filter(
         F.col("employee_sk").isNotNull() & F.col("nominal_date").isNotNull()
-    )
-    roster = spans.select(
+    ).select(
         F.explode(touching_dates(F.col("start"), F.col("stop"))).alias("run_date"),
         "employee_sk", "nominal_date", "start", "stop",
-    ).groupBy(*ROSTER_KEY).agg(
+    )
+    summaries = day_shifts(segment_summaries)
+    if keys is not None:
+        wanted = keys.select("run_date", "employee_sk")
+        spans = spans.join(wanted, ["run_date", "employee_sk"], "left_semi")
+        summaries = summaries.join(wanted, ["run_date", "employee_sk"], "left_semi")
+    roster = spans.groupBy(*ROSTER_KEY).agg(
         F.min("start").alias("span_start"), F.max("stop").alias("span_stop")
     )
-    shifts = day_shifts(segment_summaries).groupBy(*ROSTER_KEY).agg(
+    shifts = summaries.groupBy(*ROSTER_KEY).agg(
         F.min(F.struct("shift_start", "shift_stop")).alias("s")
     ).select(*ROSTER_KEY, F.col("s.shift_start").alias("shift_start"), F.col("s.shift_stop").alias("shift_stop"))
     return roster.join(shifts, ROSTER_KEY, "left").join(

@@ -24,9 +24,12 @@ from shiftlens.sources.tables import SCHEMAS, Tables
 from shiftlens.streaming.common import SpanStore, read_table_feed, run_available
 
 
-def _shifts(t: Tables, config: EngineConfig) -> DataFrame:
+def _shifts(t: Tables, config: EngineConfig, keys: DataFrame | None = None) -> DataFrame:
+    """Judgeable roster rows, limited to the ``(run_date, employee_sk)`` pairs of ``keys`` if given."""
     ids = identity.employees_with_identity(t.employees, t.wfm_users)
-    built = roster.daily_roster(t.schedule_spans, t.segment_summaries, ids, config.perspective_sk, config.default_state_sk)
+    built = roster.daily_roster(
+        t.schedule_spans, t.segment_summaries, ids, config.perspective_sk, config.default_state_sk, keys
+    )
     return roster.judgeable(built, config.identity_mode)
 
 
@@ -64,9 +67,9 @@ def stream_adherence(
         touched = batch.select("employee_sk", "container_start").distinct()
         days = touched.select(F.to_date("container_start").alias("day")).distinct()
         rows = spans.read_days(days).join(touched, ["employee_sk", "container_start"], "left_semi")
-        shifts = _shifts(Tables(spark, tables_dir), config).join(
-            touched.select("employee_sk", F.to_date("container_start").alias("run_date")),
-            ["employee_sk", "run_date"], "left_semi",
+        shifts = _shifts(
+            Tables(spark, tables_dir), config,
+            touched.select(F.to_date("container_start").alias("run_date"), "employee_sk"),
         )
         totals = adh.adherence_totals(shifts, rows, config.campaign)
         write_adherence(store, totals, config.as_of)

@@ -31,9 +31,12 @@ CLOCK = flat_schema("employee_sk string, seen_until timestamp_ntz")
 JUDGED = flat_schema("run_date date, employee_sk string, batch_id bigint")
 
 
-def _shifts(t: Tables, config: EngineConfig) -> DataFrame:
+def _shifts(t: Tables, config: EngineConfig, keys: DataFrame | None = None) -> DataFrame:
+    """Judgeable roster rows, limited to the ``(run_date, employee_sk)`` pairs of ``keys`` if given."""
     ids = identity.employees_with_identity(t.employees, t.wfm_users)
-    built = roster.daily_roster(t.schedule_spans, t.segment_summaries, ids, config.perspective_sk, config.default_state_sk)
+    built = roster.daily_roster(
+        t.schedule_spans, t.segment_summaries, ids, config.perspective_sk, config.default_state_sk, keys
+    )
     return roster.judgeable(built, config.identity_mode)
 
 
@@ -80,7 +83,7 @@ def stream_attendance(
         ).join(clocks, "employee_sk").filter(day_end("run_date") <= F.col("clock")).select("run_date", "employee_sk")
         # Materialised: the judged log it reads is appended to below.
         due = materialize(due, "due-days")
-        due_rows = shifts.join(due, ["run_date", "employee_sk"], "left_semi")
+        due_rows = _shifts(Tables(spark, tables_dir), config, due)
         around = due.select(
             F.explode(F.sequence(F.date_sub("run_date", 1), F.date_add("run_date", 1))).alias("day")
         ).distinct()

@@ -74,3 +74,26 @@ def test_merges_are_idempotent(spark, target, updates):
     for k, a, t in target:
         if k in latched:
             assert after[k] == (a, t)
+
+
+def test_roster_limited_to_keys_equals_roster_restricted_afterwards(spark, sf):
+    from shiftlens.operators import identity, roster
+
+    t = Tables(spark, sf)
+    cfg = pipeline.resolved_config(t, DEFAULT)
+    ids = identity.employees_with_identity(t.employees, t.wfm_users)
+
+    def build(keys=None):
+        return roster.daily_roster(
+            t.schedule_spans, t.segment_summaries, ids, cfg.perspective_sk, cfg.default_state_sk, keys
+        )
+
+    full = build()
+    # Every third pair, plus a pair no roster row has.
+    keys = full.select("run_date", "employee_sk").distinct().filter(
+        F.abs(F.hash("run_date", "employee_sk")) % 3 == 0
+    ).unionByName(spark.createDataFrame([(date(1999, 1, 1), "nobody")], "run_date date, employee_sk string"))
+    expected = full.join(keys, ["run_date", "employee_sk"], "left_semi")
+    got = build(keys)
+    assert got.count() > 0
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
