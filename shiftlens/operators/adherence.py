@@ -137,6 +137,36 @@ def running_adherence(shifts: DataFrame, adherence_spans: DataFrame, campaign: s
     )
 
 
+def shift_state_timeline(shifts: DataFrame, adherence_spans: DataFrame, campaign: str) -> DataFrame:
+    """Per shift, its contained spans in time order: scheduled against actual state.
+
+    ``seq`` numbers a shift's spans from 1 by (start, stop, states);
+    ``offset_seconds`` is the span start's distance from the shift start.
+    Numbers are assigned in two phases so no window partition holds a whole
+    shift: span counts per hour bucket give each bucket's first number, and
+    ``row_number`` runs within ``(shift, hour)``.
+    """
+    rows = matched_spans(shifts, adherence_spans).select(
+        *ROSTER_KEY,
+        adherence_key("agent", "run_date", "nominal_date", campaign).alias("session_id"),
+        "agent",
+        *SPAN_COLUMNS,
+        F.col("seconds").cast("bigint").alias("seconds"),
+        in_adherence(F.col("scheduled_sk"), F.col("actual_sk")).alias("in_adherence"),
+        span_seconds("shift_start", "start").cast("bigint").alias("offset_seconds"),
+        trunc_hour("start").alias("bucket"),
+    )
+    counts = rows.groupBy(*ROSTER_KEY, "bucket").agg(F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy(*ROSTER_KEY).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*ROSTER_KEY, "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
+    within = Window.partitionBy(*ROSTER_KEY, "bucket").orderBy(*SPAN_COLUMNS)
+    return rows.join(offsets, [*ROSTER_KEY, "bucket"]).select(
+        "session_id", "agent", "run_date", "nominal_date",
+        (F.col("first") + F.row_number().over(within)).cast("bigint").alias("seq"),
+        *SPAN_COLUMNS, "seconds", "in_adherence", "offset_seconds",
+    )
+
+
 def adherence_pct(in_col: str = "in_seconds", out_col: str = "out_seconds") -> Column:
     total = F.col(in_col) + F.col(out_col)
     return F.when(total != 0, F.lit(100.0) * F.col(in_col) / total).cast("double")

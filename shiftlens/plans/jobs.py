@@ -203,6 +203,12 @@ def running_adherence(spark: SparkSession, tables_dir: str, config: EngineConfig
     return adh.running_adherence(inputs.shifts(), inputs.t.adherence_spans, config.campaign)
 
 
+def shift_state_timeline(spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT) -> DataFrame:
+    """Each shift's spans in time order, scheduled against actual state, for reviewing an agent's day."""
+    inputs = Inputs(spark, tables_dir, config)
+    return adh.shift_state_timeline(inputs.shifts(), inputs.t.adherence_spans, config.campaign)
+
+
 def adherence_rate_by_site_day(spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT) -> DataFrame:
     """Adherence per site and run date."""
     inputs = Inputs(spark, tables_dir, config)

@@ -111,3 +111,26 @@ def test_overnight_shift_two_run_dates(spark):
         GRACE, "XXXX").collect()
     assert {r.session_id for r in replay} == {"S1_1_011524_XXXX_0"}
     assert len(replay) == 2
+
+
+def test_shift_state_timeline_numbers_spans_across_hours(spark):
+    spans = [
+        (ts("11:30"), ts("11:45"), "1", "2"),
+        (ts("09:00"), ts("09:40"), "1", "1"),
+        (ts("09:40"), ts("10:05"), "1", None),
+        (ts("09:40"), ts("10:05"), "1", None),  # repeated row: both kept, numbered in turn
+        (ts("10:05"), ts("10:06"), None, None),
+        (ts("16:50"), ts("17:10"), "1", "1"),  # crosses the shift end: dropped
+    ]
+    w = world(spark, adherence=spans)
+    got = [
+        (r.seq, r.start, r.stop, r.actual_sk, r.seconds, r.in_adherence, r.offset_seconds)
+        for r in adh.shift_state_timeline(_shifts(w), w["adherence_spans"], "XXXX").orderBy("seq").collect()
+    ]
+    assert got == [
+        (1, ts("09:00"), ts("09:40"), "1", 2400, True, 0),
+        (2, ts("09:40"), ts("10:05"), None, 1500, False, 2400),
+        (3, ts("09:40"), ts("10:05"), None, 1500, False, 2400),
+        (4, ts("10:05"), ts("10:06"), None, 60, True, 3900),
+        (5, ts("11:30"), ts("11:45"), "2", 900, False, 9000),
+    ]

@@ -22,7 +22,7 @@ LAZY_JOBS = [
     "absent_but_arrived", "lateness_quantiles", "setting_lookup", "rerun_validation", "rerun_dates",
     "recovery_ranges", "run_windows", "run_control_advance", "duplicate_span_audit",
     "summary_from_schedule", "interval_headcount", "build_fetch_requests", "agent_day_scorecard",
-    "missing_adherence_containers", *sorted(PYTHON_ALLOWED),
+    "missing_adherence_containers", "shift_state_timeline", *sorted(PYTHON_ALLOWED),
 ]
 
 
