@@ -47,8 +47,8 @@ def stream_roster_refresh(
         )
         ids = identity.employees_with_identity(t.employees, t.wfm_users)
         rows = roster.daily_roster(
-            seen, t.segment_summaries, ids, config.perspective_sk, config.default_state_sk
-        ).join(touched, ["employee_sk", "run_date"], "left_semi")
+            seen, t.segment_summaries, ids, config.perspective_sk, config.default_state_sk, touched
+        )
         store.roster.upsert(rows)
         fresh = store.roster.read().join(touched, ["employee_sk", "run_date"], "left_semi")
         seeds = att.attendance_seed(roster.judgeable(fresh, config.identity_mode), config.campaign)
