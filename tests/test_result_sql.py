@@ -36,3 +36,24 @@ def test_results_do_not_depend_on_session_zone(spark, sf, name):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert (only_spark, only_sql) == ([], []), f"{name}: spark={n_spark} sql={n_sql}"
+
+
+@pytest.mark.parametrize("name", ["group_members_in_window", "spans_in_scope", "member_roster"])
+def test_dimension_joins_without_broadcast(spark, sf, name):
+    """With broadcasting off, the dimension joins shuffle both sides and still agree."""
+    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    previous = {k: spark.conf.get(k, None) for k in keys}
+    for k in keys:
+        spark.conf.set(k, "-1")
+    try:
+        df = getattr(jobs, name)(spark, sf)
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        n_spark, n_sql, only_spark, only_sql = diff(df, result_sql(name), sf)
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "BroadcastHashJoin" not in plan
+    assert (only_spark, only_sql) == ([], []), f"{name}: spark={n_spark} sql={n_sql}"
