@@ -68,10 +68,11 @@ def daily_roster(
     shift bounds come from the smallest segment summary of the same employee,
     nominal date and run date (null when the summary is missing).
 
-    ``keys`` (columns ``run_date``, ``employee_sk``) limits the roster to those
-    pairs. Both the spans and the summaries are restricted before they are
-    aggregated, so a stream batch touching a few days does roster work in
-    proportion to those days, not to the whole history.
+    ``keys`` limits the roster to its ``(run_date, employee_sk)`` pairs, or to
+    its run dates when it has no ``employee_sk`` column. Both the spans and
+    the summaries are restricted before they are aggregated, so a stream
+    batch or a replay of a few days does roster work in proportion to those
+    days, not to the whole history.
     """
     spans = working_schedule(schedule_spans, perspective_sk, default_state_sk).filter(
         F.col("employee_sk").isNotNull() & F.col("nominal_date").isNotNull()
@@ -81,9 +82,10 @@ def daily_roster(
     )
     summaries = day_shifts(segment_summaries)
     if keys is not None:
-        wanted = keys.select("run_date", "employee_sk")
-        spans = spans.join(wanted, ["run_date", "employee_sk"], "left_semi")
-        summaries = summaries.join(wanted, ["run_date", "employee_sk"], "left_semi")
+        on = [c for c in ("run_date", "employee_sk") if c in keys.columns]
+        wanted = keys.select(*on)
+        spans = spans.join(wanted, on, "left_semi")
+        summaries = summaries.join(wanted, on, "left_semi")
     roster = spans.groupBy(*ROSTER_KEY).agg(
         F.min("start").alias("span_start"), F.max("stop").alias("span_stop")
     )

@@ -106,7 +106,8 @@ def replay_dates(
     """
     ids = identity.employees_with_identity(t.employees, t.wfm_users)
     built = roster.daily_roster(
-        t.schedule_spans, t.segment_summaries, ids, config.perspective_sk, config.default_state_sk
+        t.schedule_spans, t.segment_summaries, ids, config.perspective_sk, config.default_state_sk,
+        dates.select("run_date"),
     ).join(dates, ["site_id", "run_date"], "left_semi")
     written = write_roster(store, built, None).join(dates, ["site_id", "run_date"], "left_semi")
     store.rejects.upsert(roster.roster_rejects(written))

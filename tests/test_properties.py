@@ -97,3 +97,23 @@ def test_roster_limited_to_keys_equals_roster_restricted_afterwards(spark, sf):
     got = build(keys)
     assert got.count() > 0
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_roster_limited_to_dates_equals_roster_restricted_afterwards(spark, sf):
+    from shiftlens.operators import identity, roster
+
+    t = Tables(spark, sf)
+    cfg = pipeline.resolved_config(t, DEFAULT)
+    ids = identity.employees_with_identity(t.employees, t.wfm_users)
+
+    def build(keys=None):
+        return roster.daily_roster(
+            t.schedule_spans, t.segment_summaries, ids, cfg.perspective_sk, cfg.default_state_sk, keys
+        )
+
+    full = build()
+    dates = full.select("run_date").distinct().filter(F.dayofmonth("run_date") % 2 == 0)
+    expected = full.join(dates, "run_date", "left_semi")
+    got = build(dates)
+    assert got.count() > 0
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
