@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from shiftlens.llm.texthash import Groups, distinct, hash_shingles, hash_words, mix, slices
+from shiftlens.llm.texthash import Groups, hash_shingles, hash_words, mix, slices
 
 SMALLEST = 3  # items of up to 8 shingles make up the first size class
 
@@ -27,7 +27,7 @@ class ItemIndex:
     """Shingle sets of a block of items, and for each size class its registers and their items."""
 
     ids: list
-    sets: Groups
+    sets: list[np.ndarray]
     classes: dict[int, tuple[np.ndarray, np.ndarray]]
 
 
@@ -47,9 +47,13 @@ def _every(first: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def index_items(ids: list, texts: list[str], size: int, multipliers: np.ndarray) -> ItemIndex:
-    parts = [distinct(hash_shingles(hash_words(d, o), size)) for _, d, o in slices(pa.array(texts, pa.string()), 1 << 40)]
-    sets = parts[0]
-    count = np.diff(sets.first)
+    sets = [
+        np.unique(shingles[i])
+        for _, data, offsets in slices(pa.array(texts, pa.string()))
+        for shingles in [hash_shingles(hash_words(data, offsets), size)]
+        for i in range(len(offsets) - 1)
+    ]
+    count = np.array([len(s) for s in sets])
     level = np.maximum(np.ceil(np.log2(np.maximum(count, 1))).astype(int), SMALLEST)
     classes = {}
     for c in np.unique(level[count > 0]):

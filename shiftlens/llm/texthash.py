@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15
 _SPACES = b" \t\n\v\f\r"
 _STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -111,7 +111,18 @@ def hash_shingles(words: Groups, size: int) -> Groups:
 
 
 def distinct(groups: Groups) -> Groups:
-    """The sorted distinct values of each group."""
-    parts = [np.unique(groups[i]) for i in range(len(groups.first) - 1)]
-    first = np.concatenate([[0], np.cumsum([len(p) for p in parts])]).astype(np.int64)
-    return Groups(np.concatenate(parts) if parts else groups.values, first)
+    """The sorted distinct values of each group, as their upper 44 bits."""
+    count = np.diff(groups.first)
+    values = groups.values >> np.uint64(20)
+    owner = np.repeat(np.arange(len(count), dtype=np.uint64), count)
+    if len(count) <= 1 << 20:
+        # One sort of owner and value together is far faster than a sort by two keys.
+        both = np.sort(owner << np.uint64(44) | values)
+        both = both[np.concatenate([[True], both[1:] != both[:-1]])] if len(both) else both
+        owner, values = both >> np.uint64(44), both & np.uint64((1 << 44) - 1)
+    else:
+        order = np.lexsort((values, owner))
+        owner, values = owner[order], values[order]
+        new = np.concatenate([[True], (values[1:] != values[:-1]) | (owner[1:] != owner[:-1])])
+        owner, values = owner[new], values[new]
+    return Groups(values, np.searchsorted(owner, np.arange(len(count) + 1, dtype=np.uint64)))
