@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftlens.functions import ntz_literal
+from shiftlens.operators.roster import ROSTER_KEY, roster_rejects
 from shiftlens.plans.merge import PartitionedTable, SnapshotTable, insert_missing, latched_upsert
-from shiftlens.session import new_run_dir
+from shiftlens.session import materialize, new_run_dir
 from shiftlens.sources.tables import SCHEMAS, flat_schema
 
 ADHERENCE_FACT = flat_schema(
@@ -33,7 +34,7 @@ ROSTER = flat_schema(
     "shift_start timestamp_ntz, shift_stop timestamp_ntz, site_id string, external_id string, "
     "site_agent string, run_date date"
 )
-REJECTS = flat_schema("employee_sk string, nominal_date date, reason string, run_date date")
+REJECTS = flat_schema("employee_sk string, nominal_date date, site_id string, reason string, run_date date")
 
 
 class FactStore:
@@ -103,9 +104,25 @@ def write_attendance(store: FactStore, seeds: DataFrame, verdicts: DataFrame, as
     )
 
 
-def write_roster(store: FactStore, roster: DataFrame, rejects: DataFrame) -> DataFrame:
-    """Persist the roster (reused by later ticks) and its rejects; return the written roster."""
-    store.roster.upsert(roster)
-    if rejects is not None:
-        store.rejects.upsert(rejects)
-    return store.roster.read()
+def write_roster(store: FactStore, roster: DataFrame, scope: DataFrame | None = None) -> DataFrame:
+    """Replace the roster within ``scope``, and its rejects with it; return the written rows.
+
+    ``scope`` holds run dates, alone or with site ids; without it the whole stored roster is replaced. A
+    shift that was cancelled since the last run so leaves the roster, and a mended row leaves the rejects.
+    """
+    if scope is None:
+        scope = roster.select("run_date").union(store.roster.read().select("run_date")).distinct()
+    scope = materialize(scope, "roster-scope")
+    store.roster.replace(roster, scope)
+    written = store.roster.read().join(scope, scope.columns, "left_semi")
+    sites = written.select(*ROSTER_KEY, "site_id")
+    rejects = roster_rejects(written).drop("site_id").join(sites, ROSTER_KEY)
+    store.rejects.replace(rejects, scope)
+    return written
+
+
+def current_control(store: FactStore, delivered: DataFrame) -> DataFrame:
+    """The control table as the last run left it; before the first run, the delivered one."""
+    if not store.control.exists():
+        store.control.write(delivered)
+    return materialize(store.control.read(), "control")

@@ -77,10 +77,6 @@ class Inputs:
         return att.attendance_check_sequence(self.arrivals(), self.cfg.grace_minutes, self.cfg.campaign)
 
 
-def _drop_internal(df: DataFrame, *cols: str) -> DataFrame:
-    return df.drop(*cols)
-
-
 # --- snapshots -------------------------------------------------------------
 
 def latest_container_snapshot(spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT) -> DataFrame:
@@ -156,9 +152,14 @@ def scheduled_employees(spark: SparkSession, tables_dir: str, config: EngineConf
     return roster.scheduled_employees(roster.day_shifts(Tables(spark, tables_dir).segment_summaries))
 
 
-def daily_roster(spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT) -> DataFrame:
-    """The roster of every run date with shift bounds and identity."""
-    return Inputs(spark, tables_dir, config).plain_roster()
+def daily_roster(
+    spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT, root: str | None = None
+) -> DataFrame:
+    """The roster of every run date with shift bounds and identity, written by run date for later runs."""
+    from shiftlens.plans.facts import FactStore, write_roster
+
+    built = Inputs(spark, tables_dir, config).plain_roster()
+    return write_roster(FactStore(spark, root), built).select(*built.columns)
 
 
 def earliest_shift(spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT) -> DataFrame:
@@ -385,12 +386,11 @@ def adherence_fact_build(
 
 
 def _attendance_fact(spark, tables_dir, config, root, mode):
-    from shiftlens.plans.facts import write_attendance
+    from shiftlens.plans.facts import write_attendance, write_roster
 
     inputs = Inputs(spark, tables_dir, config)
     store = _store(spark, root)
-    built = inputs.roster()
-    store.rejects.upsert(roster.roster_rejects(built))
+    write_roster(store, inputs.roster())
     write_attendance(store, inputs.seeds(mode), inputs.verdicts(mode), config.as_of)
     return store.attendance.read()
 

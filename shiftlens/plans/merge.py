@@ -10,7 +10,6 @@ dies half-way through the final overwrite converges when run again.
 
 from __future__ import annotations
 
-import os
 import uuid
 from typing import Callable
 
@@ -61,28 +60,52 @@ class PartitionedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.fieldNames())
 
-    def merge(self, updates: DataFrame, rule: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Apply ``rule(existing, updates)`` to the partitions ``updates`` touches."""
+    def _write(self, rows: DataFrame, path: str, **options: str) -> None:
+        # Rebalanced by date: a small date ends up in one file, a large one is split over several writers.
+        laid_out = rows.hint("rebalance", F.col(self.partition))
+        laid_out.write.mode("overwrite").options(**options).partitionBy(self.partition).parquet(path)
+
+    def merge(
+        self,
+        updates: DataFrame,
+        rule: Callable[[DataFrame, DataFrame], DataFrame],
+        partitions: DataFrame | None = None,
+    ) -> None:
+        """Apply ``rule(existing, updates)`` to the partitions ``updates`` touches.
+
+        ``partitions`` (one column, named as the partition column) adds more of them, which ``rule`` may
+        leave without rows.
+        """
         updates = updates.select(*self.schema.fieldNames())
         if not self.exists():
             # Nothing to merge with: the rule applied to an empty table is written directly.
-            fresh = rule(self.spark.createDataFrame([], self.schema), updates)
-            fresh.repartition(self.partition).write.mode("overwrite").partitionBy(self.partition).parquet(self.path)
+            self._write(rule(self.spark.createDataFrame([], self.schema), updates), self.path)
             return
-        touched = updates.select(self.partition).distinct()
+        touched = updates.select(self.partition)
+        touched = (touched if partitions is None else touched.union(partitions)).distinct()
         existing = self.read().join(touched, self.partition, "left_semi")
         merged = rule(existing, updates)
         staging = f"{self.path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
-        # One writer per partition value: a date's rows land in one file instead
-        # of one small file per shuffle partition.
-        merged.repartition(self.partition).write.mode("overwrite").partitionBy(self.partition).parquet(staging)
+        self._write(merged, staging)
         staged = self.spark.read.schema(self.schema).parquet(staging).select(*self.schema.fieldNames())
-        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            self.partition
-        ).parquet(self.path)
+        if partitions is not None:
+            # Overwriting by partition leaves those without new rows as they are, so they are emptied one by one.
+            stored = self.read().select(self.partition).join(touched, self.partition, "left_semi").distinct()
+            for row in stored.join(staged.select(self.partition), self.partition, "left_anti").collect():
+                nothing = self.spark.createDataFrame([], self.schema).drop(self.partition)
+                nothing.write.mode("overwrite").parquet(f"{self.path}/{self.partition}={row[0]}")
+        self._write(staged, self.path, partitionOverwriteMode="dynamic")
         fs, p = self._hadoop_path(staging)
         fs.delete(p, True)
 
+    def replace(self, rows: DataFrame, scope: DataFrame) -> None:
+        """Make ``rows`` the whole content within ``scope``: partition values, or combinations with other columns."""
+        self.merge(
+            rows,
+            lambda old, new: old.join(scope, scope.columns, "left_anti").unionByName(new),
+            scope.select(self.partition),
+        )
+
     def upsert(self, updates: DataFrame) -> None:
         self.merge(updates, lambda t, u: upsert(t, u, self.key))
 
@@ -110,9 +133,9 @@ class SnapshotTable:
         p = jvm.org.apache.hadoop.fs.Path(staging)
         p.getFileSystem(conf).delete(p, True)
 
+    def exists(self) -> bool:
+        p = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.path)
-
-
-def table_dir(root: str, name: str) -> str:
-    return os.path.join(root, name)

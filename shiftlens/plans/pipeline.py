@@ -15,7 +15,7 @@ from shiftlens.functions import ntz_literal
 from shiftlens.operators import adherence as adh
 from shiftlens.operators import attendance as att
 from shiftlens.operators import control, identity, perspective, roster
-from shiftlens.plans.facts import FactStore, write_adherence, write_attendance, write_roster
+from shiftlens.plans.facts import FactStore, current_control, write_adherence, write_attendance, write_roster
 from shiftlens.session import materialize
 from shiftlens.sources.tables import Tables
 
@@ -63,7 +63,7 @@ def _per_day(df: DataFrame, keys: list[str], name: str, cond=None) -> DataFrame:
 def process_all_days(
     spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT, root: str | None = None
 ) -> DataFrame:
-    """Roster, seed, judge and total every run date in one job and write both facts.
+    """Roster, seed, judge and total every run date in one job and write both facts, then the control table.
 
     Nothing is written when the configured perspective has no default state.
     Returns per run date: roster rows, rejected rows, adherence rows, judged shifts.
@@ -75,10 +75,15 @@ def process_all_days(
     store = FactStore(spark, root)
     ids = identity.employees_with_identity(t.employees, t.wfm_users)
     built = roster.daily_roster(t.schedule_spans, t.segment_summaries, ids, cfg.perspective_sk, cfg.default_state_sk)
-    written = write_roster(store, built, None)
-    rejects = roster.roster_rejects(written)
-    store.rejects.upsert(rejects)
+    ctl = current_control(store, t.run_control)
+    written = write_roster(store, built)
+    rejects = store.rejects.read()
     _, totals, replay = refresh_facts(store, t, written, cfg)
+    store.control.write(
+        control.run_control_advance(
+            ctl, cfg.as_of, cfg.max_rerun_days, cfg.frequency_minutes, cfg.outage_slack_minutes
+        )
+    )
     blocking = rejects.filter(F.col("reason") != "no_external_identity").select(*roster.ROSTER_KEY).distinct()
     counts = (
         _per_day(written, ["run_date"], "roster_rows")
@@ -109,8 +114,7 @@ def replay_dates(
         t.schedule_spans, t.segment_summaries, ids, config.perspective_sk, config.default_state_sk,
         dates.select("run_date"),
     ).join(dates, ["site_id", "run_date"], "left_semi")
-    written = write_roster(store, built, None).join(dates, ["site_id", "run_date"], "left_semi")
-    store.rejects.upsert(roster.roster_rejects(written))
+    written = write_roster(store, built, dates.select("site_id", "run_date").distinct())
     shifts, totals, replay = refresh_facts(store, t, written, config)
     sites = ids.select("employee_sk", "site_id")
     keys = ["site_id", "run_date"]
@@ -129,12 +133,13 @@ def backfill_rerun(
 ) -> DataFrame:
     """Replay every accepted rerun range into both facts, then clear the handled ranges.
 
-    Ranges are validated before expansion. Served, too-old and reversed
+    Ranges come from the control table that earlier runs left under ``root``, or from the delivered one
+    on the first run, and are validated before expansion. Served, too-old and reversed
     ranges are cleared in the control table, which is written after the facts.
     """
     t = Tables(spark, tables_dir)
     store = FactStore(spark, root)
-    ctl = t.run_control
+    ctl = current_control(store, t.run_control)
     dates = control.rerun_dates(ctl, config.as_of, config.max_rerun_days)
     counts = replay_dates(spark, t, store, dates, config)
     outcome = control.rerun_outcome(config.as_of, config.max_rerun_days)
@@ -158,7 +163,7 @@ def outage_recovery(
     """
     t = Tables(spark, tables_dir)
     store = FactStore(spark, root)
-    ctl = t.run_control
+    ctl = current_control(store, t.run_control)
     ranges = control.recovery_ranges(ctl, config.as_of, config.frequency_minutes, config.outage_slack_minutes)
     store.control.write(
         control.record_recovery(ctl, config.as_of, config.frequency_minutes, config.outage_slack_minutes)

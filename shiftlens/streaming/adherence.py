@@ -16,21 +16,11 @@ from pyspark.sql import functions as F
 from shiftlens.config import DEFAULT, EngineConfig
 from shiftlens.functions import adherence_key, ntz_literal
 from shiftlens.operators import adherence as adh
-from shiftlens.operators import identity, roster
 from shiftlens.plans.facts import FactStore, write_adherence
 from shiftlens.plans.merge import insert_missing
 from shiftlens.session import new_run_dir
 from shiftlens.sources.tables import SCHEMAS, Tables
-from shiftlens.streaming.common import SpanStore, read_table_feed, run_available
-
-
-def _shifts(t: Tables, config: EngineConfig, keys: DataFrame | None = None) -> DataFrame:
-    """Judgeable roster rows, limited to the ``(run_date, employee_sk)`` pairs of ``keys`` if given."""
-    ids = identity.employees_with_identity(t.employees, t.wfm_users)
-    built = roster.daily_roster(
-        t.schedule_spans, t.segment_summaries, ids, config.perspective_sk, config.default_state_sk, keys
-    )
-    return roster.judgeable(built, config.identity_mode)
+from shiftlens.streaming.common import SpanStore, judgeable_shifts, read_table_feed, run_available
 
 
 def stream_adherence(
@@ -52,7 +42,7 @@ def stream_adherence(
     spans = SpanStore(spark, os.path.join(root, "adherence_spans"), SCHEMAS["adherence_spans"], "container_start")
 
     # Zero rows for every shift first, so shifts whose container never arrives are reported.
-    zero = _shifts(t, config).select(
+    zero = judgeable_shifts(t, config).select(
         "run_date",
         adherence_key("agent", "run_date", "nominal_date", config.campaign).alias("session_id"),
         "agent", F.lit(config.campaign).alias("campaign"), "nominal_date",
@@ -67,7 +57,7 @@ def stream_adherence(
         touched = batch.select("employee_sk", "container_start").distinct()
         days = touched.select(F.to_date("container_start").alias("day")).distinct()
         rows = spans.read_days(days).join(touched, ["employee_sk", "container_start"], "left_semi")
-        shifts = _shifts(
+        shifts = judgeable_shifts(
             Tables(spark, tables_dir), config,
             touched.select(F.to_date("container_start").alias("run_date"), "employee_sk"),
         )

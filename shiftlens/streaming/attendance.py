@@ -1,49 +1,25 @@
 """Judge attendance from the activity feed read as a stream.
 
-Absence is the lack of an event, so nothing in the feed marks it. The
-stream keeps every span it has seen and an event-time clock per employee
-(the newest fetch seen for that employee, less an allowed lateness). An
-employee's shifts of a run date are judged once that clock passes the run
-date's cutoff (23:59:59), with the newest snapshots seen, and merged with
-tardy and absent final. A per-employee clock keeps one employee's data from
-declaring another employee's day complete. Keys are seeded before any judging.
+A verdict rests on all spans stored so far. Every shift whose run date has ended starts out absent, since
+absence is the lack of an event. A batch of activity then has the verdicts of the shifts around it derived
+again over all their run dates, and these replace the stored rows. So neither the order of arrival nor the
+size of batches nor a restart shows in the result.
 """
 
 from __future__ import annotations
 
 import os
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftlens.config import DEFAULT, EngineConfig
-from shiftlens.functions import day_end, ntz_literal
+from shiftlens.functions import ntz_literal
 from shiftlens.operators import attendance as att
-from shiftlens.operators import identity, roster
-from shiftlens.plans.facts import FactStore, write_attendance
-from shiftlens.plans.merge import SnapshotTable
+from shiftlens.plans.facts import ATTENDANCE_FACT, FactStore
 from shiftlens.session import materialize, new_run_dir, shared_dir
-from shiftlens.sources.tables import SCHEMAS, Tables, flat_schema
-from shiftlens.streaming.common import SpanStore, _is_dir, read_table_feed, run_available
-
-CLOCK = flat_schema("employee_sk string, seen_until timestamp_ntz")
-JUDGED = flat_schema("run_date date, employee_sk string, batch_id bigint")
-
-
-def _shifts(t: Tables, config: EngineConfig, keys: DataFrame | None = None) -> DataFrame:
-    """Judgeable roster rows, limited to the ``(run_date, employee_sk)`` pairs of ``keys`` if given."""
-    ids = identity.employees_with_identity(t.employees, t.wfm_users)
-    built = roster.daily_roster(
-        t.schedule_spans, t.segment_summaries, ids, config.perspective_sk, config.default_state_sk, keys
-    )
-    return roster.judgeable(built, config.identity_mode)
-
-
-def _read(spark: SparkSession, path: str, schema) -> DataFrame:
-    if not _is_dir(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+from shiftlens.sources.tables import SCHEMAS, Tables
+from shiftlens.streaming.common import SpanStore, judgeable_shifts, read_table_feed, run_available
 
 
 def stream_attendance(
@@ -52,75 +28,46 @@ def stream_attendance(
     config: EngineConfig = DEFAULT,
     root: str | None = None,
     feed: DataFrame | None = None,
-    allowed_lateness: timedelta = timedelta(days=10),
-    close_at_end: bool = True,
 ) -> DataFrame:
     """Consume the activity feed and return the attendance table.
 
-    A run date is judged once the newest fetch seen is ``allowed_lateness``
-    past its cutoff, which bounds how late a day's data may arrive and still
-    count. With ``close_at_end`` the run dates whose cutoff the newest event has
-    passed are judged once the available input is consumed, as the clock
-    would after the allowed lateness; otherwise they wait for later input.
+    ``feed`` defaults to the tables folder's ``actual_spans`` read as a stream. Reusing ``root`` resumes
+    from its checkpoint.
     """
     shared_dir(spark)
     root = root or new_run_dir(spark, "stream-attendance")
-    t = Tables(spark, tables_dir)
     store = FactStore(spark, os.path.join(root, "tables"))
     spans = SpanStore(spark, os.path.join(root, "actual_spans"), SCHEMAS["actual_spans"], "container_start")
-    clock_path = os.path.join(root, "clock")
-    judged_path = os.path.join(root, "judged_dates")
+    shifts = materialize(judgeable_shifts(Tables(spark, tables_dir), config), "shifts")
 
-    seeds = att.attendance_seed(_shifts(t, config), config.campaign)
-    write_attendance(store, seeds, seeds.withColumn("judged", F.lit(False)), config.as_of)
-
-    def judge(clocks: DataFrame, batch_id: int) -> None:
-        """Judge every (run date, employee) whose employee clock passed the run date's cutoff."""
-        done = _read(spark, judged_path, JUDGED).select("run_date", "employee_sk")
-        shifts = _shifts(Tables(spark, tables_dir), config)
-        due = shifts.select("run_date", "employee_sk").distinct().join(
-            done, ["run_date", "employee_sk"], "left_anti"
-        ).join(clocks, "employee_sk").filter(day_end("run_date") <= F.col("clock")).select("run_date", "employee_sk")
-        # Materialised: the judged log it reads is appended to below.
-        due = materialize(due, "due-days")
-        due_rows = _shifts(Tables(spark, tables_dir), config, due)
-        around = due.select(
-            F.explode(F.sequence(F.date_sub("run_date", 1), F.date_add("run_date", 1))).alias("day")
+    def judge(rows: DataFrame) -> None:
+        """Derive and store the verdicts of all keys in ``rows``, which holds every roster row of each key."""
+        rows = materialize(rows, "touched-shifts")
+        around = rows.select(
+            "employee_sk", F.explode(F.sequence(F.date_sub("run_date", 1), F.date_add("run_date", 1))).alias("day")
         ).distinct()
-        seen = spans.read_days(around).join(due.select("employee_sk").distinct(), "employee_sk", "left_semi")
-        candidates = att.arrival_candidates(due_rows, seen, config.default_state_sk, config.band_minutes)
-        replay = att.attendance_replay(att.first_arrival(due_rows, candidates), config.grace_minutes, config.campaign)
-        seeds_due = att.attendance_seed(due_rows, config.campaign)
-        write_attendance(store, seeds_due, att.attendance_verdicts(seeds_due, replay), config.as_of)
-        due.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("batch_id").parquet(judged_path)
-
-    clock = SnapshotTable(spark, clock_path, CLOCK)
-
-    def employee_clocks(lateness: timedelta) -> DataFrame:
-        return _read(spark, clock_path, CLOCK).select(
-            "employee_sk",
-            F.timestamp_add("SECOND", F.lit(-int(lateness.total_seconds())), "seen_until").alias("clock"),
+        seen = spans.read_days(around.select("day").distinct())
+        seen = seen.join(around.select("employee_sk").distinct(), "employee_sk", "left_semi")
+        candidates = att.arrival_candidates(rows, seen, config.default_state_sk, config.band_minutes)
+        replay = att.attendance_replay(att.first_arrival(rows, candidates), config.grace_minutes, config.campaign)
+        ended = F.timestamp_add("SECOND", F.lit(86399), F.col("run_date").cast("timestamp_ntz"))
+        replay = replay.withColumn("judged", F.col("judged") & (ended <= ntz_literal(config.as_of)))
+        verdicts = att.attendance_verdicts(att.attendance_seed(rows, config.campaign), replay)
+        store.attendance.upsert(
+            verdicts.withColumn("date_orig", ntz_literal(config.as_of)).select(*ATTENDANCE_FACT.fieldNames())
         )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         spans.append(batch, batch_id)
-        # One row per employee, rewritten each batch; a maximum of maxima, so a
-        # replayed batch leaves it unchanged.
-        seen = batch.groupBy("employee_sk").agg(F.max("fetched_at").alias("seen_until"))
-        clock.write(_read(spark, clock_path, CLOCK).unionByName(seen).groupBy("employee_sk").agg(
-            F.max("seen_until").alias("seen_until")
-        ))
-        judge(employee_clocks(allowed_lateness), batch_id)
+        day = F.to_date("container_start")
+        near = batch.select(
+            "employee_sk", F.explode(F.sequence(F.date_sub(day, 1), F.date_add(day, 1))).alias("run_date")
+        ).distinct()
+        keys = ["agent", "nominal_date"]
+        judge(shifts.join(shifts.join(near, ["employee_sk", "run_date"], "left_semi").select(*keys).distinct(), keys, "left_semi"))
 
+    known = store.attendance.read().select("agent", "nominal_date")
+    judge(shifts.join(known, ["agent", "nominal_date"], "left_anti"))
     feed = feed if feed is not None else read_table_feed(spark, tables_dir, "actual_spans")
     run_available(feed.writeStream.foreachBatch(on_batch), os.path.join(root, "checkpoint"))
-    if close_at_end:
-        # End of input: every shift whose cutoff the newest event passed is judged,
-        # including those of employees without any activity.
-        newest = _read(spark, clock_path, CLOCK).agg(F.max("seen_until")).first()[0]
-        if newest is not None:
-            everyone = _shifts(t, config).select("employee_sk").distinct()
-            judge(everyone.withColumn("clock", ntz_literal(newest)), -1)
     return store.attendance.read()

@@ -1,4 +1,4 @@
-"""Stream sources and the batch-keyed span store shared by the streams."""
+"""Stream sources, the judgeable shifts and the batch-keyed span store shared by the streams."""
 
 from __future__ import annotations
 
@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shiftlens.sources.tables import SCHEMAS, table_path
+from shiftlens.config import EngineConfig
+from shiftlens.operators import identity, roster
+from shiftlens.sources.tables import SCHEMAS, Tables, table_path
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -45,6 +47,15 @@ def run_available(stream_writer, checkpoint: str) -> None:
         raise query.exception()
 
 
+def judgeable_shifts(t: Tables, config: EngineConfig, keys: DataFrame | None = None) -> DataFrame:
+    """Judgeable roster rows, limited to the ``(run_date, employee_sk)`` pairs of ``keys`` if given."""
+    ids = identity.employees_with_identity(t.employees, t.wfm_users)
+    built = roster.daily_roster(
+        t.schedule_spans, t.segment_summaries, ids, config.perspective_sk, config.default_state_sk, keys
+    )
+    return roster.judgeable(built, config.identity_mode)
+
+
 class SpanStore:
     """Every feed row seen so far, partitioned by ``(day, batch_id)``.
 

@@ -71,10 +71,18 @@ def test_stream_adherence_equals_batch_after_restart(spark, tiny):
     assert _rows(got, FACT_ADH) == _rows(jobs.adherence_fact_build(spark, tiny), FACT_ADH)
 
 
-def test_stream_attendance_equals_batch(spark, tiny):
-    folder = _land(spark, tiny, "actual_spans", 3, "employee_sk")
-    got = stream_attendance(spark, tiny, feed=read_feed(spark, folder + "/*", SCHEMAS["actual_spans"], 1))
-    assert _rows(got, FACT_ATT) == _rows(jobs.attendance_fact_build(spark, tiny), FACT_ATT)
+def test_stream_attendance_equals_batch_in_any_order(spark, tiny):
+    """Each employee's days arrive in parts, in one run and with a restart in between."""
+    folder = _land(spark, tiny, "actual_spans", 2, "fetched_at")
+    schema = SCHEMAS["actual_spans"]
+    want = _rows(jobs.attendance_fact_build(spark, tiny), FACT_ATT)
+    got = stream_attendance(spark, tiny, feed=read_feed(spark, folder + "/*", schema, 1))
+    assert _rows(got, FACT_ATT) == want
+    root, landing = tempfile.mkdtemp(prefix="stream-"), tempfile.mkdtemp(prefix="landing-")
+    for part in sorted(os.listdir(folder), reverse=True):
+        os.rename(os.path.join(folder, part), os.path.join(landing, part))
+        got = stream_attendance(spark, tiny, root=root, feed=read_feed(spark, landing + "/*", schema, 1))
+    assert _rows(got, FACT_ATT) == want
 
 
 def test_stream_roster_equals_batch(spark, tiny):

@@ -5,7 +5,8 @@ from datetime import date, datetime
 from pyspark.sql import functions as F
 
 from shiftlens.plans.facts import ATTENDANCE_FACT, FactStore
-from shiftlens.plans.merge import insert_missing, latched_upsert, upsert
+from shiftlens.plans.merge import PartitionedTable, insert_missing, latched_upsert, upsert
+from shiftlens.sources.tables import flat_schema
 
 
 def _rows(spark, rows):
@@ -38,3 +39,24 @@ def test_partitioned_table_is_idempotent(spark):
     store.attendance.insert_missing(seeds)
     store.attendance.latched_upsert(_rows(spark, [("a", False, False)]), F.col("absent") | F.col("tardy"))
     assert _state(store.attendance.read()) == first == [("a", True, False), ("b", False, False)]
+
+
+def test_large_date_has_several_writers(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path / "t"), flat_schema("k bigint, text string, d date"), ["k"], "d")
+    rows = spark.range(40_000).selectExpr("id k", "sha2(string(id), 512) text", "date'2026-03-02' d").repartition(8)
+    advisory = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    try:
+        table.upsert(rows)
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", advisory)
+    assert len(list((tmp_path / "t" / "d=2026-03-02").glob("*.parquet"))) > 1
+    assert table.read().count() == 40_000
+
+
+def test_replace_empties_dates_without_rows(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path / "t"), flat_schema("k bigint, d date"), ["k"], "d")
+    rows = spark.sql("select id k, date_add(date'2026-03-02', int(id)) d from range(3)")
+    table.upsert(rows)
+    table.replace(rows.filter("k = 0"), rows.filter("k < 2").select("d"))
+    assert sorted(r.k for r in table.read().collect()) == [0, 2]

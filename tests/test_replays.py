@@ -1,9 +1,13 @@
 """Backfill and outage recovery: facts, control table and reruns."""
 
+import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from shiftlens.plans import jobs, pipeline
 from shiftlens.plans.facts import FactStore
+from shiftlens.sources.tables import read_table
 
 FACT_ADH = ["session_id", "date_proc", "agent", "campaign", "in_seconds", "out_seconds", "run_date"]
 
@@ -12,7 +16,7 @@ def _rows(df, cols):
     return sorted(tuple(r) for r in df.select(*cols).collect())
 
 
-def test_backfill_clears_handled_ranges_and_is_idempotent(spark, sf):
+def test_backfill_serves_each_range_once(spark, sf):
     root = tempfile.mkdtemp(prefix="facts-")
     first = _rows(pipeline.backfill_rerun(spark, sf, root=root), ["site_id", "run_date", "roster_rows"])
     store = FactStore(spark, root)
@@ -22,8 +26,8 @@ def test_backfill_clears_handled_ranges_and_is_idempotent(spark, sf):
     for site, outcome in validation.items():
         if outcome != "none":
             assert control[site].rerun_from is None and control[site].rerun_to is None
-    again = _rows(pipeline.backfill_rerun(spark, sf, root=root), ["site_id", "run_date", "roster_rows"])
-    assert first == again
+    # The ranges are served: a second run finds nothing to replay and changes nothing.
+    assert pipeline.backfill_rerun(spark, sf, root=root).count() == 0
     assert _rows(store.adherence.read(), FACT_ADH) == facts
     replayed = {(r[0], r[1]) for r in first}
     full = jobs.adherence_totals(spark, sf).collect()
@@ -54,3 +58,32 @@ def test_no_runnable_perspective_writes_nothing(spark, sf):
     counts = pipeline.process_all_days(spark, sf, DEFAULT.with_(perspective_code="LEGACY"), root=root)
     assert counts.count() == 0
     assert not FactStore(spark, root).adherence.exists()
+
+
+def test_recovery_starts_from_the_stored_control_table(spark, sf):
+    root = tempfile.mkdtemp(prefix="facts-")
+    pipeline.backfill_rerun(spark, sf, root=root)
+    served = {r.site_id for r in jobs.rerun_validation(spark, sf).collect() if r.outcome != "none"}
+    pipeline.outage_recovery(spark, sf, root=root)
+    control = {r.site_id: r for r in FactStore(spark, root).control.read().collect()}
+    assert all(control[site].rerun_from is None for site in served)
+    assert pipeline.outage_recovery(spark, sf, root=root).count() == 0
+
+
+def test_cancelled_shift_leaves_the_roster(spark, tiny, tmp_path):
+    root = str(tmp_path / "facts")
+    changed = str(tmp_path / "tables")
+    pipeline.process_all_days(spark, tiny, root=root)
+    before = FactStore(spark, root).roster.read()
+    gone = before.groupBy("employee_sk").count().orderBy("count", "employee_sk").first().employee_sk
+    for name in os.listdir(tiny):
+        os.makedirs(changed, exist_ok=True)
+        if name != "schedule_spans.parquet":
+            os.symlink(os.path.join(tiny, name), os.path.join(changed, name))
+    spans = read_table(spark, tiny, "schedule_spans")
+    spans.filter(F.col("employee_sk") != gone).coalesce(1).write.parquet(os.path.join(changed, "schedule_spans.parquet"))
+    counts = pipeline.process_all_days(spark, changed, root=root)
+    want = jobs.daily_roster(spark, changed)
+    stored = FactStore(spark, root).roster.read()
+    assert _rows(stored, want.columns) == _rows(want, want.columns)
+    assert counts.agg(F.sum("roster_rows")).first()[0] == want.count()
