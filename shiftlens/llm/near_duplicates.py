@@ -20,6 +20,7 @@ from shiftlens.llm.texthash import Groups, distinct, hash_shingles, hash_words,
 from shiftlens.session import materialize
 
 REGISTERS, ROWS = 96, 4
+PARITY_WORDS = 16
 _MANTISSA = 10
 # Chance that the smallest hashes of two equally large, unrelated sets give the same register: the mean
 # width of a cell relative to its hash, 1 / (ln 4 * 2**10), times a quarter.
@@ -50,22 +51,50 @@ def sketch(shingles: Groups) -> np.ndarray:
     return registers
 
 
+def parities(shingles: Groups) -> np.ndarray:
+    """For each group, whether an odd number of its values falls in each of 1,024 slots, in 64-bit words."""
+    groups, slots = len(shingles.first) - 1, 64 * PARITY_WORDS
+    owner = np.repeat(np.arange(groups), np.diff(shingles.first))
+    at = owner * slots + (shingles.values & np.uint64(slots - 1)).astype(np.int64)
+    odd = np.bincount(at, minlength=groups * slots) & 1
+    return np.packbits(odd.astype(bool).reshape(groups, slots), axis=1).view(np.int64)
+
+
+def may_be_similar(percent: int) -> Column:
+    """Whether sets of sizes ``n`` and ``m`` can reach a similarity, by their parities.
+
+    Each slot in which two parities differ takes a value that only one of the sets has. So the slots are
+    a lower bound of how many such values there are, and no similar pair is lost.
+    """
+    differ = F.lit(0)
+    for i in range(PARITY_WORDS):
+        differ = differ + F.bit_count(F.get("parity", F.lit(i)).bitwiseXOR(F.get("parities", F.lit(i))))
+    return (100 + percent) * differ <= (100 - percent) * (F.col("n") + F.col("m"))
+
+
 def sketches(docs: DataFrame, size: int) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, ``n_shingles``, a hash ``same`` of the whole set, and ``registers``."""
+    """Per row of ``docs``: ``doc_id``, ``n_shingles``, a hash ``same`` of the whole set, ``registers``, ``parity``."""
 
-    @F.arrow_udf("n_shingles long, same long, registers binary")
+    @F.arrow_udf("n_shingles long, same long, registers binary, parity array<long>")
     def describe(texts: pa.Array) -> pa.Array:
-        counts, sums, registers = [], [], []
+        counts, sums, registers, parity = [], [], [], []
         for _, data, offsets in slices(texts):
             shingles = distinct(hash_shingles(hash_words(data, offsets), size))
             total = np.concatenate([[0], np.cumsum(mix(shingles.values + np.uint64(7)))]).astype(np.uint64)
             counts.append(np.diff(shingles.first))
             sums.append(mix(total[shingles.first[1:]] - total[shingles.first[:-1]]).view(np.int64))
             registers += [row.tobytes() for row in sketch(shingles)]
-        columns = [np.concatenate(x) if x else np.empty(0, np.int64) for x in (counts, sums)]
+            parity.append(parities(shingles).ravel())
+        columns = [np.concatenate(x) if x else np.empty(0, np.int64) for x in (counts, sums, parity)]
+        starts = np.arange(0, len(columns[2]) + 1, PARITY_WORDS, np.int32)
         return pa.StructArray.from_arrays(
-            [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(registers, pa.binary())],
-            ["n_shingles", "same", "registers"],
+            [
+                pa.array(columns[0], pa.int64()),
+                pa.array(columns[1], pa.int64()),
+                pa.array(registers, pa.binary()),
+                pa.ListArray.from_arrays(starts, columns[2]),
+            ],
+            ["n_shingles", "same", "registers", "parity"],
         )
 
     return docs.select("doc_id", describe("text").alias("s")).select("doc_id", "s.*")
@@ -143,13 +172,18 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, margin: f
     linked with nothing. Rows without a ``doc_id`` are only linked with exact copies. ``margin`` is how
     far below the threshold an estimate may lie for a pair to be verified: four standard errors of the estimate.
 
-    Equal sets count once. Within a band, all documents are first compared with the smallest id; only
-    documents that are then still in different components are compared with each other, so a large
-    group of copies takes as many comparisons as it has members.
+    Equal sets count once. Within a band, all documents are first compared with the smallest id, so a
+    large group of copies takes as many comparisons as it has members. Documents that are then still in
+    different components are compared with each other, unless their parities rule out a link.
     """
     described = materialize(sketches(docs, size), "sketches")
     full = described.filter("n_shingles > 0")
-    sets = full.groupBy("same").agg(F.min("doc_id").alias("doc_id"), F.max("registers").alias("registers"), F.max("n_shingles").alias("n"))
+    sets = full.groupBy("same").agg(
+        F.min("doc_id").alias("doc_id"),
+        F.max("n_shingles").alias("n"),
+        F.first("registers").alias("registers"),
+        F.first("parity").alias("parity"),
+    )
     sets = materialize(sets.filter("doc_id is not null"), "distinct-sets")
     crowds = bands(sets).groupBy("band").agg(F.min("doc_id").alias("first"), F.count("*").alias("members")).filter("members > 1")
     crowded = materialize(bands(sets).join(crowds, "band").select("band", "doc_id", "n", "first"), "bands")
@@ -175,9 +209,16 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, margin: f
     placed = placed.select("band", "doc_id", "n", F.coalesce("component", "doc_id").alias("component"))
     apart = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     placed = materialize(placed.join(apart.filter("low < high").select("band"), "band"), "apart")
-    other = placed.select("band", F.col("doc_id").alias("b"), F.col("component").alias("other"), F.col("n").alias("m"))
-    rest = placed.withColumnRenamed("doc_id", "a").join(other, "band").filter("component < other")
-    rest = rest.filter(100 * F.least("n", "m") >= percent * F.greatest("n", "m"))
+    placed = placed.join(sets.select("doc_id", "parity"), "doc_id")
+    other = placed.select(
+        "band",
+        F.col("doc_id").alias("b"),
+        F.col("component").alias("other"),
+        F.col("n").alias("m"),
+        F.col("parity").alias("parities"),
+    )
+    rest = placed.withColumnRenamed("doc_id", "a").join(other, "band")
+    rest = rest.filter((F.col("component") < F.col("other")) & may_be_similar(percent))
     rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     rest = rest.join(crowded.select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct(), ["a", "b"], "left_anti")
     found = connected(links.union(verified(rest)))

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 19
+SLICE_BYTES, SLICE_ROWS = 1 << 19, 1 << 13
 _BASE = 0x9E3779B97F4A7C15
 _SPACES = b" \t\n\v\f\r"
 _STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -61,7 +61,7 @@ class Groups:
 
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Cut a column of texts into (first row, bytes, offsets) of about ``max_bytes``; null is empty.
+    """Cut a column of texts into (first row, bytes, offsets) of about ``max_bytes`` or less; null is empty.
 
     A text is never cut, so one longer than ``max_bytes`` is a slice of its own.
     """
@@ -72,6 +72,7 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int,
     row = 0
     while row < len(texts):
         stop = max(row + 1, int(np.searchsorted(starts, starts[row] + max_bytes, "right")) - 1)
+        stop = min(stop, row + SLICE_ROWS)
         yield row, data[starts[row] : starts[stop]], starts[row : stop + 1] - starts[row]
         row = stop
 
