@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shiftlens.llm.decontamination import find_items
 from shiftlens.llm.language import identify, learn_languages
 from shiftlens.llm.line_dedup import drop_repeated_lines
+from shiftlens.llm.lookup import without
 from shiftlens.llm.mixing import balance
 from shiftlens.llm.near_duplicates import near_duplicates
 from shiftlens.session import materialize
@@ -33,14 +34,14 @@ def fresh_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    copies = near_duplicates(docs).filter(~F.col("kept")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    copies = near_duplicates(docs).filter(~F.col("kept")).select("doc_id").distinct()
+    return without(docs, "doc_id", materialize(copies, "copies"))
 
 
 def unseen_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
     leaks = find_items(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, "doc_id", materialize(leaks, "leaks"))
 
 
 def balanced_mixture(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

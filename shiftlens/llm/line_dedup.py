@@ -15,15 +15,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftlens.llm.lookup import SLOTS, is_used, used_slots
+from shiftlens.llm.lookup import SLOTS, is_used, left_join, may_hold, used_slots
 from shiftlens.llm.texthash import Groups, distinct, hash_words, mix, slices
 from shiftlens.session import materialize
 
-_COUNTERS = 1 << 20
+_COUNTERS, _BLOCK = 1 << 22, 1 << 16
 
 
 def word_rarity(docs: DataFrame) -> np.ndarray:
-    """How common the words of each counter are, as 1/128 powers of two."""
+    """How common the words of each counter are, in eighths of a power of two."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(_COUNTERS, np.int64)
@@ -34,11 +34,18 @@ def word_rarity(docs: DataFrame) -> np.ndarray:
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(total[seen])], ["slot", "n"])
 
+    def pack(group: pa.Table) -> pa.Table:
+        levels = np.zeros(_BLOCK, np.uint8)
+        total = np.asarray(group.column("n")).astype(float)
+        levels[np.asarray(group.column("slot")) % _BLOCK] = np.minimum(8 * np.log2(total + 1), 255)
+        return pa.table({"block": group.column("block")[:1], "levels": pa.array([levels.tobytes()], pa.binary())})
+
     counts = docs.select("text").mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n"))
-    table = counts.toPandas()
-    total = np.zeros(_COUNTERS)
-    total[table.slot] = table.n
-    return np.minimum(128 * np.log2(total + 1), 4095).astype(np.uint64)
+    blocks = counts.withColumn("block", F.shiftright("slot", 16)).groupBy("block")
+    out = np.zeros((_COUNTERS // _BLOCK, _BLOCK), np.uint8)
+    for row in blocks.applyInArrow(pack, "block int, levels binary").collect():
+        out[row.block] = np.frombuffer(row.levels, np.uint8)
+    return out.ravel()
 
 
 def split_lines(
@@ -57,7 +64,7 @@ def split_lines(
                 cuts = np.unique(np.concatenate([offsets, np.flatnonzero(data == 10) + 1]))
                 words = hash_words(data, cuts)
                 short = words.values >> np.uint64(32)
-                rank = rarity[(words.values & np.uint64(_COUNTERS - 1)).astype(np.int64)]
+                rank = rarity[(words.values & np.uint64(_COUNTERS - 1)).astype(np.int64)].astype(np.uint64)
                 sets = distinct(Groups((rank << np.uint64(32) | short) << np.uint64(20), words.first))
                 n = np.diff(sets.first)
                 sums = np.concatenate([[0], np.cumsum(mix(sets.values + np.uint64(1)))]).astype(np.uint64)
@@ -66,7 +73,7 @@ def split_lines(
                 size, skip = n, 0
                 if wanted is None:
                     # Words that occur once in the corpus come first and cannot be shared.
-                    once = np.concatenate([[0], np.cumsum(sets.values >> np.uint64(32) <= 128)])
+                    once = np.concatenate([[0], np.cumsum(sets.values >> np.uint64(32) <= 8)])
                     skip = np.minimum(once[sets.first[1:]] - once[sets.first[:-1]], n - -(-percent * n // 100) + 1)
                     size = n - -(-percent * n // 100) + 1 - skip
                 if wanted is not None:
@@ -112,7 +119,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 5, cro
     of the corpus are not compared pair by pair.
     """
     rarity = word_rarity(docs)
-    lines = materialize(split_lines(docs, rarity, least_words, percent), "lines")
+    lines = split_lines(docs, rarity, least_words, percent)
     sets = lines.groupBy("same").agg(
         F.min(F.struct("doc_id", "line")).alias("at"),
         *(F.first(c).alias(c) for c in ("n", "words", "keys")),
@@ -132,8 +139,9 @@ def repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 5, cro
         return pairs.join(full, "same").join(left, "earlier").filter(100 * both >= percent * union).select("same").distinct()
 
     keyed = sets.select("same", "at", "n", F.explode("keys").alias("key"))
-    heads = keyed.groupBy("key").agg(F.min(F.struct("at", "same", "n")).alias("head"), F.count("*").alias("members"))
-    heads = heads.filter(F.col("members") >= crowd)
+    crowds = materialize(keyed.groupBy("key").count().filter(F.col("count") >= crowd).select("key"), "line-crowds")
+    keyed = keyed.filter(may_hold(used_slots(crowds, "key"), F.col("key"))).join(crowds, "key")
+    heads = keyed.groupBy("key").agg(F.min(F.struct("at", "same", "n")).alias("head"))
     by_head = keyed.join(heads, "key").filter(F.col("same") != F.col("head.same"))
     by_head = by_head.filter(100 * F.least("n", "head.n") >= percent * F.greatest("n", "head.n"))
     settled = materialize(similar(by_head.select(F.col("head.same").alias("earlier"), "same")), "settled-lines")
@@ -141,7 +149,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 5, cro
     flagged = sets.join(settled.withColumn("settled", F.lit(True)), "same", "left")
     # A settled line accepts no size of partner. Said as a range, this leaves both sides of the join the
     # same table, which is then shuffled once.
-    most = F.when(F.col("settled"), 0).otherwise(F.floor(100 * F.col("n") / percent)).cast("int")
+    most = F.when(F.col("settled"), 0).otherwise(F.coalesce(F.floor(100 * F.col("n") / percent), F.lit(0))).cast("int")
     later = flagged.select("same", "at", "n", most.alias("most"), F.size("words").alias("size"), F.posexplode("words"))
     # How many words of the line, this one included, come no earlier in its order.
     reach = F.col("n") - (F.col("n") - F.ceil(percent * F.col("n") / 100) + 1 - F.col("size")) - F.col("pos")
@@ -152,6 +160,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 5, cro
         (F.col("word") == F.col("word_"))
         & (F.col("at_") < F.col("at"))
         & (F.col("n_") <= F.col("most"))
+        & (F.least("most_", F.lit(0)) <= F.col("n"))  # always true; without it the sides would differ by a column
         & (100 * F.col("n_") >= percent * F.col("n"))
         & ((100 + percent) * F.least("reach", "reach_") >= percent * (F.col("n") + F.col("n_"))),
     )
@@ -168,7 +177,7 @@ def drop_repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 5
     A null text stays null. Rows that share a ``doc_id`` should have the same text. A column named
     ``removed_lines`` is replaced.
     """
-    removed = repeated_lines(docs, percent, least_words).select(F.col("doc_id").alias("_id"), F.col("lines").alias("_lines"))
+    removed = materialize(repeated_lines(docs, percent, least_words).withColumnRenamed("lines", "_lines"), "removed-lines")
 
     @F.arrow_udf("string")
     def without(texts: pa.Array, lines: pa.Array) -> pa.Array:
@@ -178,10 +187,10 @@ def drop_repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 5
             out.append("\n".join(x for i, x in enumerate(text.split("\n")) if i not in gone) if gone and text else text)
         return pa.array(out, pa.string())
 
-    joined = docs.join(removed, docs["doc_id"].eqNullSafe(removed["_id"]), "left")
+    joined = left_join(docs, "doc_id", removed)
     joined = joined.withColumn("text", without("text", "_lines"))
     lines = F.coalesce("_lines", F.array().cast("array<int>"))
-    return joined.withColumn("removed_lines", lines).drop("_id", "_lines")
+    return joined.withColumn("removed_lines", lines).drop("_lines")
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -41,3 +41,21 @@ def may_hold(slots: np.ndarray, key: Column) -> Column:
         return pa.array(is_used(slots, np.asarray(at)))
 
     return test(F.coalesce(slot(key), F.lit(0)))
+
+
+def left_join(table: DataFrame, key: str, few: DataFrame) -> DataFrame:
+    """Left join on ``key`` that only moves the rows of ``table`` that may have a partner.
+
+    ``few`` has one row at most for each key. It is read twice and should be a written table.
+    """
+    hashed = F.xxhash64(key)
+    slots = used_slots(few.select(hashed.alias("slot")), "slot")
+    partners = few.withColumnRenamed(key, "_key")
+    near = table.filter(may_hold(slots, hashed)).join(partners, F.col(key).eqNullSafe(F.col("_key")), "left").drop("_key")
+    return near.unionByName(table.filter(~may_hold(slots, hashed)), allowMissingColumns=True)
+
+
+def without(table: DataFrame, key: str, unwanted: DataFrame) -> DataFrame:
+    """The rows of ``table`` whose ``key`` is not among the distinct ones of ``unwanted``, a written table."""
+    found = left_join(table, key, unwanted.select(key, F.lit(True).alias("_unwanted")))
+    return found.filter(F.col("_unwanted").isNull()).select(*table.columns)
