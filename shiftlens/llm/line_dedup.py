@@ -146,23 +146,24 @@ def repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 5, cro
     by_head = by_head.filter(100 * F.least("n", "head.n") >= percent * F.greatest("n", "head.n"))
     settled = materialize(similar(by_head.select(F.col("head.same").alias("earlier"), "same")), "settled-lines")
 
-    flagged = sets.join(settled.withColumn("settled", F.lit(True)), "same", "left")
-    # A settled line accepts no size of partner. Said as a range, this leaves both sides of the join the
-    # same table, which is then shuffled once.
-    most = F.when(F.col("settled"), 0).otherwise(F.coalesce(F.floor(100 * F.col("n") / percent), F.lit(0))).cast("int")
-    later = flagged.select("same", "at", "n", most.alias("most"), F.size("words").alias("size"), F.posexplode("words"))
+    flagged = left_join(sets, "same", settled.withColumn("settled", F.lit(True)))
+    # A settled line has a negative size, under which no partner is small enough. Said so, and not as a
+    # filter, this leaves both sides of the join the same table, which is then shuffled once.
+    later = flagged.select("same", "at.*", "n", "settled", F.size("words").alias("size"), F.posexplode("words"))
     # How many words of the line, this one included, come no earlier in its order.
-    reach = F.col("n") - (F.col("n") - F.ceil(percent * F.col("n") / 100) + 1 - F.col("size")) - F.col("pos")
-    later = later.select("same", "at", "n", "most", F.col("col").alias("word"), reach.cast("int").alias("reach"))
+    reach = F.ceil(percent * F.col("n") / 100) - 1 + F.col("size") - F.col("pos")
+    signed = F.when(F.col("settled"), -F.col("n")).otherwise(F.col("n"))
+    later = later.select(
+        "same", "doc_id", "line", signed.alias("n"), F.col("col").alias("word"), reach.cast("int").alias("reach")
+    )
     earlier = later.select(*(F.col(c).alias(f"{c}_") for c in later.columns))
     pairs = later.join(
         earlier,
         (F.col("word") == F.col("word_"))
-        & (F.col("at_") < F.col("at"))
-        & (F.col("n_") <= F.col("most"))
-        & (F.least("most_", F.lit(0)) <= F.col("n"))  # always true; without it the sides would differ by a column
-        & (100 * F.col("n_") >= percent * F.col("n"))
-        & ((100 + percent) * F.least("reach", "reach_") >= percent * (F.col("n") + F.col("n_"))),
+        & (F.struct(F.col("doc_id_"), F.col("line_")) < F.struct(F.col("doc_id"), F.col("line")))
+        & (percent * F.abs("n_") <= 100 * F.col("n"))
+        & (100 * F.abs("n_") >= percent * F.col("n"))
+        & ((100 + percent) * F.least("reach", "reach_") >= percent * (F.col("n") + F.abs("n_"))),
     )
     gone = settled.union(similar(pairs.select(F.col("same_").alias("earlier"), "same"))).distinct()
     first = sets.select("same", "at").join(gone.withColumn("gone", F.lit(True)), "same", "left")
