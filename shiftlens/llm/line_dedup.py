@@ -20,6 +20,9 @@ from shiftlens.llm.texthash import Groups, distinct, hash_words, mix, slices
 from shiftlens.session import materialize
 
 _COUNTERS, _BLOCK = 1 << 22, 1 << 16
+_STRIDE = 0x9E3779B1
+# Each of these odd factors puts hashed words in another order.
+_ORDERS = mix(np.arange(1, 7, dtype=np.uint64)) | np.uint64(1)
 
 
 def word_rarity(docs: DataFrame) -> np.ndarray:
@@ -48,58 +51,53 @@ def word_rarity(docs: DataFrame) -> np.ndarray:
     return out.ravel()
 
 
-def split_lines(
-    docs: DataFrame, rarity: np.ndarray, least_words: int, percent: int, wanted: np.ndarray | None = None
-) -> DataFrame:
+def line_starts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each line of a slice starts, with one more start at the end; its text; and its number in the text."""
+    cuts = np.unique(np.concatenate([offsets, np.flatnonzero(data == 10) + 1]))
+    text = np.searchsorted(offsets, cuts[:-1], "right") - 1
+    return cuts, text, np.arange(len(text)) - np.searchsorted(cuts, offsets[text])
+
+
+def split_lines(docs: DataFrame, rarity: np.ndarray, least_words: int, percent: int) -> DataFrame:
     """Lines of at least ``least_words`` different words: ``doc_id``, ``line``, ``same``, ``n``, ``words``, ``keys``.
 
     ``same`` is a hash of the set and ``n`` its size. ``words`` are those a similar line must share one
-    of, less those found nowhere else; or, with ``wanted`` slots of ``same``, all words of the lines that fall in these slots.
-    Similar lines most likely agree on one of the ``keys``, each of which combines two words picked by hash.
+    of, less those found nowhere else. Similar lines most likely agree on one of the ``keys``, each of
+    which combines two words picked by hash.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in slices(batch.column("text")):
-                cuts = np.unique(np.concatenate([offsets, np.flatnonzero(data == 10) + 1]))
+                cuts, text, line = line_starts(data, offsets)
                 words = hash_words(data, cuts)
                 short = words.values >> np.uint64(32)
                 rank = rarity[(words.values & np.uint64(_COUNTERS - 1)).astype(np.int64)].astype(np.uint64)
                 sets = distinct(Groups((rank << np.uint64(32) | short) << np.uint64(20), words.first))
                 n = np.diff(sets.first)
-                sums = np.concatenate([[0], np.cumsum(mix(sets.values + np.uint64(1)))]).astype(np.uint64)
-                same = mix(sums[sets.first[1:]] - sums[sets.first[:-1]]).view(np.int64)
-                chosen = n >= least_words
-                size, skip = n, 0
-                if wanted is None:
-                    # Words that occur once in the corpus come first and cannot be shared.
-                    once = np.concatenate([[0], np.cumsum(sets.values >> np.uint64(32) <= 8)])
-                    skip = np.minimum(once[sets.first[1:]] - once[sets.first[:-1]], n - -(-percent * n // 100) + 1)
-                    size = n - -(-percent * n // 100) + 1 - skip
-                if wanted is not None:
-                    chosen &= is_used(wanted, same % SLOTS)
-                    once = np.zeros(len(n), bool)
-                    once[np.unique(same, return_index=True)[1]] = True
-                    chosen &= once
-                at = np.flatnonzero(chosen)
+                at = np.flatnonzero(n >= least_words)
                 if not len(at):
                     continue
-                text = np.searchsorted(offsets, cuts[at], "right") - 1
-                line = at - np.searchsorted(cuts, offsets[text])
-                ends = np.concatenate([[0], np.cumsum(size[at])])
-                start = (sets.first[:-1] + skip)[at]
-                flat = np.repeat(start - ends[:-1], size[at]) + np.arange(ends[-1])
+                sums = np.concatenate([[0], np.cumsum(mix(sets.values + np.uint64(1)))]).astype(np.uint64)
+                same = mix(sums[sets.first[1:]] - sums[sets.first[:-1]]).view(np.int64)
+                # Words that occur once in the corpus come first and cannot be shared.
+                once = np.concatenate([[0], np.cumsum(sets.values >> np.uint64(32) <= 8)])
+                prefix = n - -(-percent * n // 100) + 1
+                skip = np.minimum(once[sets.first[1:]] - once[sets.first[:-1]], prefix)
+                size = (prefix - skip)[at]
+                ends = np.concatenate([[0], np.cumsum(size)])
+                flat = np.repeat((sets.first[:-1] + skip)[at] - ends[:-1], size) + np.arange(ends[-1])
                 # The upper half of a word's hash; its rarity only served to sort.
                 values = (sets.values[flat] & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
                 full = sets.first[:-1][n > 0]
-                skipped = np.cumsum(n == 0)
-                picked = [np.minimum.reduceat(mix(sets.values + np.uint64(i << 50)), full)[at - skipped[at]] for i in range(1, 7)]
-                keys = np.stack([a + b * np.uint64(3) for a, b in zip(picked[::2], picked[1::2])], 1).view(np.int64)
+                filled = at - np.cumsum(n == 0)[at]
+                picked = [np.minimum.reduceat(sets.values * factor, full)[filled] for factor in _ORDERS]
+                keys = np.stack([mix(a + b * np.uint64(3)) for a, b in zip(picked[::2], picked[1::2])], 1).view(np.int64)
                 keys = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, 3, np.int32), keys.ravel())
-                columns = [batch.column("doc_id").take(pa.array(row + text)), line, same[at], n[at]]
-                columns = [columns[0], *(pa.array(c, t) for c, t in zip(columns[1:], (pa.int32(), pa.int64(), pa.int32())))]
-                yield pa.RecordBatch.from_arrays([*columns, lists, keys], ["doc_id", "line", "same", "n", "words", "keys"])
+                columns = [batch.column("doc_id").take(pa.array(row + text[at])), pa.array(line[at], pa.int32())]
+                columns += [pa.array(same[at]), pa.array(n[at], pa.int32()), lists, keys]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "line", "same", "n", "words", "keys"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
@@ -107,6 +105,34 @@ def split_lines(
     )
 
 
+def whole_lines(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``at`` and all ``words`` of the lines ``wanted``, whose distinct ``at`` holds ``doc_id`` and ``line``."""
+    place = F.xxhash64("at.doc_id").bitwiseXOR(F.col("at.line") * F.lit(_STRIDE))
+    used = used_slots(wanted.select(place.alias("place")), "place")
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = np.asarray(batch.column("place"))
+            for row, data, offsets in slices(batch.column("text")):
+                cuts, text, line = line_starts(data, offsets)
+                at = np.flatnonzero(is_used(used, (places[row + text] ^ line * _STRIDE) % SLOTS))
+                if not len(at):
+                    continue
+                size = np.diff(cuts)[at]
+                ends = np.concatenate([[0], np.cumsum(size)])
+                sets = distinct(hash_words(data[np.repeat(cuts[at] - ends[:-1], size) + np.arange(ends[-1])], ends))
+                values = (sets.values >> np.uint64(12)).astype(np.uint32).view(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(sets.first, pa.int32()), pa.array(values))
+                columns = [batch.column("doc_id").take(pa.array(row + text[at])), pa.array(line[at], pa.int32()), lists]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "line", "words"])
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    texts = docs.select("doc_id", "text", F.xxhash64("doc_id").alias("place"))
+    found = texts.mapInArrow(read, f"doc_id {id_type}, line int, words array<int>")
+    found = found.select(F.struct("doc_id", "line").alias("at"), "words")
+    return found.join(wanted, "at", "left_semi").dropDuplicates(["at"])
+
+
 def repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 5, crowd: int = 8) -> DataFrame:
     """``doc_id`` and the numbers of its lines, from 0, that an earlier line makes superfluous.
 
@@ -118,58 +144,55 @@ def repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 5, cro
     earliest of them. Lines settled so seek no further partner, so variants of one line that fill much
     of the corpus are not compared pair by pair.
     """
-    rarity = word_rarity(docs)
-    lines = split_lines(docs, rarity, least_words, percent)
-    sets = lines.groupBy("same").agg(
-        F.min(F.struct("doc_id", "line")).alias("at"),
-        *(F.first(c).alias(c) for c in ("n", "words", "keys")),
-    )
-    sets = materialize(sets, "line-sets")
+    lines = materialize(split_lines(docs, word_rarity(docs), least_words, percent), "lines")
+    at = F.struct("doc_id", "line").alias("at")
+    # Of equal sets only the first goes on. Those that occur once, which are most, need not be moved to tell.
+    repeated = used_slots(lines.groupBy("same").count().filter("count > 1"), "same")
+    firsts = lines.filter(may_hold(repeated, F.col("same"))).groupBy("same")
+    firsts = materialize(firsts.agg(F.min(F.struct(at, "n", "words", "keys")).alias("first")), "first-lines")
+    sets = lines.filter(~may_hold(repeated, F.col("same"))).select(at, "n", "words", "keys")
+    sets = sets.union(firsts.select("first.*"))
 
     def similar(pairs: DataFrame) -> DataFrame:
-        """Of pairs ``earlier``, ``same`` of sets, those ``same`` whose full sets are similar."""
+        """Of pairs of lines ``earlier``, ``at``, those ``at`` whose full sets are similar."""
         pairs = materialize(pairs.distinct(), "line-pairs")
-        keys = pairs.select(F.explode(F.array("earlier", "same")).alias("same"))
-        full = split_lines(docs, rarity, least_words, percent, used_slots(keys, "same"))
-        full = full.select("same", "words").join(keys.distinct(), "same", "left_semi").dropDuplicates(["same"])
-        full = materialize(full, "line-words")
-        left = full.select(F.col("same").alias("earlier"), F.col("words").alias("others"))
+        ends = materialize(pairs.select(F.explode(F.array("earlier", "at")).alias("at")).distinct(), "line-ends")
+        full = materialize(whole_lines(docs, ends), "line-words")
+        left = full.select(F.col("at").alias("earlier"), F.col("words").alias("others"))
         both = F.size(F.array_intersect("words", "others"))
         union = F.size("words") + F.size("others") - both
-        return pairs.join(full, "same").join(left, "earlier").filter(100 * both >= percent * union).select("same").distinct()
+        return pairs.join(full, "at").join(left, "earlier").filter(100 * both >= percent * union).select("at").distinct()
 
-    keyed = sets.select("same", "at", "n", F.explode("keys").alias("key"))
+    keyed = sets.select("at", "n", F.explode("keys").alias("key"))
     crowds = materialize(keyed.groupBy("key").count().filter(F.col("count") >= crowd).select("key"), "line-crowds")
     keyed = keyed.filter(may_hold(used_slots(crowds, "key"), F.col("key"))).join(crowds, "key")
-    heads = keyed.groupBy("key").agg(F.min(F.struct("at", "same", "n")).alias("head"))
-    by_head = keyed.join(heads, "key").filter(F.col("same") != F.col("head.same"))
+    heads = keyed.groupBy("key").agg(F.min(F.struct("at", "n")).alias("head"))
+    by_head = keyed.join(heads, "key").filter(F.col("at") != F.col("head.at"))
     by_head = by_head.filter(100 * F.least("n", "head.n") >= percent * F.greatest("n", "head.n"))
-    settled = materialize(similar(by_head.select(F.col("head.same").alias("earlier"), "same")), "settled-lines")
+    settled = materialize(similar(by_head.select(F.col("head.at").alias("earlier"), "at")), "settled-lines")
 
-    flagged = left_join(sets, "same", settled.withColumn("settled", F.lit(True)))
+    flagged = left_join(sets, "at", settled.withColumn("settled", F.lit(True)))
     # A settled line has a negative size, under which no partner is small enough. Said so, and not as a
     # filter, this leaves both sides of the join the same table, which is then shuffled once.
-    later = flagged.select("same", "at.*", "n", "settled", F.size("words").alias("size"), F.posexplode("words"))
+    later = flagged.select("at.*", "n", "settled", F.size("words").alias("size"), F.posexplode("words"))
     # How many words of the line, this one included, come no earlier in its order.
     reach = F.ceil(percent * F.col("n") / 100) - 1 + F.col("size") - F.col("pos")
     signed = F.when(F.col("settled"), -F.col("n")).otherwise(F.col("n"))
-    later = later.select(
-        "same", "doc_id", "line", signed.alias("n"), F.col("col").alias("word"), reach.cast("int").alias("reach")
-    )
+    later = later.select("doc_id", "line", signed.alias("n"), F.col("col").alias("word"), reach.cast("int").alias("reach"))
     earlier = later.select(*(F.col(c).alias(f"{c}_") for c in later.columns))
     pairs = later.join(
         earlier,
         (F.col("word") == F.col("word_"))
-        & (F.struct(F.col("doc_id_"), F.col("line_")) < F.struct(F.col("doc_id"), F.col("line")))
         & (percent * F.abs("n_") <= 100 * F.col("n"))
         & (100 * F.abs("n_") >= percent * F.col("n"))
-        & ((100 + percent) * F.least("reach", "reach_") >= percent * (F.col("n") + F.abs("n_"))),
+        & ((100 + percent) * F.least("reach", "reach_") >= percent * (F.col("n") + F.abs("n_")))
+        & (F.struct(F.col("doc_id_"), F.col("line_")) < F.struct(F.col("doc_id"), F.col("line"))),
     )
-    gone = settled.union(similar(pairs.select(F.col("same_").alias("earlier"), "same"))).distinct()
-    first = sets.select("same", "at").join(gone.withColumn("gone", F.lit(True)), "same", "left")
-    marked = lines.select("doc_id", "line", "same").join(first, "same")
-    marked = marked.filter(F.col("gone") | ~F.struct("doc_id", "line").eqNullSafe(F.col("at")))
-    return marked.groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("lines"))
+    near = similar(pairs.select(F.struct(F.col("doc_id_").alias("doc_id"), F.col("line_").alias("line")).alias("earlier"), at))
+    copies = lines.filter(may_hold(repeated, F.col("same"))).join(firsts.select("same", "first.at"), "same")
+    copies = copies.select(at.alias("copy"), "at").filter(~F.col("copy").eqNullSafe(F.col("at"))).select("copy.*")
+    gone = copies.union(settled.union(near).select("at.*"))
+    return gone.groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("lines"))
 
 
 def drop_repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 5) -> DataFrame:

@@ -15,7 +15,6 @@ import pyarrow.compute as pc
 
 SLICE_BYTES, SLICE_ROWS = 1 << 19, 1 << 13
 _BASE = 0x9E3779B97F4A7C15
-_SPACES = b" \t\n\v\f\r"
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -26,27 +25,25 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def _byte_tables() -> tuple[np.ndarray, np.ndarray]:
-    """A random value per byte (0 for white space, capitals as small letters), and the white space."""
+def _byte_values() -> np.ndarray:
+    """A random value per byte: 0 for white space, capitals as small letters."""
     values = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
     values[ord("A") : ord("Z") + 1] = values[ord("a") : ord("z") + 1]
-    spaces = np.zeros(256, bool)
-    spaces[list(_SPACES)] = True
-    values[spaces] = 0
-    return values, spaces
+    values[list(b" \t\n\v\f\r")] = 0
+    return values
 
 
-_VALUES, _SPACE = _byte_tables()
+_VALUES = _byte_values()
 
 
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd base modulo 2**64, and of its inverse."""
-    out = []
-    for base in (_BASE, pow(_BASE, -1, 1 << 64)):
-        power = np.full(size, base, np.uint64)
-        power[0] = 1
-        out.append(np.multiply.accumulate(power))
-    return out[0], out[1]
+def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two tables modulo 2**64: ``base`` to the power n is ``low[n % 1024] * high[n // 1024]``, for n below ``size``."""
+    tables = []
+    for count, step in ((1 << 10, base), ((size >> 10) + 1, pow(base, 1 << 10, 1 << 64))):
+        table = np.full(count, step, np.uint64)
+        table[0] = 1
+        tables.append(np.multiply.accumulate(table))
+    return tables[0], tables[1]
 
 
 @dataclass
@@ -81,16 +78,19 @@ def hash_words(data: np.ndarray, offsets: np.ndarray) -> Groups:
     """64-bit hashes of the words between each two offsets."""
     if not len(data):
         return Groups(np.empty(0, np.uint64), np.zeros(len(offsets), np.int64))
-    space = _SPACE[data]
+    space = (data == 32) | (data - np.uint8(9) <= 4)
     before = np.empty_like(space)
     before[0], before[1:] = True, space[:-1]
     before[offsets[:-1][offsets[:-1] < len(data)]] = True
     start = np.flatnonzero(before & ~space)
     if not len(start):
         return Groups(np.empty(0, np.uint64), np.zeros(len(offsets), np.int64))
-    power, inverse = _powers(len(data))
-    sums = np.add.reduceat(_VALUES[data] * power, start)
-    return Groups(mix(sums * inverse[start]), np.searchsorted(start, offsets))
+    low, high = _powers(_BASE, len(data))
+    scaled = np.multiply.outer(high, low).ravel()[: len(data)]
+    scaled *= _VALUES[data.astype(np.intp)]  # far faster than by bytes
+    low, high = _powers(pow(_BASE, -1, 1 << 64), len(data))
+    sums = np.add.reduceat(scaled, start) * low[start & 1023] * high[start >> 10]
+    return Groups(mix(sums), np.searchsorted(start, offsets))
 
 
 def hash_shingles(words: Groups, size: int) -> Groups:
