@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftlens.llm.lookup import SLOTS, is_used, left_join, may_hold, used_slots
@@ -59,11 +59,11 @@ def line_starts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def split_lines(docs: DataFrame, rarity: np.ndarray, least_words: int, percent: int) -> DataFrame:
-    """Lines of at least ``least_words`` different words: ``doc_id``, ``line``, ``same``, ``n``, ``words``, ``keys``.
+    """Lines of at least ``least_words`` different words, with ``doc_id`` and ``line``.
 
-    ``same`` is a hash of the set and ``n`` its size. ``words`` are those a similar line must share one
-    of, less those found nowhere else. Similar lines most likely agree on one of the ``keys``, each of
-    which combines two words picked by hash.
+    ``same`` is a hash of the set and ``n`` its size. Each word flips one of the 64 ``bits``. ``words`` are
+    those a similar line must share one of, less those found nowhere else. Similar lines most likely agree
+    on one of the ``keys``, each of which combines two words picked by hash.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,15 +96,25 @@ def split_lines(docs: DataFrame, rarity: np.ndarray, least_words: int, percent:
                 keys = np.stack([mix(a + b * np.uint64(3)) for a, b in zip(picked[::2], picked[1::2])], 1).view(np.int64)
                 keys = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, 3, np.int32), keys.ravel())
                 columns = [batch.column("doc_id").take(pa.array(row + text[at])), pa.array(line[at], pa.int32())]
-                columns += [pa.array(same[at]), pa.array(n[at], pa.int32()), lists, keys]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "line", "same", "n", "words", "keys"])
+                flips = np.bitwise_xor.reduceat(np.uint64(1) << (sets.values & np.uint64(63)), full)[filled]
+                columns += [pa.array(same[at]), pa.array(n[at], pa.int32()), pa.array(flips.view(np.int64)), lists, keys]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "line", "same", "n", "bits", "words", "keys"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        read, f"doc_id {id_type}, line int, same long, n int, words array<int>, keys array<long>"
+        read, f"doc_id {id_type}, line int, same long, n int, bits long, words array<int>, keys array<long>"
     )
 
 
+def may_be_similar(n: Column, bits: Column, other_n: Column, other_bits: Column, percent: int) -> Column:
+    """Whether the sizes of two sets and their flipped bits leave a similarity of ``percent`` possible.
+
+    Words that only one set has flip at most as many bits as they are, and similar sets have few of them.
+    """
+    sizes = (percent * other_n <= 100 * n) & (100 * other_n >= percent * n)
+    return sizes & ((100 + percent) * F.bit_count(bits.bitwiseXOR(other_bits)) <= (100 - percent) * (n + other_n))
+
+
 def whole_lines(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``at`` and all ``words`` of the lines ``wanted``, whose distinct ``at`` holds ``doc_id`` and ``line``."""
     place = F.xxhash64("at.doc_id").bitwiseXOR(F.col("at.line") * F.lit(_STRIDE))
@@ -149,8 +159,8 @@ def repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 5, cro
     # Of equal sets only the first goes on. Those that occur once, which are most, need not be moved to tell.
     repeated = used_slots(lines.groupBy("same").count().filter("count > 1"), "same")
     firsts = lines.filter(may_hold(repeated, F.col("same"))).groupBy("same")
-    firsts = materialize(firsts.agg(F.min(F.struct(at, "n", "words", "keys")).alias("first")), "first-lines")
-    sets = lines.filter(~may_hold(repeated, F.col("same"))).select(at, "n", "words", "keys")
+    firsts = materialize(firsts.agg(F.min(F.struct(at, "n", "bits", "words", "keys")).alias("first")), "first-lines")
+    sets = lines.filter(~may_hold(repeated, F.col("same"))).select(at, "n", "bits", "words", "keys")
     sets = sets.union(firsts.select("first.*"))
 
     def similar(pairs: DataFrame) -> DataFrame:
@@ -163,28 +173,29 @@ def repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 5, cro
         union = F.size("words") + F.size("others") - both
         return pairs.join(full, "at").join(left, "earlier").filter(100 * both >= percent * union).select("at").distinct()
 
-    keyed = sets.select("at", "n", F.explode("keys").alias("key"))
+    keyed = sets.select("at", "n", "bits", F.explode("keys").alias("key"))
     crowds = materialize(keyed.groupBy("key").count().filter(F.col("count") >= crowd).select("key"), "line-crowds")
     keyed = keyed.filter(may_hold(used_slots(crowds, "key"), F.col("key"))).join(crowds, "key")
-    heads = keyed.groupBy("key").agg(F.min(F.struct("at", "n")).alias("head"))
+    heads = keyed.groupBy("key").agg(F.min(F.struct("at", "n", "bits")).alias("head"))
     by_head = keyed.join(heads, "key").filter(F.col("at") != F.col("head.at"))
-    by_head = by_head.filter(100 * F.least("n", "head.n") >= percent * F.greatest("n", "head.n"))
+    by_head = by_head.filter(may_be_similar(F.col("n"), F.col("bits"), F.col("head.n"), F.col("head.bits"), percent))
     settled = materialize(similar(by_head.select(F.col("head.at").alias("earlier"), "at")), "settled-lines")
 
     flagged = left_join(sets, "at", settled.withColumn("settled", F.lit(True)))
     # A settled line has a negative size, under which no partner is small enough. Said so, and not as a
     # filter, this leaves both sides of the join the same table, which is then shuffled once.
-    later = flagged.select("at.*", "n", "settled", F.size("words").alias("size"), F.posexplode("words"))
+    later = flagged.select("at.*", "n", "bits", "settled", F.size("words").alias("size"), F.posexplode("words"))
     # How many words of the line, this one included, come no earlier in its order.
     reach = F.ceil(percent * F.col("n") / 100) - 1 + F.col("size") - F.col("pos")
     signed = F.when(F.col("settled"), -F.col("n")).otherwise(F.col("n"))
-    later = later.select("doc_id", "line", signed.alias("n"), F.col("col").alias("word"), reach.cast("int").alias("reach"))
+    later = later.select(
+        "doc_id", "line", "bits", signed.alias("n"), F.col("col").alias("word"), reach.cast("int").alias("reach")
+    )
     earlier = later.select(*(F.col(c).alias(f"{c}_") for c in later.columns))
     pairs = later.join(
         earlier,
         (F.col("word") == F.col("word_"))
-        & (percent * F.abs("n_") <= 100 * F.col("n"))
-        & (100 * F.abs("n_") >= percent * F.col("n"))
+        & may_be_similar(F.col("n"), F.col("bits"), F.abs("n_"), F.col("bits_"), percent)
         & ((100 + percent) * F.least("reach", "reach_") >= percent * (F.col("n") + F.abs("n_")))
         & (F.struct(F.col("doc_id_"), F.col("line_")) < F.struct(F.col("doc_id"), F.col("line"))),
     )
