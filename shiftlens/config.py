@@ -42,12 +42,18 @@ class EngineConfig:
     # the default pins the clock after the last delivered day so replays are
     # reproducible.
     as_of: datetime = datetime(2026, 4, 6, 0, 10, 0)
+    # A live run judges and totals only what has happened by ``as_of``; a replay takes each day to its end.
+    live: bool = False
     # Business calendar covered by reports that need a spine of dates.
     calendar_start: date = date(2026, 3, 2)
     calendar_end: date = date(2026, 4, 5)
     # Relative accuracy parameter of approximate percentiles (1 / accuracy).
     percentile_accuracy: int = 10000
 
+    @property
+    def live_as_of(self) -> datetime | None:
+        return self.as_of if self.live else None
+
     def with_(self, **changes) -> "EngineConfig":
         return replace(self, **changes)
 

@@ -4,6 +4,7 @@ from shiftlens.functions.columns import (
     adherence_key,
     attendance_key,
     clean_text,
+    cutoff,
     day_end,
     day_start,
     epoch_micros,
@@ -23,6 +24,7 @@ __all__ = [
     "adherence_key",
     "attendance_key",
     "clean_text",
+    "cutoff",
     "day_end",
     "day_start",
     "epoch_micros",

@@ -6,6 +6,8 @@ code generation; none of them runs Python per row.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -84,6 +86,11 @@ def day_start(d) -> Column:
     return _col(d).cast("timestamp_ntz")
 
 
+def cutoff(run_date, as_of: datetime | None = None) -> Column:
+    """Up to when a run date is judged: its end or, in a live run, ``as_of`` if that comes first."""
+    return day_end(run_date) if as_of is None else F.least(ntz_literal(as_of), day_end(run_date))
+
+
 def day_end(d) -> Column:
     """``23:59:59`` of a date, the cutoff of a replayed day."""
     return F.timestamp_add("SECOND", F.lit(86399), day_start(d))

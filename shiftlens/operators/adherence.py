@@ -10,12 +10,14 @@ shifts without spans are restored afterwards at roster grain.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from shiftlens.session import materialize
-from shiftlens.functions import adherence_key, day_start, span_seconds, trunc_hour, week_start
+from shiftlens.functions import adherence_key, cutoff, day_start, span_seconds, trunc_hour, week_start
 from shiftlens.operators.roster import ROSTER_KEY
 from shiftlens.operators.snapshots import latest_fetch
 
@@ -35,11 +37,11 @@ def shift_containers(shifts: DataFrame, adherence_spans: DataFrame) -> DataFrame
     return keyed.join(fetch, ["employee_sk", "container_start"], "inner")
 
 
-def matched_spans(shifts: DataFrame, adherence_spans: DataFrame) -> DataFrame:
+def matched_spans(shifts: DataFrame, adherence_spans: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """(shift, span) pairs: newest-snapshot spans of the run date wholly inside the shift.
 
     Output has the shift columns, the span columns and ``seconds``.
-    A span crossing a shift edge is dropped, not cut.
+    A span crossing a shift edge is dropped, not cut. So is, in a live run, one that ends after ``as_of``.
     """
     containers = shift_containers(shifts, adherence_spans)
     spans = adherence_spans.select(
@@ -48,6 +50,8 @@ def matched_spans(shifts: DataFrame, adherence_spans: DataFrame) -> DataFrame:
     pairs = spans.join(containers, ["employee_sk", "container_start", "fetched_at"], "inner").filter(
         (F.col("start") >= F.col("shift_start")) & (F.col("stop") <= F.col("shift_stop"))
     )
+    if as_of is not None:
+        pairs = pairs.filter(F.col("stop") <= cutoff("run_date", as_of))
     return pairs.select(*SHIFT, *SPAN_COLUMNS, span_seconds("start", "stop").alias("seconds"))
 
 
@@ -64,7 +68,9 @@ def spans_within_shift(shifts: DataFrame, adherence_spans: DataFrame) -> DataFra
     return pairs.select(*out).unionByName(alone)
 
 
-def adherence_totals(shifts: DataFrame, adherence_spans: DataFrame, campaign: str) -> DataFrame:
+def adherence_totals(
+    shifts: DataFrame, adherence_spans: DataFrame, campaign: str, as_of: datetime | None = None
+) -> DataFrame:
     """Seconds in and out of adherence per shift and run date, keyed as the adherence fact.
 
     Spans are summed per shift before the result meets the roster again, so
@@ -72,7 +78,7 @@ def adherence_totals(shifts: DataFrame, adherence_spans: DataFrame, campaign: st
     spans themselves. Shifts without spans get 0 and 0. The internal
     ``employee_sk`` column is kept for site reports.
     """
-    pairs = matched_spans(shifts, adherence_spans)
+    pairs = matched_spans(shifts, adherence_spans, as_of)
     inside = in_adherence(F.col("scheduled_sk"), F.col("actual_sk"))
     sums = pairs.groupBy(*ROSTER_KEY).agg(
         F.sum(F.when(inside, F.col("seconds")).otherwise(0)).alias("in_seconds"),

@@ -8,12 +8,15 @@ check finds either, later checks and reruns do not change it.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from shiftlens.functions import (
     attendance_key,
+    cutoff,
     day_end,
     day_start,
     minutes_between,
@@ -37,13 +40,17 @@ def working_arrivals(actual_spans: DataFrame, default_state_sk: str) -> DataFram
 
 
 def arrival_candidates(
-    shifts: DataFrame, actual_spans: DataFrame, default_state_sk: str, band_minutes: int
+    shifts: DataFrame,
+    actual_spans: DataFrame,
+    default_state_sk: str,
+    band_minutes: int,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """(shift, span) pairs whose span starts within ``band_minutes`` of the shift start.
 
     The band join is bucketed: each shift is expanded to the (at most two)
     dates its band covers and joined on ``(employee_sk, start date)``, then
-    the band, inclusive at both ends, and the run date's cutoff are applied.
+    the band, inclusive at both ends, and the run date's cutoff are applied, which is ``as_of`` in a live run.
     """
     lo = F.timestamp_add("MINUTE", F.lit(-band_minutes), "shift_start")
     hi = F.timestamp_add("MINUTE", F.lit(band_minutes), "shift_start")
@@ -57,7 +64,7 @@ def arrival_candidates(
     return spans.join(banded, ["employee_sk", "day"], "inner").filter(
         (F.col("span_start") >= F.col("band_lo"))
         & (F.col("span_start") <= F.col("band_hi"))
-        & (F.col("span_start") <= day_end("run_date"))
+        & (F.col("span_start") <= cutoff("run_date", as_of))
     ).select(*SHIFT, "span_start", "state_sk")
 
 
@@ -75,16 +82,18 @@ def verdict_at(arrival: Column, deadline: Column, check: Column) -> tuple[Column
     return absent, tardy
 
 
-def attendance_replay(arrivals: DataFrame, grace_minutes: int, campaign: str) -> DataFrame:
-    """Judge each shift of each run date at the run date's end (23:59:59).
+def attendance_replay(
+    arrivals: DataFrame, grace_minutes: int, campaign: str, as_of: datetime | None = None
+) -> DataFrame:
+    """Judge each shift of each run date at the run date's end (23:59:59) or, in a live run, at ``as_of`` if earlier.
 
     A shift is judged once the cutoff has reached ``shift_start + grace``.
     The internal ``employee_sk`` and ``shift_start`` columns are kept for the merge.
     """
     deadline = F.timestamp_add("MINUTE", F.lit(grace_minutes), "shift_start")
-    cutoff = day_end("run_date")
-    judged = cutoff >= deadline
-    absent, tardy = verdict_at(F.col("arrival"), deadline, cutoff)
+    check = cutoff("run_date", as_of)
+    judged = check >= deadline
+    absent, tardy = verdict_at(F.col("arrival"), deadline, check)
     return arrivals.select(
         "run_date",
         attendance_key("agent", "nominal_date", campaign).alias("session_id"),

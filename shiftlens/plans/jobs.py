@@ -54,18 +54,21 @@ class Inputs:
         return roster.judgeable(self.roster(), mode or self.cfg.identity_mode)
 
     def totals(self, mode: str | None = None) -> DataFrame:
-        return adh.adherence_totals(self.shifts(mode), self.t.adherence_spans, self.cfg.campaign)
+        return adh.adherence_totals(self.shifts(mode), self.t.adherence_spans, self.cfg.campaign, self.cfg.live_as_of)
 
     def candidates(self, mode: str | None = None) -> DataFrame:
         return att.arrival_candidates(
-            self.shifts(mode), self.t.actual_spans, self.cfg.default_state_sk, self.cfg.band_minutes
+            self.shifts(mode), self.t.actual_spans, self.cfg.default_state_sk, self.cfg.band_minutes,
+            self.cfg.live_as_of,
         )
 
     def arrivals(self, mode: str | None = None) -> DataFrame:
         return att.first_arrival(self.shifts(mode), self.candidates(mode))
 
     def replay(self, mode: str | None = None) -> DataFrame:
-        return att.attendance_replay(self.arrivals(mode), self.cfg.grace_minutes, self.cfg.campaign)
+        return att.attendance_replay(
+            self.arrivals(mode), self.cfg.grace_minutes, self.cfg.campaign, self.cfg.live_as_of
+        )
 
     def seeds(self, mode: str | None = None) -> DataFrame:
         return att.attendance_seed(self.shifts(mode), self.cfg.campaign)

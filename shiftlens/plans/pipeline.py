@@ -7,6 +7,8 @@ single day.
 
 from __future__ import annotations
 
+from datetime import date, datetime, time, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,16 +39,37 @@ def resolved_config(t: Tables, config: EngineConfig) -> EngineConfig | None:
     return config.with_(perspective_sk=rows[0]["perspective_sk"], default_state_sk=rows[0]["default_state_sk"])
 
 
+def spans_of_shifts(t: Tables, shifts: DataFrame, band_minutes: int) -> tuple[DataFrame, DataFrame]:
+    """Adherence and activity spans of the containers that the shifts' run dates and arrival bands can touch.
+
+    The bounds are two dates, so they reach the scans as filters, and a replay of one day does not read the
+    whole history. Activity is read a day wider on both sides, for spans kept in a neighbouring day's container.
+    """
+    first, last, start = shifts.agg(F.min("run_date"), F.max("run_date"), F.min("shift_start")).first()
+    if first is None or start is None:
+        return t.adherence_spans.filter(F.lit(False)), t.actual_spans.filter(F.lit(False))
+    day = timedelta(days=1)
+    early = min(first, (start - timedelta(minutes=band_minutes)).date())
+
+    def within(spans: DataFrame, low: date, high: date) -> DataFrame:
+        low, high = (ntz_literal(datetime.combine(d, time())) for d in (low, high))
+        return spans.filter((F.col("container_start") >= low) & (F.col("container_start") < high))
+
+    return within(t.adherence_spans, first, last + day), within(t.actual_spans, early - day, last + 2 * day)
+
+
 def refresh_facts(
     store: FactStore, t: Tables, roster_rows: DataFrame, config: EngineConfig
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Write both facts for the given roster rows; return (shifts, totals, replay)."""
     shifts = roster.judgeable(roster_rows, config.identity_mode)
     # Written once and reused by the fact merges and the returned counts.
-    totals = materialize(adh.adherence_totals(shifts, t.adherence_spans, config.campaign), "totals")
-    candidates = att.arrival_candidates(shifts, t.actual_spans, config.default_state_sk, config.band_minutes)
+    now = config.live_as_of
+    adherence_spans, actual_spans = spans_of_shifts(t, shifts, config.band_minutes)
+    totals = materialize(adh.adherence_totals(shifts, adherence_spans, config.campaign, now), "totals")
+    candidates = att.arrival_candidates(shifts, actual_spans, config.default_state_sk, config.band_minutes, now)
     replay = materialize(
-        att.attendance_replay(att.first_arrival(shifts, candidates), config.grace_minutes, config.campaign), "replay"
+        att.attendance_replay(att.first_arrival(shifts, candidates), config.grace_minutes, config.campaign, now), "replay"
     )
     seeds = att.attendance_seed(shifts, config.campaign)
     verdicts = att.attendance_verdicts(seeds, replay)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from shiftlens.functions import day_end, day_start
+from shiftlens.session import materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -40,20 +41,23 @@ def _ts_text(c: Column) -> Column:
     return F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss")
 
 
-def chunk_keys(keys: DataFrame, chunk: int, prefix_len: int = 4) -> DataFrame:
+def chunk_keys(keys: DataFrame, chunk: int) -> DataFrame:
     """Number each run date's keys in text order and cut them into chunks of ``chunk``.
 
     The rank is computed in two phases so that no task sorts a whole day:
-    keys are bucketed by a text prefix (prefix order is text order), bucket
-    sizes give each bucket's offset, and rows are numbered within buckets.
+    keys are split into ranges of about equal size, the sizes give each range's
+    offset, and rows are numbered within ranges. The ranges come from a sample,
+    so they are written once for both phases to see the same ones.
     """
-    bucketed = keys.withColumn("bucket", F.substring("employee_sk", 1, prefix_len))
+    parts = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = keys.repartitionByRange(parts, "run_date", "employee_sk")
+    bucketed = materialize(ranges.withColumn("bucket", F.spark_partition_id()), "request-keys")
     sizes = bucketed.groupBy("run_date", "bucket").agg(F.count(F.lit(1)).alias("n"))
     before = Window.partitionBy("run_date").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("run_date", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
     within = Window.partitionBy("run_date", "bucket").orderBy("employee_sk")
     ranked = bucketed.join(offsets, ["run_date", "bucket"]).select(
-        "run_date", "employee_sk", (F.col("offset") + F.row_number().over(within) - 1).alias("rank")
+        "run_date", "bucket", "employee_sk", (F.col("offset") + F.row_number().over(within) - 1).alias("rank")
     )
     return ranked.withColumn("chunk", F.floor(F.col("rank") / chunk).cast("int"))
 
@@ -117,8 +121,8 @@ class HttpTransport:
             return None, None, f"{type(exc).__name__}: {exc}"
 
 
-def fetch_replies(requests: DataFrame, transport, endpoint: str = "ContainerSpans", parallelism: int | None = None) -> DataFrame:
-    """Post every request document through ``transport`` on the executors and land the replies."""
+def fetch_replies(requests: DataFrame, transport, endpoint: str = "ContainerSpans", parallelism: int = 16) -> DataFrame:
+    """Post every request document through ``transport`` from ``parallelism`` tasks and land the replies."""
 
     def post(batches):
         for pdf in batches:
@@ -132,7 +136,5 @@ def fetch_replies(requests: DataFrame, transport, endpoint: str = "ContainerSpan
                 "run_date", "chunk", "endpoint", "requested_at", "fetched_at", "http_status", "body", "error",
             ]).astype({"http_status": "Int32"})
 
-    spread = requests.select("run_date", "chunk", "body")
-    if parallelism:
-        spread = spread.repartition(parallelism, "run_date", "chunk")
+    spread = requests.select("run_date", "chunk", "body").repartition(parallelism, "run_date", "chunk")
     return spread.mapInPandas(post, REPLY_SCHEMA)

@@ -87,3 +87,40 @@ def test_cancelled_shift_leaves_the_roster(spark, tiny, tmp_path):
     stored = FactStore(spark, root).roster.read()
     assert _rows(stored, want.columns) == _rows(want, want.columns)
     assert counts.agg(F.sum("roster_rows")).first()[0] == want.count()
+
+
+def test_live_run_leaves_later_shifts_open(spark, tiny, tmp_path):
+    """At noon the afternoon's shifts are only seeded; a later run judges them."""
+    from datetime import datetime, time
+
+    from shiftlens.config import DEFAULT
+
+    root = str(tmp_path / "facts")
+    days = [r.run_date for r in jobs.day_shifts(spark, tiny).select("run_date").distinct().orderBy("run_date").collect()]
+    noon = datetime.combine(days[len(days) // 2], time(12))
+    pipeline.process_all_days(spark, tiny, DEFAULT.with_(as_of=noon, live=True), root=root)
+    live = {r.session_id: r for r in FactStore(spark, root).attendance.read().collect()}
+    later = [r for r in live.values() if r.date_proc > noon]
+    assert later and not any(r.absent or r.tardy for r in later)
+    assert any(r.absent or r.tardy for r in live.values())
+    assert all(
+        r.in_seconds + r.out_seconds == 0 for r in FactStore(spark, root).adherence.read().collect() if r.date_proc > noon
+    )
+    pipeline.process_all_days(spark, tiny, root=root)
+    whole = {r.session_id: r for r in jobs.attendance_fact_build(spark, tiny).collect()}
+    judged = {r.session_id: r for r in FactStore(spark, root).attendance.read().collect()}
+    assert any(whole[r.session_id].absent for r in later)
+    for r in later:
+        assert (judged[r.session_id].absent, judged[r.session_id].tardy) == (whole[r.session_id].absent, whole[r.session_id].tardy)
+
+
+def test_replayed_days_limit_the_span_scans(spark, tiny, capsys):
+    from shiftlens.operators import roster
+    from shiftlens.sources.tables import Tables
+
+    shifts = roster.judgeable(jobs.Inputs(spark, tiny).roster(), "site")
+    day = shifts.agg(F.max("run_date")).first()[0]
+    for spans in pipeline.spans_of_shifts(Tables(spark, tiny), shifts.filter(F.col("run_date") == F.lit(day)), 180):
+        spans.explain("formatted")
+        plan = capsys.readouterr().out
+        assert "GreaterThanOrEqual(container_start" in plan and "LessThan(container_start" in plan

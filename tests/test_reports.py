@@ -85,3 +85,13 @@ def test_fetch_lands_one_row_per_request(spark, sf):
     assert all(r.http_status == 200 and r.body == "<ContainerSpans/>" for r in landed)
     failed = jobs.fetch_upstream_replies(spark, sf).collect()
     assert all(r.http_status is None and r.error for r in failed)
+
+
+def test_request_keys_with_a_shared_prefix_are_split(spark):
+    from shiftlens.sources import fetch
+
+    keys = spark.range(2000).selectExpr("date'2026-03-02' AS run_date", "concat('100000', lpad(id, 5, '0')) AS employee_sk")
+    ranked = fetch.chunk_keys(keys, 500)
+    assert ranked.select("bucket").distinct().count() > 1
+    rows = sorted((r.employee_sk, r.chunk) for r in ranked.collect())
+    assert [chunk for _, chunk in rows] == [i // 500 for i in range(2000)]
