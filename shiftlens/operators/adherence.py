@@ -41,17 +41,18 @@ def matched_spans(shifts: DataFrame, adherence_spans: DataFrame, as_of: datetime
     """(shift, span) pairs: newest-snapshot spans of the run date wholly inside the shift.
 
     Output has the shift columns, the span columns and ``seconds``.
-    A span crossing a shift edge is dropped, not cut. So is, in a live run, one that ends after ``as_of``.
+    A span crossing a shift edge is dropped, not cut. A live run leaves out what starts after its cutoff, and
+    takes a span still going on then as ending there.
     """
     containers = shift_containers(shifts, adherence_spans)
     spans = adherence_spans.select(
         "employee_sk", "container_start", "fetched_at", *SPAN_COLUMNS
     ).filter(F.col("start").isNotNull() & F.col("stop").isNotNull())
-    pairs = spans.join(containers, ["employee_sk", "container_start", "fetched_at"], "inner").filter(
-        (F.col("start") >= F.col("shift_start")) & (F.col("stop") <= F.col("shift_stop"))
-    )
+    pairs = spans.join(containers, ["employee_sk", "container_start", "fetched_at"], "inner")
     if as_of is not None:
-        pairs = pairs.filter(F.col("stop") <= cutoff("run_date", as_of))
+        end = cutoff("run_date", as_of)
+        pairs = pairs.filter(F.col("start") <= end).withColumn("stop", F.least("stop", end))
+    pairs = pairs.filter((F.col("start") >= F.col("shift_start")) & (F.col("stop") <= F.col("shift_stop")))
     return pairs.select(*SHIFT, *SPAN_COLUMNS, span_seconds("start", "stop").alias("seconds"))
 
 

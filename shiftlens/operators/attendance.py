@@ -31,18 +31,18 @@ SHIFT = ROSTER_KEY + ["shift_start", "shift_stop", "agent"]
 VERDICT = ["absent", "tardy"]
 
 
-def working_arrivals(actual_spans: DataFrame, default_state_sk: str) -> DataFrame:
-    """Newest-snapshot actual spans outside the default state, with a start."""
-    spans = actual_spans.filter(
-        F.col("start").isNotNull() & ~F.col("state_sk").eqNullSafe(F.lit(default_state_sk))
-    )
+def working_arrivals(actual_spans: DataFrame, default_state_sk: str | None) -> DataFrame:
+    """Newest-snapshot actual spans with a start, outside the default state if one is given."""
+    spans = actual_spans.filter(F.col("start").isNotNull())
+    if default_state_sk is not None:
+        spans = spans.filter(~F.col("state_sk").eqNullSafe(F.lit(default_state_sk)))
     return spans.join(latest_fetch(actual_spans), CONTAINER + ["fetched_at"], "left_semi")
 
 
 def arrival_candidates(
     shifts: DataFrame,
     actual_spans: DataFrame,
-    default_state_sk: str,
+    default_state_sk: str | None,
     band_minutes: int,
     as_of: datetime | None = None,
 ) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -139,8 +137,40 @@ def interval_headcount(
     )
 
 
-def date_spine(spark, first: date, last: date) -> DataFrame:
-    """One row per date from ``first`` to ``last`` inclusive."""
-    return spark.range(1).select(
-        F.explode(F.sequence(F.lit(first), F.lit(last))).alias("run_date")
+def stored_attendance_audit(stored: DataFrame, rebuilt: DataFrame, identities: DataFrame) -> DataFrame:
+    """Stored attendance rows that a rebuild from the feeds does not confirm, and whether a replay would help.
+
+    Issues are, first match: ``missing`` (never stored), ``no_shift`` (stored for a shift that no longer
+    exists), ``verdict`` (absent or tardy differs) and ``moved`` (the shift start differs). A stored absent or
+    tardy is final, and rows are never deleted, so a replay mends neither. Rows older than the rebuild are left out.
+    """
+    first = rebuilt.agg(F.min("nominal_date")).first()[0]
+    if first is not None:
+        stored = stored.filter(~F.coalesce(F.col("nominal_date") < F.lit(first), F.lit(False)))
+
+    def side(rows: DataFrame, name: str, *more: str) -> DataFrame:
+        row = F.struct("nominal_date", "absent", "tardy", "date_proc", *more)
+        return rows.select("session_id", row.alias(name))
+
+    both = side(rebuilt, "r", "employee_sk").join(side(stored, "s"), "session_id", "full")
+    differs = ~F.col("r.absent").eqNullSafe(F.col("s.absent")) | ~F.col("r.tardy").eqNullSafe(F.col("s.tardy"))
+    issue = (
+        F.when(F.col("s").isNull(), "missing")
+        .when(F.col("r").isNull(), "no_shift")
+        .when(differs, "verdict")
+        .when(~F.col("r.date_proc").eqNullSafe(F.col("s.date_proc")), "moved")
+    )
+    final = F.coalesce(F.col("s.absent"), F.lit(False)) | F.coalesce(F.col("s.tardy"), F.lit(False))
+    found = both.withColumn("issue", issue).filter(F.col("issue").isNotNull())
+    found = found.withColumn("employee_sk", F.col("r.employee_sk"))
+    return found.join(identities.select("employee_sk", "site_id"), "employee_sk", "left").select(
+        "session_id",
+        "site_id",
+        F.coalesce("r.nominal_date", "s.nominal_date").alias("nominal_date"),
+        "issue",
+        F.col("s.absent").alias("stored_absent"),
+        F.col("s.tardy").alias("stored_tardy"),
+        F.col("r.absent").alias("rebuilt_absent"),
+        F.col("r.tardy").alias("rebuilt_tardy"),
+        ((F.col("issue") != "no_shift") & ~final).alias("replay_helps"),
     )

@@ -359,6 +359,13 @@ def summary_from_schedule(spark: SparkSession, tables_dir: str, config: EngineCo
     )
 
 
+def stored_attendance_audit(spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT) -> DataFrame:
+    """Stored attendance that a rebuild does not confirm, and whether a replay would correct it."""
+    inputs = Inputs(spark, tables_dir, config)
+    rebuilt = materialize(inputs.verdicts(), "rebuilt")
+    return audit.stored_attendance_audit(inputs.t.attendance_history, rebuilt, inputs.identities())
+
+
 def interval_headcount(spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT) -> DataFrame:
     """Scheduled against working agents per site and quarter hour."""
     t = Tables(spark, tables_dir)
@@ -456,6 +463,20 @@ def outage_recovery(
     return pipeline.outage_recovery(spark, tables_dir, config, root)
 
 
+def live_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored facts after a refresh in the middle of the last delivered day."""
+    from shiftlens.plans import cycle
+
+    return cycle.live_cycle(spark, tables_dir)
+
+
+def restart_cycle(spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT) -> DataFrame:
+    """The stored facts after a restart that catches up on replays and missed days."""
+    from shiftlens.plans import cycle
+
+    return cycle.restart_cycle(spark, tables_dir, config)
+
+
 # --- service replies ---------------------------------------------------------
 
 def _classified(spark: SparkSession, tables_dir: str) -> DataFrame:

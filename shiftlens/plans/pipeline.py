@@ -66,7 +66,10 @@ def refresh_facts(
     # Written once and reused by the fact merges and the returned counts.
     now = config.live_as_of
     adherence_spans, actual_spans = spans_of_shifts(t, shifts, config.band_minutes)
-    totals = materialize(adh.adherence_totals(shifts, adherence_spans, config.campaign, now), "totals")
+    totals = adh.adherence_totals(shifts, adherence_spans, config.campaign, now)
+    if config.identity_mode == "external":
+        totals = adh.one_per_session(totals)
+    totals = materialize(totals, "totals")
     candidates = att.arrival_candidates(shifts, actual_spans, config.default_state_sk, config.band_minutes, now)
     replay = materialize(
         att.attendance_replay(att.first_arrival(shifts, candidates), config.grace_minutes, config.campaign, now), "replay"
@@ -120,6 +123,16 @@ def process_all_days(
     )
 
 
+def roster_of(t: Tables, store: FactStore, dates: DataFrame, config: EngineConfig) -> DataFrame:
+    """Build and store the roster of ``dates``: run dates, alone or each with a site."""
+    ids = identity.employees_with_identity(t.employees, t.wfm_users)
+    built = roster.daily_roster(
+        t.schedule_spans, t.segment_summaries, ids, config.perspective_sk, config.default_state_sk,
+        dates.select("run_date"),
+    ).join(dates, dates.columns, "left_semi")
+    return write_roster(store, built, dates.distinct())
+
+
 def replay_dates(
     spark: SparkSession,
     t: Tables,
@@ -132,15 +145,10 @@ def replay_dates(
     The building block of backfills and outage recovery: any set of site
     days, in one plan.
     """
-    ids = identity.employees_with_identity(t.employees, t.wfm_users)
-    built = roster.daily_roster(
-        t.schedule_spans, t.segment_summaries, ids, config.perspective_sk, config.default_state_sk,
-        dates.select("run_date"),
-    ).join(dates, ["site_id", "run_date"], "left_semi")
-    written = write_roster(store, built, dates.select("site_id", "run_date").distinct())
-    shifts, totals, replay = refresh_facts(store, t, written, config)
-    sites = ids.select("employee_sk", "site_id")
     keys = ["site_id", "run_date"]
+    written = roster_of(t, store, dates.select(*keys), config)
+    shifts, totals, replay = refresh_facts(store, t, written, config)
+    sites = identity.employees_with_identity(t.employees, t.wfm_users).select("employee_sk", "site_id")
     return dates.join(_per_day(written, keys, "roster_rows"), keys, "left").join(
         _per_day(totals.join(sites, "employee_sk"), keys, "adherence_rows"), keys, "left"
     ).join(

@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     DateType,
@@ -91,7 +90,16 @@ SCHEMAS: dict[str, StructType] = {
         f"requested_from {_TS}, requested_to {_TS}, requested_at {_TS}, fetched_at {_TS}, "
         f"http_status int, body string, error string"
     ),
+    "attendance_history": flat_schema(
+        f"session_id string, date_orig {_TS}, date_proc {_TS}, agent string, campaign string, "
+        f"rostered boolean, absent boolean, tardy boolean, nominal_date date"
+    ),
+    "adherence_history": flat_schema(
+        f"session_id string, date_orig {_TS}, date_proc {_TS}, agent string, campaign string, "
+        f"in_seconds bigint, out_seconds bigint, run_date date"
+    ),
 }
+SCHEMAS["cycle_replies"] = SCHEMAS["wfm_replies"]
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -115,12 +123,3 @@ class Tables:
         if name in SCHEMAS:
             return read_table(self.spark, self.tables_dir, name)
         raise AttributeError(name)
-
-
-def empty_like(spark: SparkSession, name: str) -> DataFrame:
-    return spark.createDataFrame([], SCHEMAS[name])
-
-
-def conform(df: DataFrame, name: str) -> DataFrame:
-    """Project and cast a DataFrame onto a table's schema (extra columns dropped)."""
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields])

@@ -12,7 +12,7 @@ import pandas as pd
 TABLES = [
     "perspective_states", "supergroups", "run_control", "app_settings", "employees", "wfm_users",
     "group_memberships", "segment_summaries", "schedule_spans", "actual_spans", "adherence_spans",
-    "wfm_replies",
+    "wfm_replies", "attendance_history", "adherence_history",
 ]
 
 
