@@ -10,20 +10,22 @@ from pyspark.sql import functions as F
 from shiftlens.functions import ntz_literal
 
 
-def resolve_perspective(perspective_states: DataFrame) -> DataFrame:
+def resolve_perspective(perspective_states: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Per perspective code: the perspective in document order and its default state.
 
     The perspective is the code's row with the lowest ``perspective_pos``; its
     default state is the ``is_default`` state with the highest ``state_pos``.
-    A perspective without a default state is not runnable.
+    A perspective without a default state is not runnable. ``by`` names columns within whose values the
+    states are resolved on their own, such as the site that reported them.
     """
-    chosen = perspective_states.filter(F.col("code").isNotNull()).groupBy("code").agg(
+    chosen = perspective_states.filter(F.col("code").isNotNull()).groupBy(*by, "code").agg(
         F.min(F.struct("perspective_pos", "perspective_sk")).alias("p")
-    ).select("code", F.col("p.perspective_sk").alias("perspective_sk"))
-    defaults = perspective_states.filter(F.col("is_default")).groupBy("perspective_sk").agg(
+    ).select(*by, "code", F.col("p.perspective_sk").alias("perspective_sk"))
+    defaults = perspective_states.filter(F.col("is_default")).groupBy(*by, "perspective_sk").agg(
         F.max(F.struct("state_pos", "state_sk")).alias("d")
-    ).select("perspective_sk", F.col("d.state_sk").alias("default_state_sk"))
-    return chosen.join(defaults, "perspective_sk", "left").select(
+    ).select(*by, "perspective_sk", F.col("d.state_sk").alias("default_state_sk"))
+    return chosen.join(defaults, [*by, "perspective_sk"], "left").select(
+        *by,
         "code",
         "perspective_sk",
         "default_state_sk",

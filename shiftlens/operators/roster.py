@@ -43,10 +43,12 @@ def scheduled_employees(shifts: DataFrame) -> DataFrame:
     return shifts.select("run_date", "employee_sk").distinct()
 
 
-def working_schedule(schedule_spans: DataFrame, perspective_sk: str, default_state_sk: str) -> DataFrame:
+def working_schedule(
+    schedule_spans: DataFrame, perspective_sk: str | Column, default_state_sk: str | Column
+) -> DataFrame:
     """Schedule spans of one perspective outside the default ("off") state.
 
-    A null state counts as working.
+    A null state counts as working. Both keys may be columns of the spans, where they differ between rows.
     """
     return schedule_spans.filter(
         (F.col("perspective_sk") == F.lit(perspective_sk))
@@ -58,8 +60,8 @@ def daily_roster(
     schedule_spans: DataFrame,
     segment_summaries: DataFrame,
     identities: DataFrame,
-    perspective_sk: str,
-    default_state_sk: str,
+    perspective_sk: str | Column,
+    default_state_sk: str | Column,
     keys: DataFrame | None = None,
 ) -> DataFrame:
     """Roster rows per (run_date, employee_sk, nominal_date) with shift bounds and identity.

@@ -64,24 +64,8 @@ def _clock(as_of: datetime):
     return ntz_literal(as_of)
 
 
-def failed_run_dates(validated_replies: DataFrame) -> DataFrame:
-    """Run dates whose adherence replies were all unusable (none classified ``ok``)."""
-    feed = validated_replies.filter(F.col("endpoint") == "ContainerSpans")
-    return feed.groupBy("run_date").agg(F.count_if(F.col("status") == "ok").alias("ok")).filter(
-        F.col("ok") == 0
-    ).select("run_date")
-
-
-def write_adherence(
-    store: FactStore, totals: DataFrame, as_of: datetime, failed_dates: DataFrame | None = None
-) -> None:
-    """Upsert adherence totals.
-
-    A run date listed in ``failed_dates`` (its feed could not be used) writes
-    nothing, so a failed fetch never overwrites totals with zeros.
-    """
-    if failed_dates is not None:
-        totals = totals.join(failed_dates, "run_date", "left_anti")
+def write_adherence(store: FactStore, totals: DataFrame, as_of: datetime) -> None:
+    """Upsert adherence totals."""
     rows = totals.select(
         "session_id", _clock(as_of).alias("date_orig"), "date_proc", "agent", "campaign",
         "in_seconds", "out_seconds", "run_date",

@@ -523,67 +523,90 @@ def reply_coverage(spark: SparkSession, tables_dir: str, config: EngineConfig =
     )
 
 
-def parse_site_replies(spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT) -> DataFrame:
-    """Site identifier reported by each usable SysInfo reply."""
-    from shiftlens.sources import xml
+def _parsed(spark: SparkSession, tables_dir: str, table: str, root: str | None) -> DataFrame:
+    """Rows of a staging table from the usable replies; what it cannot take is written under ``root``."""
+    import os
 
-    return xml.parse_site_replies(_ok(spark, tables_dir, "SysInfo"))
+    from shiftlens.session import new_run_dir
+    from shiftlens.sources.staging import PARSERS, REJECTS, rejected_elements
 
+    endpoint, parse = PARSERS[table]
+    ok = _ok(spark, tables_dir, endpoint)
+    if table in REJECTS:
+        ok = materialize(ok, "usable-replies")
+        rejects = os.path.join(root or new_run_dir(spark, "parsed"), "rejects", table)
+        rejected_elements(ok, [table]).write.mode("overwrite").parquet(rejects)
+    return parse(ok)
 
-def parse_supergroup_replies(spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT) -> DataFrame:
-    """Member groups of every supergroup reply."""
-    from shiftlens.sources import xml
 
-    return xml.parse_supergroup_replies(_ok(spark, tables_dir, "EmployeeSuperGroups"))
+def parse_site_replies(
+    spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT, root: str | None = None
+) -> DataFrame:
+    """Site identifier reported by each usable SysInfo reply; those without one are written as rejects."""
+    return _parsed(spark, tables_dir, "sites", root)
 
 
-def parse_employee_replies(spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT) -> DataFrame:
-    """Employees of every employee reply."""
-    from shiftlens.sources import xml
+def parse_supergroup_replies(
+    spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT, root: str | None = None
+) -> DataFrame:
+    """Member groups of every supergroup reply."""
+    return _parsed(spark, tables_dir, "supergroups", root)
 
-    return xml.parse_employee_replies(_ok(spark, tables_dir, "Employees"))
 
+def parse_employee_replies(
+    spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT, root: str | None = None
+) -> DataFrame:
+    """Employees of every employee reply; elements without a key are written as rejects."""
+    return _parsed(spark, tables_dir, "employees", root)
 
-def parse_user_replies(spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT) -> DataFrame:
-    """User logins of every user reply."""
-    from shiftlens.sources import xml
 
-    return xml.parse_user_replies(_ok(spark, tables_dir, "Users"))
+def parse_user_replies(
+    spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT, root: str | None = None
+) -> DataFrame:
+    """User logins of every user reply; elements without a key are written as rejects."""
+    return _parsed(spark, tables_dir, "users", root)
 
 
-def parse_perspective_replies(spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT) -> DataFrame:
+def parse_perspective_replies(
+    spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT, root: str | None = None
+) -> DataFrame:
     """States of every perspective reply."""
-    from shiftlens.sources import xml
-
-    return xml.parse_perspective_replies(_ok(spark, tables_dir, "Perspectives"))
-
+    return _parsed(spark, tables_dir, "perspective_states", root)
 
-def parse_summary_replies(spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT) -> DataFrame:
-    """Segment summaries of every summary reply."""
-    from shiftlens.sources import xml
-
-    return xml.parse_summary_replies(_ok(spark, tables_dir, "Summaries"))
 
+def parse_summary_replies(
+    spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT, root: str | None = None
+) -> DataFrame:
+    """Segment summaries of every summary reply; those without employee or date are written as rejects."""
+    return _parsed(spark, tables_dir, "segment_summaries", root)
 
-def parse_schedule_replies(spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT) -> DataFrame:
-    """Schedule spans of every time-period reply."""
-    from shiftlens.sources import xml
 
-    return xml.parse_schedule_replies(_ok(spark, tables_dir, "TimePeriodResolution"))
+def parse_schedule_replies(
+    spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT, root: str | None = None
+) -> DataFrame:
+    """Schedule spans of every time-period reply; those without an employee are written as rejects."""
+    return _parsed(spark, tables_dir, "schedule_spans", root)
 
 
-def parse_container_spans(spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT) -> DataFrame:
+def parse_container_spans(
+    spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT, root: str | None = None
+) -> DataFrame:
     """Scheduled, actual and adherence spans of every adherence reply."""
-    from shiftlens.sources import xml
-
-    return xml.parse_container_spans(_ok(spark, tables_dir, "ContainerSpans"))
+    return _parsed(spark, tables_dir, "container_spans", root)
 
 
-def parse_state_statistics(spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT) -> DataFrame:
+def parse_state_statistics(
+    spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT, root: str | None = None
+) -> DataFrame:
     """Per-state statistics of every adherence reply."""
-    from shiftlens.sources import xml
+    return _parsed(spark, tables_dir, "state_statistics", root)
+
+
+def facts_from_replies(spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT) -> DataFrame:
+    """Attendance verdict and adherence seconds of every rostered shift, from raw replies."""
+    from shiftlens.plans import reply_facts
 
-    return xml.parse_state_statistics(_ok(spark, tables_dir, "ContainerSpans"))
+    return reply_facts.facts_from_replies(spark, tables_dir, config)
 
 
 # --- streams -----------------------------------------------------------------
@@ -616,6 +639,13 @@ def stream_reply_intake(spark: SparkSession, tables_dir: str, config: EngineConf
     return run(spark, tables_dir, config)
 
 
+def stream_replies_to_facts(spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT) -> DataFrame:
+    """Attendance and adherence kept current from service replies read as a stream."""
+    from shiftlens.streaming.reply_facts import stream_replies_to_facts as run
+
+    return run(spark, tables_dir, config)
+
+
 # --- requests ----------------------------------------------------------------
 
 def build_fetch_requests(spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT) -> DataFrame:

@@ -91,6 +91,29 @@ def parse_site_replies(replies: DataFrame) -> DataFrame:
     return doc.select("request_id", "site_id", site.alias("reported_site"), site.isNotNull().alias("site_ok"))
 
 
+def site_rejects(replies: DataFrame) -> DataFrame:
+    """Replies that do not say which site they come from."""
+    return parse_site_replies(replies).filter(~F.col("site_ok")).withColumn("reason", F.lit("no_site_id"))
+
+
+def named_employees(replies: DataFrame) -> DataFrame:
+    """Which employees each reply speaks of, even if it has nothing to say about them.
+
+    One row per reply and employee of the schedule, summary and adherence endpoints; a perspective reply,
+    which concerns everyone, has one row without an employee.
+    """
+    lists = {"TimePeriodResolution": "EmployeeResolution", "Summaries": "Summary", "ContainerSpans": "ContainerSpan"}
+    schema = ",".join(f"{element} array<struct<Employee:{_REF}>>" for element in lists.values())
+    people = parse_body(replies.filter(F.col("endpoint").isin(*lists)), schema).select(
+        "request_id", "endpoint",
+        F.explode(F.coalesce(*[F.col(f"doc.{element}.Employee._SK") for element in lists.values()])).alias("sk"),
+    ).select("request_id", "endpoint", clean_text("sk").alias("employee_sk"))
+    everyone = replies.filter(F.col("endpoint") == "Perspectives").select(
+        "request_id", "endpoint", F.lit(None).cast("string").alias("employee_sk")
+    )
+    return people.filter(F.col("employee_sk").isNotNull()).distinct().unionByName(everyone)
+
+
 def parse_supergroup_replies(replies: DataFrame) -> DataFrame:
     """One row per member group with a key, under each supergroup of the reply."""
     doc = parse_body(replies, SCHEMAS["EmployeeSuperGroups"])

@@ -1,9 +1,7 @@
 """Validate and land service replies as they arrive.
 
-Each batch classifies its replies, writes the classification, the
-quarantine (unusable replies with reason and error) and the flattened
-staging rows of every endpoint, all under the batch id, so a batch replayed
-after a restart replaces its own output and no reply is landed twice.
+Each batch files its replies, the quarantine and the flattened rows of every endpoint under the batch id, so a
+batch replayed after a restart replaces its own output and no reply is landed twice.
 """
 
 from __future__ import annotations
@@ -11,32 +9,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shiftlens.config import DEFAULT, EngineConfig
 from shiftlens.session import new_run_dir
-from shiftlens.sources import replies as intake
-from shiftlens.sources import xml
+from shiftlens.sources.staging import ReplyStaging
 from shiftlens.streaming.common import read_table_feed, run_available
 
-PARSERS = {
-    "sites": ("SysInfo", xml.parse_site_replies),
-    "supergroups": ("EmployeeSuperGroups", xml.parse_supergroup_replies),
-    "employees": ("Employees", xml.parse_employee_replies),
-    "users": ("Users", xml.parse_user_replies),
-    "perspective_states": ("Perspectives", xml.parse_perspective_replies),
-    "segment_summaries": ("Summaries", xml.parse_summary_replies),
-    "schedule_spans": ("TimePeriodResolution", xml.parse_schedule_replies),
-    "container_spans": ("ContainerSpans", xml.parse_container_spans),
-    "state_statistics": ("ContainerSpans", xml.parse_state_statistics),
-}
-
-
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("batch_id").parquet(path)
-
 
 def stream_reply_intake(
     spark: SparkSession,
@@ -47,18 +25,7 @@ def stream_reply_intake(
 ) -> DataFrame:
     """Consume replies as a stream; return the classification of every reply landed."""
     root = root or new_run_dir(spark, "stream-replies")
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        classified = intake.classify_replies(batch)
-        _write_batch(classified.drop("body"), os.path.join(root, "classified"), batch_id)
-        landed = spark.read.parquet(os.path.join(root, "classified")).filter(F.col("batch_id") == batch_id)
-        _write_batch(intake.quarantine(classified), os.path.join(root, "quarantine"), batch_id)
-        ok = batch.join(landed.filter(F.col("status") == "ok").select("request_id"), "request_id", "left_semi")
-        for table, (endpoint, parse) in PARSERS.items():
-            _write_batch(parse(ok.filter(F.col("endpoint") == endpoint)), os.path.join(root, "staging", table), batch_id)
-
+    staging = ReplyStaging(spark, root)
     feed = feed if feed is not None else read_table_feed(spark, tables_dir, "wfm_replies")
-    run_available(feed.writeStream.foreachBatch(on_batch), os.path.join(root, "checkpoint"))
-    return spark.read.parquet(os.path.join(root, "classified")).select(
-        "request_id", "site_id", "endpoint", "run_date", "status", "root"
-    )
+    run_available(feed.writeStream.foreachBatch(staging.land), os.path.join(root, "checkpoint"))
+    return staging.read("replies").select("request_id", "site_id", "endpoint", "run_date", "status", "root")

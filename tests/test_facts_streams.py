@@ -100,5 +100,5 @@ def test_stream_reply_intake_equals_batch(spark, sf):
     for table, job in (("container_spans", jobs.parse_container_spans), ("users", jobs.parse_user_replies),
                        ("schedule_spans", jobs.parse_schedule_replies)):
         batch = job(spark, sf)
-        staged = spark.read.parquet(os.path.join(root, "staging", table)).drop("batch_id")
+        staged = spark.read.parquet(os.path.join(root, table)).drop("batch_id")
         assert _rows(staged, batch.columns) == _rows(batch, batch.columns)
