@@ -146,7 +146,11 @@ def domain_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def balance(docs: DataFrame, tables_dir: str) -> DataFrame:
-    """``docs`` with sampling rates that balance languages and quality."""
+    """``docs`` with sampling rates that balance languages and quality.
+
+    Texts go to Python in batches of at most 8 MB from here on in the session, also when the result is read.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20))
     domains = learn_domains(domain_examples(docs.sparkSession, tables_dir))
     return apply_rates(docs, domains, fit_rates(docs, domains, balanced))
 

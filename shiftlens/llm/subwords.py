@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from shiftlens.llm.texthash import Groups, slices
 
 BITS = 15
+RUN = 1 << 17  # subwords looked up at once, so that the rows found stay few
 _SPREAD = np.uint32(0x9E3779B1)
 _GAP = 3  # white space between two texts, so that no subword spans both
 
@@ -43,6 +44,17 @@ def sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return out
 
 
+def looked_up_sums(table: np.ndarray, found: Groups) -> np.ndarray:
+    """Sum of the ``table`` rows that the values of each group point to."""
+    out = np.zeros((len(found.first) - 1, table.shape[1]), np.float32)
+    for start in range(0, len(found.values), RUN):
+        values = found.values[start : start + RUN]
+        low = np.searchsorted(found.first, start, "right") - 1
+        high = np.searchsorted(found.first, start + len(values), "left")
+        out[low:high] += sums(table[values], np.clip(found.first[low : high + 1] - start, 0, len(values)))
+    return out
+
+
 def softmax(x: np.ndarray) -> np.ndarray:
     e = np.exp(x - x.max(-1, keepdims=True))
     return e / e.sum(-1, keepdims=True)
@@ -64,7 +76,7 @@ class SubwordModel:
         out = np.zeros((len(texts), len(self.classes)))
         for row, data, offsets in slices(texts):
             found = subwords(data, offsets)
-            total = sums(table[found.values], found.first)
+            total = looked_up_sums(table, found)
             count = np.maximum(np.diff(found.first), 1)[:, None]
             out[row : row + len(total)] = softmax((total / count + self.bias) / self.temperature)
         return out
