@@ -62,24 +62,21 @@ def _nearby_words(text: Column, spans: Column, reach: int) -> Column:
     return F.array_distinct(F.flatten(F.transform(spans, pairs)))
 
 
-def disclosing_words(docs: DataFrame, found: DataFrame, threshold: float, support: int) -> DataFrame:
-    """Pairs ``value``, ``word`` where the word discloses at least ``threshold`` of the value's information.
-
-    Pairs seen in fewer than ``support`` documents are no evidence and left out.
-    """
+def disclosing_words(docs: DataFrame, found: DataFrame, threshold: float) -> DataFrame:
+    """Pairs ``value``, ``word`` where the word discloses at least ``threshold`` of the value's information."""
     total = docs.count()
     near = found.select(F.explode("nearby").alias("p")).groupBy("p.value", "p.word").agg(F.count("*").alias("both"))
     values = found.select(F.explode(F.array_distinct("nearby.value")).alias("value"))
     values = values.groupBy("value").agg(F.count("*").alias("with_value"))
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{4,}"), 0))
     words = docs.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("with_word"))
-    known = near.filter(F.col("both") >= support).join(values, "value").join(words, "word")
+    known = near.join(values, "value").join(words, "word")
     shared = F.log(total * F.col("both") / (F.col("with_value") * F.col("with_word")))
     whole = F.log(total / F.col("with_value"))
     return known.filter((whole > 0) & (shared >= threshold * whole)).select("value", "word")
 
 
-def scan_personal_data(docs: DataFrame, threshold: float = 0.9, support: int = 3, reach: int = 80) -> DataFrame:
+def scan_personal_data(docs: DataFrame, threshold: float = 0.9, reach: int = 80) -> DataFrame:
     """``doc_id``, ``text``, ``base_spans``, ``all_spans`` and ``sanitised`` text of each row.
 
     ``sanitised`` names the kind of each protected value in its place and leaves disclosing words out.
@@ -90,7 +87,7 @@ def scan_personal_data(docs: DataFrame, threshold: float = 0.9, support: int = 3
     spotted = docs.select("doc_id", "text", find_spans(F.col("text"), BASE_RULES).alias("base_spans"))
     nearby = _nearby_words(F.col("text"), F.col("base_spans"), reach).alias("nearby")
     found = materialize(spotted.filter(F.size("base_spans") > 0).select("doc_id", nearby), "personal-data")
-    disclosing = disclosing_words(docs, found, threshold, support)
+    disclosing = disclosing_words(docs, found, threshold)
     held = found.select("doc_id", F.explode("nearby").alias("p")).select("doc_id", "p.value", "p.word")
     terms = held.join(disclosing, ["value", "word"]).groupBy(F.col("doc_id").alias("_id"))
     terms = materialize(terms.agg(F.array_join(F.sort_array(F.collect_set("word")), "|").alias("_terms")), "terms")
