@@ -1,7 +1,7 @@
 """Find personal data in whole texts, and the words that would give it away once it is masked.
 
-Patterns find the protected values: addresses and numbers of people. A word near such a value reveals
-it if the corpus shows the word in hardly any other company. With N documents, of which n(v) hold the
+Patterns find the protected values: addresses and numbers of people. A word anywhere in a document with
+such a value reveals it if the corpus shows the word in hardly any other company. With N documents, of which n(v) hold the
 value, n(w) the word and n(v, w) both, the word discloses PMI(v, w) / IC(v) of the value, where
 PMI = log(N n(v, w) / (n(v) n(w))) and IC = log(N / n(v)): 1 if the value always comes with the word.
 """
@@ -48,58 +48,63 @@ BASE_RULES = (
 )
 
 
-def _nearby_words(text: Column, spans: Column, reach: int) -> Column:
-    """Distinct (value, word) pairs of each span and the words within ``reach`` characters of it."""
-
-    def pairs(span: Column) -> Column:
-        value = F.xxhash64(F.substring(text, span["start"] + 1, span["stop"] - span["start"]))
-        before = F.greatest(span["start"] - reach, F.lit(0))
-        left = F.substring(text, before + 1, span["start"] - before)
-        around = F.concat_ws("\n", left, F.substring(text, span["stop"] + 1, F.lit(reach)))
-        words = F.regexp_extract_all(F.lower(around), F.lit(r"(?<!\p{L})\p{L}{4,}(?!\p{L})"), 0)
-        return F.transform(words, lambda w: F.struct(value.alias("value"), w.alias("word")))
-
-    return F.array_distinct(F.flatten(F.transform(spans, pairs)))
+def _words(text: str) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0))
 
 
 def disclosing_words(docs: DataFrame, found: DataFrame, threshold: float) -> DataFrame:
-    """Pairs ``value``, ``word`` where the word discloses at least ``threshold`` of the value's information."""
+    """Pairs ``row``, ``word`` where the word discloses at least ``threshold`` of the information of a value in the row.
+
+    ``found`` are the rows of ``docs`` that hold values, as a written table. Values that are in exactly the
+    same rows share their counts and are taken as one, so a long list of addresses costs no more than one.
+    """
     total = docs.count()
-    near = found.select(F.explode("nearby").alias("p")).groupBy("p.value", "p.word").agg(F.count("*").alias("both"))
-    values = found.select(F.explode(F.array_distinct("nearby.value")).alias("value"))
-    values = values.groupBy("value").agg(F.count("*").alias("with_value"))
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{4,}"), 0))
-    words = docs.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("with_word"))
-    known = near.join(values, "value").join(words, "word")
+
+    def value(span: Column) -> Column:
+        return F.xxhash64(F.substring(F.col("text"), span["start"] + 1, span["stop"] - span["start"]))
+
+    values = found.select("row", F.explode(F.array_distinct(F.transform("base_spans", value))).alias("value"))
+    alike = values.groupBy("value").agg(F.count("*").alias("with_value"), F.bit_xor(F.xxhash64("row")).alias("group"))
+    groups = materialize(values.join(alike, "value").select("row", "group", "with_value").distinct(), "values")
+    most = groups.agg(F.max("with_value")).first()[0] or 1
+
+    def rare_enough(with_value: Column) -> Column:
+        """Whether a word could disclose a value if it were in all documents that hold the value."""
+        return F.log(total / F.col("with_word")) + 1e-9 >= threshold * F.log(total / with_value)
+
+    words = docs.select(F.explode(_words("text")).alias("word")).groupBy("word").agg(F.count("*").alias("with_word"))
+    held = found.select("row", F.explode(_words("text")).alias("word"))
+    held = held.join(words.filter(rare_enough(F.lit(most))), "word")
+    pairs = materialize(held.join(groups, "row").filter(rare_enough(F.col("with_value"))), "value-words")
+    known = pairs.groupBy("group", "word", "with_value", "with_word").agg(F.count("*").alias("both"))
     shared = F.log(total * F.col("both") / (F.col("with_value") * F.col("with_word")))
     whole = F.log(total / F.col("with_value"))
-    return known.filter((whole > 0) & (shared >= threshold * whole)).select("value", "word")
+    known = known.filter((whole > 0) & (shared >= threshold * whole)).select("group", "word")
+    return pairs.join(known, ["group", "word"]).select("row", "word")
 
 
-def scan_personal_data(docs: DataFrame, threshold: float = 0.9, reach: int = 80) -> DataFrame:
+def scan_personal_data(docs: DataFrame, threshold: float = 0.9) -> DataFrame:
     """``doc_id``, ``text``, ``base_spans``, ``all_spans`` and ``sanitised`` text of each row.
 
     ``sanitised`` names the kind of each protected value in its place and leaves disclosing words out.
-    Those words, of four letters or more, are spans of kind ``term``. A null text counts as empty. Rows
-    that share a ``doc_id`` share their disclosing words.
+    Those words are spans of kind ``term``. A null text counts as empty.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    spotted = docs.select("doc_id", "text", find_spans(F.col("text"), BASE_RULES).alias("base_spans"))
-    nearby = _nearby_words(F.col("text"), F.col("base_spans"), reach).alias("nearby")
-    found = materialize(spotted.filter(F.size("base_spans") > 0).select("doc_id", nearby), "personal-data")
-    disclosing = disclosing_words(docs, found, threshold)
-    held = found.select("doc_id", F.explode("nearby").alias("p")).select("doc_id", "p.value", "p.word")
-    terms = held.join(disclosing, ["value", "word"]).groupBy(F.col("doc_id").alias("_id"))
+    spotted = docs.withColumn("base_spans", find_spans(F.col("text"), BASE_RULES))
+    clean = spotted.filter(F.size("base_spans") == 0).select("doc_id", "text", nothing().alias("base_spans"))
+    clean = clean.select("*", F.col("base_spans").alias("all_spans"), F.col("text").alias("sanitised"))
+    found = spotted.filter(F.size("base_spans") > 0).withColumn("row", F.monotonically_increasing_id())
+    found = materialize(found, "personal-data")
+    terms = disclosing_words(docs, found, threshold).groupBy("row")
     terms = materialize(terms.agg(F.array_join(F.sort_array(F.collect_set("word")), "|").alias("_terms")), "terms")
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), "_terms", F.lit(r")(?!\p{L})"))
-    joined = docs.join(terms, docs["doc_id"].eqNullSafe(terms["_id"]), "left")
-    spotted = joined.withColumn("base_spans", find_spans(F.col("text"), BASE_RULES))
     words = matches(F.col("text"), pattern, "term", len(BASE_RULES))
     # A word inside a protected value goes with it.
     outside = F.filter(words, lambda w: ~F.exists("base_spans", lambda s: (w["start"] < s["stop"]) & (s["start"] < w["stop"])))
     added = F.when(F.col("_terms").isNotNull(), outside).otherwise(nothing())
-    marked = spotted.withColumn("all_spans", F.array_sort(F.concat("base_spans", added)))
-    return marked.select("doc_id", "text", "base_spans", "all_spans", sanitise("text", "all_spans").alias("sanitised"))
+    marked = found.join(terms, "row", "left").withColumn("all_spans", F.array_sort(F.concat("base_spans", added)))
+    marked = marked.select("doc_id", "text", "base_spans", "all_spans", sanitise("text", "all_spans").alias("sanitised"))
+    return marked.union(clean)
 
 
 def sanitise(text: str, spans: str) -> Column:
