@@ -1,15 +1,16 @@
 """Give documents sampling rates under which the corpus meets target token totals per domain.
 
-A document belongs to each domain to the degree that a classifier says. Rates start at 1 and descend
-the squared relative error between expected and target totals, never below 0. A step changes a
-document's rate by its memberships alone, so the whole fit is a short list of domain errors: each
-iteration is one distributed sum, and any task can work out any document's rate from its text.
+A document belongs to each domain to the degree that a classifier says. Rates start at 1 and change as
+little as the targets allow, never below 0. A document's rate then depends on its memberships and one
+price per domain alone: each Newton step for the prices is one distributed sum, and any task can work
+out any document's rate from its text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from warnings import warn
 
 import numpy as np
 import pyarrow as pa
@@ -30,48 +31,52 @@ def learn_domains(labelled: DataFrame, sample_size: int = 4000, max_chars: int =
 
 @dataclass
 class Rates:
-    """A fit: the step size, the pull back to rate 1, and the domain errors of each iteration."""
+    """A fit: what each domain takes off a document's rate, and the domain errors before each step."""
 
-    step: float
-    pull: float
+    prices: np.ndarray
     errors: list[np.ndarray] = field(default_factory=list)
 
     def __call__(self, memberships: np.ndarray) -> np.ndarray:
-        rate = np.ones(len(memberships))
-        for error in self.errors:
-            rate = np.maximum(rate - self.step * (memberships @ error + self.pull * (rate - 1)), 0)
-        return rate
+        return np.maximum(1 - memberships @ self.prices, 0)
 
 
-def _totals(weighed: DataFrame, rates: Rates, domains: int) -> np.ndarray:
+def _totals(weighed: DataFrame, prices: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """Token totals of the domains, how they fall with each price, and half the tokens times squared rates."""
+    rates, domains = Rates(prices), len(prices)
+    size = domains + domains**2 + 1
+
     def add(batches):
-        total = np.zeros(domains)
+        total = np.zeros(size)
         for batch in batches:
             shares = np.array(batch.column("shares").flatten()).reshape(-1, domains)
-            total += (np.asarray(batch.column("tokens")) * rates(shares)) @ shares
-        yield pa.RecordBatch.from_arrays([pa.array(range(domains), pa.int32()), pa.array(total)], ["k", "total"])
+            tokens, rate = np.asarray(batch.column("tokens")), rates(shares)
+            total[:domains] += (tokens * rate) @ shares
+            total[domains:-1] += ((shares * (tokens * (rate > 0))[:, None]).T @ shares).ravel()
+            total[-1] += tokens @ rate**2 / 2
+        yield pa.RecordBatch.from_arrays([pa.array(range(size), pa.int32()), pa.array(total)], ["k", "total"])
 
     rows = weighed.mapInArrow(add, "k int, total double").groupBy("k").agg(F.sum("total").alias("total")).collect()
-    out = np.zeros(domains)
+    out = np.zeros(size)
     for row in rows:
         out[row.k] = row.total
-    return out
+    return out[:domains], out[domains:-1].reshape(domains, domains), out[-1]
 
 
 def fit_rates(
     docs: DataFrame,
     domains: SubwordModel,
     targets: Callable[[dict[str, float]], dict[str, float]],
-    iterations: int = 40,
     tolerance: float = 0.005,
     pull: float = 0.001,
 ) -> Rates:
-    """Fit by projected gradient; ``targets`` turns the present token totals into the wanted ones.
+    """Fit by Newton's method; ``targets`` turns the present token totals into the wanted ones.
 
-    Stops once every total is within ``tolerance`` of its target. Domains without tokens or without a
-    target do not count. An empty corpus, or fewer than two domains, leaves every rate at 1.
+    Goes on until every total is within ``tolerance`` of its target. If targets contradict each other, so
+    that the totals come to rest before, it warns and returns the nearest fit. ``pull`` damps the steps.
+    Domains without tokens or without a target do not count. An empty corpus, or fewer than two domains,
+    leaves every rate at 1.
     """
-    rates = Rates(0.0, pull)
+    rates = Rates(np.zeros(len(domains.classes)))
     if len(domains.classes) < 2:
         return rates
 
@@ -84,22 +89,33 @@ def fit_rates(
         return pa.StructArray.from_arrays([counts, lists], ["tokens", "shares"])
 
     weighed = materialize(docs.select(weigh("text").alias("w")).select("w.*"), "document-domains")
-    count = len(domains.classes)
-    now = _totals(weighed, rates, count)
+    now, falls, cost = _totals(weighed, rates.prices)
     wanted = targets(dict(zip(domains.classes, now)))
     goal = np.array([wanted.get(c, 0.0) for c in domains.classes])
     counted = (now > 0) & (goal > 0)
     if not counted.any():
         return rates
-    # The error of a domain falls at most by present total over target: this step cannot overshoot.
-    rates.step = 1 / (np.max(now[counted] / goal[counted]) + pull)
-    for _ in range(iterations):
-        error = np.where(counted, now / np.where(counted, goal, 1) - 1, 0)
+    goal = goal[counted]
+    while True:
+        error = now[counted] / goal - 1
         if np.abs(error).max() <= tolerance:
-            break
+            return rates
+        if rates.errors and np.abs(error - rates.errors[-1]).max() <= tolerance / 50:
+            warn(f"Token targets cannot all be met: a domain stays {np.abs(error).max():.1%} off")
+            return rates
         rates.errors.append(error)
-        now = _totals(weighed, rates, count)
-    return rates
+        step = np.zeros(len(now))
+        step[counted] = np.linalg.solve(falls[np.ix_(counted, counted)] + pull * np.diag(goal), error * goal)
+        gain = error * goal @ step[counted]
+        before = cost + goal @ rates.prices[counted]
+        # A step that overshoots, because rates came to 0 or left it on the way, is halved.
+        while True:
+            prices = rates.prices + step
+            now, falls, cost = _totals(weighed, prices)
+            if cost + goal @ prices[counted] <= before - 1e-4 * gain + 1e-9 * abs(before) or gain <= 1e-12 * abs(before):
+                break
+            step, gain = step / 2, gain / 2
+        rates.prices = prices
 
 
 def apply_rates(docs: DataFrame, domains: SubwordModel, rates: Rates) -> DataFrame:

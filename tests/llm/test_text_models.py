@@ -55,6 +55,27 @@ def test_token_counts_equal_the_tokenizer(spark, tiny, odd):
     assert [r.n_tokens for r in counted] == want
 
 
+def test_mixing_meets_its_targets_with_one_overfull_domain(spark, sf):
+    import pyarrow as pa
+
+    docs, examples = spark.read.parquet(f"{sf}/documents.parquet"), domain_examples(spark, sf)
+    domains, seen = learn_domains(examples), []
+    poor = examples.filter("domain = 'en:poor'").select("text").crossJoin(spark.range(30)).select("text")
+    docs = docs.select("text").union(poor)
+
+    def targets(now):
+        seen.append((now, balanced(now)))
+        return seen[0][1]
+
+    rates = fit_rates(docs, domains, targets)
+    rows = docs.toPandas()
+    memberships = domains.posteriors(pa.array(rows.text))
+    totals = (rows.text.str.split().str.len().to_numpy() * rates(memberships)) @ memberships
+    now, wanted = seen[0]
+    assert now["en:poor"] > sum(now.values()) / 3
+    assert np.allclose(totals, [wanted[c] for c in domains.classes], rtol=0.005)
+
+
 def test_mixing_meets_its_targets(spark, sf, odd):
     docs = spark.read.parquet(f"{sf}/documents.parquet")
     domains, seen = learn_domains(domain_examples(spark, sf)), []
