@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftlens.llm.lookup import SLOTS, is_used, left_join, may_hold, used_slots
-from shiftlens.llm.texthash import Groups, distinct, hash_words, mix, slices
+from shiftlens.llm.texthash import Groups, distinct, hash_words, mix, running_sum, slices
 from shiftlens.session import materialize
 
 _COUNTERS, _BLOCK = 1 << 22, 1 << 16
@@ -78,7 +78,7 @@ def split_lines(docs: DataFrame, rarity: np.ndarray, least_words: int, percent:
                 at = np.flatnonzero(n >= least_words)
                 if not len(at):
                     continue
-                sums = np.concatenate([[0], np.cumsum(mix(sets.values + np.uint64(1)))]).astype(np.uint64)
+                sums = running_sum(mix(sets.values + np.uint64(1)))
                 same = mix(sums[sets.first[1:]] - sums[sets.first[:-1]]).view(np.int64)
                 # Words that occur once in the corpus come first and cannot be shared.
                 once = np.concatenate([[0], np.cumsum(sets.values >> np.uint64(32) <= 8)])

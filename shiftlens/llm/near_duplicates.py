@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftlens.llm.lookup import may_hold, used_slots
-from shiftlens.llm.texthash import Groups, distinct, hash_shingles, hash_words, mix, slices
+from shiftlens.llm.texthash import Groups, distinct, hash_shingles, hash_words, mix, running_sum, slices
 from shiftlens.session import materialize
 
 REGISTERS, ROWS = 96, 4
@@ -80,7 +80,7 @@ def sketches(docs: DataFrame, size: int) -> DataFrame:
         counts, sums, registers, parity = [], [], [], []
         for _, data, offsets in slices(texts):
             shingles = distinct(hash_shingles(hash_words(data, offsets), size))
-            total = np.concatenate([[0], np.cumsum(mix(shingles.values + np.uint64(7)))]).astype(np.uint64)
+            total = running_sum(mix(shingles.values + np.uint64(7)))
             counts.append(np.diff(shingles.first))
             sums.append(mix(total[shingles.first[1:]] - total[shingles.first[:-1]]).view(np.int64))
             registers += [row.tobytes() for row in sketch(shingles)]

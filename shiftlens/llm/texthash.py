@@ -1,7 +1,7 @@
 """Hash the words and word shingles of whole texts, a slice of documents at a time.
 
 A word is a run of bytes other than space, tab, line feed, vertical tab, form feed and carriage
-return; A-Z count as a-z. Operators call these helpers inside Spark tasks, on Arrow batches.
+return; A-Z count as a-z unless said otherwise. Operators call these helpers inside Spark tasks, on Arrow batches.
 """
 
 from __future__ import annotations
@@ -25,15 +25,23 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def _byte_values() -> np.ndarray:
-    """A random value per byte: 0 for white space, capitals as small letters."""
+def running_sum(values: np.ndarray) -> np.ndarray:
+    """Sums of the first 0, 1, ... of some unsigned 64-bit values, modulo 2**64."""
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values, out=sums[1:])
+    return sums
+
+
+def _byte_values(fold_case: bool) -> np.ndarray:
+    """A random value per byte: 0 for white space, and capitals as small letters with ``fold_case``."""
     values = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
-    values[ord("A") : ord("Z") + 1] = values[ord("a") : ord("z") + 1]
+    if fold_case:
+        values[ord("A") : ord("Z") + 1] = values[ord("a") : ord("z") + 1]
     values[list(b" \t\n\v\f\r")] = 0
     return values
 
 
-_VALUES = _byte_values()
+_FOLDED, _EXACT = _byte_values(True), _byte_values(False)
 
 
 def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -74,7 +82,7 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int,
         row = stop
 
 
-def hash_words(data: np.ndarray, offsets: np.ndarray) -> Groups:
+def hash_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = True) -> Groups:
     """64-bit hashes of the words between each two offsets."""
     if not len(data):
         return Groups(np.empty(0, np.uint64), np.zeros(len(offsets), np.int64))
@@ -87,7 +95,7 @@ def hash_words(data: np.ndarray, offsets: np.ndarray) -> Groups:
         return Groups(np.empty(0, np.uint64), np.zeros(len(offsets), np.int64))
     low, high = _powers(_BASE, len(data))
     scaled = np.multiply.outer(high, low).ravel()[: len(data)]
-    scaled *= _VALUES[data.astype(np.intp)]  # far faster than by bytes
+    scaled *= (_FOLDED if fold_case else _EXACT)[data.astype(np.intp)]  # far faster than by bytes
     low, high = _powers(pow(_BASE, -1, 1 << 64), len(data))
     sums = np.add.reduceat(scaled, start) * low[start & 1023] * high[start >> 10]
     return Groups(mix(sums), np.searchsorted(start, offsets))

@@ -8,8 +8,8 @@ import pytest
 
 from shiftlens.llm.code_search import nearest_codes
 from shiftlens.llm.decontamination import find_items
-from shiftlens.llm.line_dedup import drop_repeated_lines
-from shiftlens.llm.near_duplicates import near_duplicates
+from shiftlens.llm.line_dedup import drop_repeated_lines, split_lines
+from shiftlens.llm.near_duplicates import near_duplicates, sketches
 
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 
@@ -94,3 +94,16 @@ def test_nearest_codes(spark):
             (n, *pair) for n, pair in enumerate(near, 1)
         ]
     assert nearest_codes(table.limit(0), table).count() == 0
+
+
+@pytest.mark.parametrize("hashed", ["lines", "documents"])
+def test_equal_texts_have_one_hash_wherever_they_stand(spark, texts, hashed):
+    copy = "The very same seven words stand here"
+    rows = [(i, t) for i, t in texts[:40] if t] + [(7000 + i, copy) for i in range(5)]
+    rows = [row for pair in zip(rows, [(8000 + i, copy) for i in range(len(rows))]) for row in pair]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    if hashed == "lines":
+        found = split_lines(docs, np.zeros(1 << 22, np.uint8), 1, 80)
+    else:
+        found = sketches(docs, 3)
+    assert found.filter("doc_id >= 8000").select("same").distinct().count() == 1
