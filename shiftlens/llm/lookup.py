@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -43,19 +45,35 @@ def may_hold(slots: np.ndarray, key: Column) -> Column:
     return test(F.coalesce(slot(key), F.lit(0)))
 
 
-def left_join(table: DataFrame, key: str, few: DataFrame) -> DataFrame:
+def fresh_name(table: DataFrame, name: str) -> str:
+    """A column name that ``table`` does not have, ``name`` with underscores in front."""
+    taken = {column.lower() for column in table.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
+def left_join(
+    table: DataFrame, key: str, few: DataFrame, change: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Left join on ``key`` that only moves the rows of ``table`` that may have a partner.
 
-    ``few`` has one row at most for each key. It is read twice and should be a written table.
+    ``few`` has one row at most for each key. It is read twice and should be a written table. ``change``
+    works on the moved rows alone, after the join.
     """
-    hashed = F.xxhash64(key)
+    hashed, partner = F.xxhash64(key), fresh_name(table, "partner")
     slots = used_slots(few.select(hashed.alias("slot")), "slot")
-    partners = few.withColumnRenamed(key, "_key")
-    near = table.filter(may_hold(slots, hashed)).join(partners, F.col(key).eqNullSafe(F.col("_key")), "left").drop("_key")
+    partners = few.withColumnRenamed(key, partner)
+    near = table.filter(may_hold(slots, hashed)).join(partners, F.col(key).eqNullSafe(F.col(partner)), "left").drop(partner)
+    near = change(near) if change else near
     return near.unionByName(table.filter(~may_hold(slots, hashed)), allowMissingColumns=True)
 
 
 def without(table: DataFrame, key: str, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``table`` whose ``key`` is not among the distinct ones of ``unwanted``, a written table."""
-    found = left_join(table, key, unwanted.select(key, F.lit(True).alias("_unwanted")))
-    return found.filter(F.col("_unwanted").isNull()).select(*table.columns)
+    """The rows of ``table`` whose ``key`` is not among the distinct ones of ``unwanted``, a written table.
+
+    A null key is never unwanted.
+    """
+    mark = fresh_name(table, "unwanted")
+    found = left_join(table, key, unwanted.filter(F.col(key).isNotNull()).select(key, F.lit(True).alias(mark)))
+    return found.filter(F.col(mark).isNull()).select(*table.columns)
