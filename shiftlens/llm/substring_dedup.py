@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from shiftlens.llm.lookup import fresh_name, left_join
 from shiftlens.llm.texthash import hash_shingles, hash_words, slices
@@ -28,6 +29,7 @@ from shiftlens.session import materialize
 SLOT_BITS = 27
 BUCKET_BYTES = 1 << 23
 _SLICE = 1 << 22
+_WIDTH = 5  # bytes of a hash that are sent
 _INDEXED, _REPEATED = np.uint64(1), np.uint64(2)
 
 
@@ -39,11 +41,21 @@ def _merge(hashes: np.ndarray) -> np.ndarray:
     return np.where(np.diff(new, append=len(hashes)) > 1, merged | _REPEATED, merged)
 
 
+def _pack(hashes: np.ndarray) -> bytes:
+    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_WIDTH].tobytes()
+
+
+def _unpack(parts: list[bytes]) -> np.ndarray:
+    packed = np.frombuffer(b"".join(parts), np.uint8).reshape(-1, _WIDTH)
+    return np.pad(packed, ((0, 0), (0, 8 - _WIDTH))).view("<u8").ravel()
+
+
 def shared_blocks(docs: DataFrame, block: int) -> np.ndarray:
     """A bit for each slot of a block hash: whether an indexed block of that hash also occurs elsewhere."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     # A power of two, so that each bucket has slots of its own.
     bits = min(max(int(size // BUCKET_BYTES).bit_length(), 3), SLOT_BITS - 3)
+    rest = 8 * _WIDTH - 2  # bits of a hash that are sent beside the number of its bucket
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -52,17 +64,18 @@ def shared_blocks(docs: DataFrame, block: int) -> np.ndarray:
                 if not len(blocks.values):
                     continue
                 place = np.arange(len(blocks.values)) - np.repeat(blocks.first[:-1], np.diff(blocks.first))
-                hashes = _merge(blocks.values & ~np.uint64(3) | (place % block == 0).astype(np.uint64))
-                cuts = np.searchsorted(hashes >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
+                known = blocks.values >> np.uint64(64 - bits - rest) << np.uint64(2)
+                hashes = _merge(known | (place % block == 0).astype(np.uint64))
+                cuts = np.searchsorted(hashes >> np.uint64(rest + 2), np.arange((1 << bits) + 1, dtype=np.uint64))
                 full = np.flatnonzero(np.diff(cuts))
-                parts = [hashes[cuts[i] : cuts[i + 1]].tobytes() for i in full]
+                parts = [_pack(hashes[cuts[i] : cuts[i + 1]]) for i in full]
                 yield pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), pa.array(parts, pa.binary())], ["bucket", "hashes"])
 
     def compare(group: pa.Table) -> pa.Table:
-        hashes = _merge(np.frombuffer(b"".join(group.column("hashes").to_pylist()), np.uint64))
+        hashes = _merge(_unpack(group.column("hashes").to_pylist()))
         found = hashes[hashes & np.uint64(3) == _INDEXED | _REPEATED]
         flags = np.zeros(1 << (SLOT_BITS - bits), bool)
-        flags[(found >> np.uint64(64 - SLOT_BITS)) & np.uint64(len(flags) - 1)] = True
+        flags[found >> np.uint64(rest + 2 - SLOT_BITS + bits)] = True
         return pa.table({"bucket": group.column("bucket")[:1], "flags": pa.array([np.packbits(flags).tobytes()], pa.binary())})
 
     sent = docs.select("text").mapInArrow(send, "bucket int, hashes binary")
@@ -102,15 +115,15 @@ def repeated_passages(docs: DataFrame, length: int = 13) -> DataFrame:
                     continue
                 head, text, place = head[near], text[near], place[near]
                 columns = [batch.column("doc_id").take(pa.array(row + text)), pa.array(place, pa.int32())]
-                columns += [pa.array(blocks.values[at].view(np.int64)) for at in (head, head + length - block)]
+                # The runs at both ends of a window cover it, so together they stand for it. 96 bits will do.
+                columns.append(pa.array(blocks.values[head].view(np.int64)))
+                columns.append(pa.array(blocks.values[head + length - block].astype(np.uint32).view(np.int32)))
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "place", "head", "tail"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    # The runs at both ends of a window cover it, so together they stand for it.
-    windows = materialize(docs.mapInArrow(read, f"doc_id {id_type}, place int, head long, tail long"), "windows")
-    firsts = windows.groupBy("head", "tail").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last"))
-    firsts = firsts.filter("source < last").select("head", "tail", "source")
-    repeats = windows.join(firsts, ["head", "tail"]).filter("source < doc_id")
+    windows = docs.mapInArrow(read, f"doc_id {id_type}, place int, head long, tail int")
+    source = F.min("doc_id").over(Window.partitionBy("head", "tail"))
+    repeats = windows.withColumn("source", source).filter("source < doc_id")
 
     @F.arrow_udf("array<struct<first: int, stop: int>>")
     def join_up(places: pa.Array) -> pa.Array:
