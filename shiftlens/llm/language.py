@@ -23,12 +23,12 @@ class LanguageModel:
 
 
 def learn_languages(
-    labelled: DataFrame, sample_size: int = 4000, max_chars: int = 20_000, lost: float = 0.001
+    labelled: DataFrame, sample_size: int = 4000, max_chars: int = 20_000, wrong: float = 0.5
 ) -> LanguageModel:
     """Fit on a sample of about ``sample_size`` rows with a ``lang`` and at most ``max_chars`` characters.
 
-    A further sample of the same size sets the rejection threshold: the score under which a share of
-    ``lost`` of the rightly predicted texts falls. Rows with a null text or language are not used;
+    A further sample of the same size sets the rejection threshold: the highest score under which a share of
+    ``wrong`` of the predictions, or more, is false. Where none are false, nothing is rejected. Rows with a null text or language are not used;
     without usable rows the model knows no language and finds every text undetermined.
     """
     usable = labelled.filter(F.col("lang").isNotNull() & F.length("text").between(1, max_chars))
@@ -40,8 +40,10 @@ def learn_languages(
     if len(check) and len(model.classes) > 1:
         found = model.posteriors(pa.array(check.text, pa.string()))
         right = np.array(model.classes)[found.argmax(1)] == check.lang.to_numpy()
-        if right.any():
-            threshold = float(np.quantile(found.max(1)[right], lost, method="lower"))
+        order = found.max(1).argsort(kind="stable")
+        false = np.flatnonzero(np.cumsum(~right[order]) >= wrong * np.arange(1, len(order) + 1))
+        if len(false):
+            threshold = float(np.nextafter(found.max(1)[order[false[-1]]], 2))
     return LanguageModel(model, threshold)
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shiftlens.llm.lookup import SLOTS, is_used, left_join, may_hold, used_slots
 from shiftlens.llm.texthash import Groups, distinct, hash_words, mix, running_sum, slices
+from shiftlens.llm.texts import read_texts
 from shiftlens.session import materialize
 
 _COUNTERS, _BLOCK = 1 << 22, 1 << 16
@@ -33,7 +34,8 @@ def word_rarity(docs: DataFrame) -> np.ndarray:
         for batch in batches:
             for _, data, offsets in slices(batch.column("text")):
                 words = hash_words(data, offsets).values
-                total += np.bincount((words & np.uint64(_COUNTERS - 1)).astype(np.int64), minlength=_COUNTERS)
+                found, n = np.unique((words & np.uint64(_COUNTERS - 1)).astype(np.int64), return_counts=True)
+                total[found] += n
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(total[seen])], ["slot", "n"])
 
@@ -58,8 +60,8 @@ def line_starts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return cuts, text, np.arange(len(text)) - np.searchsorted(cuts, offsets[text])
 
 
-def split_lines(docs: DataFrame, rarity: np.ndarray, least_words: int, percent: int) -> DataFrame:
-    """Lines of at least ``least_words`` different words, with ``doc_id`` and ``line``.
+def split_lines(docs: DataFrame, rarity: np.ndarray, percent: int) -> DataFrame:
+    """Lines that have words, with ``doc_id`` and ``line``.
 
     ``same`` is a hash of the set and ``n`` its size. Each word flips one of the 64 ``bits``. ``words`` are
     those a similar line must share one of, less those found nowhere else. Similar lines most likely agree
@@ -75,7 +77,7 @@ def split_lines(docs: DataFrame, rarity: np.ndarray, least_words: int, percent:
                 rank = rarity[(words.values & np.uint64(_COUNTERS - 1)).astype(np.int64)].astype(np.uint64)
                 sets = distinct(Groups((rank << np.uint64(32) | short) << np.uint64(20), words.first))
                 n = np.diff(sets.first)
-                at = np.flatnonzero(n >= least_words)
+                at = np.flatnonzero(n)
                 if not len(at):
                     continue
                 sums = running_sum(mix(sets.values + np.uint64(1)))
@@ -143,18 +145,18 @@ def whole_lines(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return found.join(wanted, "at", "left_semi").dropDuplicates(["at"])
 
 
-def repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 5, crowd: int = 8) -> DataFrame:
+def repeated_lines(docs: DataFrame, percent: int = 80, crowd: int = 8) -> DataFrame:
     """``doc_id`` and the numbers of its lines, from 0, that an earlier line makes superfluous.
 
     Lines are ordered by ``doc_id`` and number; null ids come first. A line goes if its word set equals
     that of an earlier line or has a Jaccard similarity of ``percent`` or more with it, whether that
-    line stays or not. Lines of fewer than ``least_words`` different words are too short to tell and stay.
+    line stays or not. Lines without words stay.
 
     Where ``crowd`` or more lines share a key of two words, they are first compared with the
     earliest of them. Lines settled so seek no further partner, so variants of one line that fill much
     of the corpus are not compared pair by pair.
     """
-    lines = materialize(split_lines(docs, word_rarity(docs), least_words, percent), "lines")
+    lines = materialize(split_lines(docs, word_rarity(docs), percent), "lines")
     at = F.struct("doc_id", "line").alias("at")
     # Of equal sets only the first goes on. Those that occur once, which are most, need not be moved to tell.
     repeated = used_slots(lines.groupBy("same").count().filter("count > 1"), "same")
@@ -206,13 +208,14 @@ def repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 5, cro
     return gone.groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("lines"))
 
 
-def drop_repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 5) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``docs`` without the lines that ``repeated_lines`` finds, whose numbers are in ``removed_lines``.
 
     A null text stays null. Rows that share a ``doc_id`` should have the same text. A column named
     ``removed_lines`` is replaced.
     """
-    removed = materialize(repeated_lines(docs, percent, least_words).withColumnRenamed("lines", "_lines"), "removed-lines")
+    docs = docs.drop("removed_lines")
+    removed = materialize(repeated_lines(docs, percent).withColumnRenamed("lines", "removed_lines"), "removed-lines")
 
     @F.arrow_udf("string")
     def without(texts: pa.Array, lines: pa.Array) -> pa.Array:
@@ -222,13 +225,10 @@ def drop_repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 5
             out.append("\n".join(x for i, x in enumerate(text.split("\n")) if i not in gone) if gone and text else text)
         return pa.array(out, pa.string())
 
-    joined = left_join(docs, "doc_id", removed)
-    joined = joined.withColumn("text", without("text", "_lines"))
-    lines = F.coalesce("_lines", F.array().cast("array<int>"))
-    return joined.withColumn("removed_lines", lines).drop("_lines")
+    joined = left_join(docs, "doc_id", removed, lambda near: near.withColumn("text", without("text", "removed_lines")))
+    return joined.withColumn("removed_lines", F.coalesce("removed_lines", F.array().cast("array<int>")))
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its text as left by the removal of repeated lines."""
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    return drop_repeated_lines(docs)
+    return drop_repeated_lines(read_texts(spark, tables_dir))

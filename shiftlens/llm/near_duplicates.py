@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shiftlens.llm.lookup import may_hold, used_slots
 from shiftlens.llm.texthash import Groups, distinct, hash_shingles, hash_words, mix, running_sum, slices
+from shiftlens.llm.texts import read_texts
 from shiftlens.session import materialize
 
 REGISTERS, ROWS = 96, 4
@@ -30,7 +31,7 @@ _RANK = mix(np.arange(1, REGISTERS * REGISTERS + 1, dtype=np.uint64)).argsort().
 
 
 def sketch(shingles: Groups) -> np.ndarray:
-    """Registers of each group's distinct 44-bit values; zeros for an empty group."""
+    """Registers of each group's distinct values; zeros for an empty group."""
     groups = len(shingles.first) - 1
     owner = np.repeat(np.arange(groups), np.diff(shingles.first))
     hashes = mix(shingles.values + np.uint64(1))
@@ -79,7 +80,7 @@ def sketches(docs: DataFrame, size: int) -> DataFrame:
     def describe(texts: pa.Array) -> pa.Array:
         counts, sums, registers, parity = [], [], [], []
         for _, data, offsets in slices(texts):
-            shingles = distinct(hash_shingles(hash_words(data, offsets), size))
+            shingles = distinct(hash_shingles(hash_words(data, offsets), size), whole=True)
             total = running_sum(mix(shingles.values + np.uint64(7)))
             counts.append(np.diff(shingles.first))
             sums.append(mix(total[shingles.first[1:]] - total[shingles.first[:-1]]).view(np.int64))
@@ -128,7 +129,7 @@ def is_similar(left: str, right: str, size: int, percent: int) -> Column:
 
     def sets(texts: pa.Array) -> Iterator[np.ndarray]:
         for _, data, offsets in slices(texts):
-            found = distinct(hash_shingles(hash_words(data, offsets), size))
+            found = distinct(hash_shingles(hash_words(data, offsets), size), whole=True)
             yield from (found[i] for i in range(len(offsets) - 1))
 
     @F.arrow_udf("boolean")
@@ -231,4 +232,4 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, margin: f
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of the documents: three-word shingles, similarity of 85 % or more."""
-    return near_duplicates(spark.read.parquet(f"{tables_dir}/documents.parquet"), size=3, percent=85)
+    return near_duplicates(read_texts(spark, tables_dir), size=3, percent=85)

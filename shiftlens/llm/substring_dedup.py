@@ -28,7 +28,7 @@ from shiftlens.session import materialize
 
 SLOT_BITS = 27
 BUCKET_BYTES = 1 << 23
-_SLICE = 1 << 22
+_SLICE = 1 << 20
 _WIDTH = 5  # bytes of a hash that are sent
 _INDEXED, _REPEATED = np.uint64(1), np.uint64(2)
 

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES, SLICE_ROWS = 1 << 19, 1 << 13
+SLICE_BYTES, SLICE_ROWS = 1 << 19, 1 << 11
 _BASE = 0x9E3779B97F4A7C15
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
@@ -119,12 +119,15 @@ def hash_shingles(words: Groups, size: int) -> Groups:
     return Groups(mix(total), np.searchsorted(at, words.first))
 
 
-def distinct(groups: Groups) -> Groups:
-    """The sorted distinct values of each group, as their upper 44 bits."""
+def distinct(groups: Groups, whole: bool = False) -> Groups:
+    """The sorted distinct values of each group, as their upper 44 bits unless ``whole``.
+
+    44 bits do for lines. Among the millions of shingles of a very long text, some would coincide.
+    """
     count = np.diff(groups.first)
-    values = groups.values >> np.uint64(20)
+    values = groups.values if whole else groups.values >> np.uint64(20)
     owner = np.repeat(np.arange(len(count), dtype=np.uint64), count)
-    if len(count) <= 1 << 20:
+    if not whole:
         # One sort of owner and value together is far faster than a sort by two keys.
         both = np.sort(owner << np.uint64(44) | values)
         both = both[np.concatenate([[True], both[1:] != both[:-1]])] if len(both) else both
@@ -132,6 +135,7 @@ def distinct(groups: Groups) -> Groups:
     else:
         order = np.lexsort((values, owner))
         owner, values = owner[order], values[order]
-        new = np.concatenate([[True], (values[1:] != values[:-1]) | (owner[1:] != owner[:-1])])
+        new = np.ones(len(values), bool)
+        new[1:] = (values[1:] != values[:-1]) | (owner[1:] != owner[:-1])
         owner, values = owner[new], values[new]
     return Groups(values, np.searchsorted(owner, np.arange(len(count) + 1, dtype=np.uint64)))

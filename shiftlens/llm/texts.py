@@ -7,11 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 BATCH_BYTES = 8 << 20
 
 
-def read_texts(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
-    """``doc_id``, ``text`` and ``columns`` of the documents table.
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs`` as they are. From here on in the session, texts go to Python in batches of at most 8 MB.
 
-    Texts go to Python in batches of at most 8 MB from here on in the session, so that very long ones
-    do not add up in a worker's memory.
+    Very long texts so do not add up in a worker's memory.
     """
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
-    return spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text", *columns)
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return docs
+
+
+def read_texts(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """``doc_id``, ``text`` and ``columns`` of the documents table, in small batches."""
+    return in_small_batches(spark.read.parquet(f"{tables_dir}/documents.parquet")).select("doc_id", "text", *columns)

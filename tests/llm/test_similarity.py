@@ -55,10 +55,9 @@ def test_repeated_lines(spark, texts):
         kept = []
         for line in (text or "").split("\n"):
             found = set(words(line))
-            if len(found) < 5 or not any(similar(found, other, 80) for other in seen):
+            if not any(similar(found, other, 80) for other in seen):
                 kept.append(line)
-            if len(found) >= 5:
-                seen.append(found)
+            seen.append(found)
         want[i] = None if text is None else "\n".join(kept)
     got = drop_repeated_lines(docs)
     assert got.columns == ["doc_id", "text", "line", "removed_lines"]
@@ -103,7 +102,7 @@ def test_equal_texts_have_one_hash_wherever_they_stand(spark, texts, hashed):
     rows = [row for pair in zip(rows, [(8000 + i, copy) for i in range(len(rows))]) for row in pair]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     if hashed == "lines":
-        found = split_lines(docs, np.zeros(1 << 22, np.uint8), 1, 80)
+        found = split_lines(docs, np.zeros(1 << 22, np.uint8), 80)
     else:
         found = sketches(docs, 3)
     assert found.filter("doc_id >= 8000").select("same").distinct().count() == 1

@@ -94,3 +94,30 @@ def test_mixing_meets_its_targets(spark, sf, odd):
     assert (rows.rate >= 0).all()
     assert apply_rates(odd, domains, rates).filter("rate is null or copies is null").count() == 0
     assert fit_rates(docs.limit(0), domains, balanced).errors == []
+
+
+def test_mixing_comes_as_close_as_it_can_to_targets_out_of_reach(spark, tiny):
+    import pyarrow as pa
+
+    docs = spark.read.parquet(f"{tiny}/documents.parquet").select("text").filter("length(text) > 0")
+    domains, seen = learn_domains(domain_examples(spark, tiny)), []
+
+    def targets(now):
+        seen.append((now, {c: tokens * (9 if i == 0 else 0.01) for i, (c, tokens) in enumerate(now.items())}))
+        return seen[0][1]
+
+    with pytest.warns(UserWarning, match="cannot all be met"):
+        rates = fit_rates(docs, domains, targets, most=4.0)
+    texts = docs.toPandas().text
+    shares, tokens = domains.posteriors(pa.array(texts)), texts.str.split().str.len().to_numpy()
+    now, wanted = (np.array(list(x.values())) for x in seen[0])
+
+    def error(r):
+        return (((tokens * r) @ shares - wanted) ** 2 / now).sum()
+
+    best = np.ones(len(texts))
+    for _ in range(20_000):  # plain steps, document by document
+        best = np.clip(best - shares @ (((tokens * best) @ shares - wanted) / now), 0, 4)
+    found = rates(shares)
+    assert 0 <= found.min() and found.max() <= 4
+    assert error(best) * 0.99 <= error(found) <= error(best) * 1.02
