@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 
 
 def in_small_batches(docs: DataFrame) -> DataFrame:
-    """``docs`` as they are. From here on in the session, texts go to Python in batches of at most 8 MB.
+    """``docs`` as they are. From here on in the session, texts go to Python in batches of at most 4 MB.
 
     Very long texts so do not add up in a worker's memory.
     """
