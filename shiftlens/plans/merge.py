@@ -1,21 +1,21 @@
-"""Keyed merges and a partition-rewriting merge writer for Parquet tables.
-
-The merge rules are pure functions of two DataFrames. ``PartitionedTable``
-persists them on plain Parquet: it reads only the partitions the updates
-touch, merges, materialises the result in a staging folder (which also cuts
-the lineage, since a plan may not overwrite what it reads) and then
-overwrites exactly those partitions. Every rule is idempotent, so a job that
-dies half-way through the final overwrite converges when run again.
+"""Keyed merges, and Parquet tables that survive a writer killed at any moment.
+
+The merge rules are pure functions of two DataFrames. The tables persist their results without ever
+changing a stored file: a write adds folders of a new version, and then one small commit file, put in place by an
+atomic rename, says which folders make up the table from now on. Before that moment readers see the old
+table, after it the new one, and what a killed write left behind is never read. A reader keeps the version it began with.
+Folders of earlier versions stay until the storage's own retention removes them.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from typing import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def upsert(target: DataFrame, updates: DataFrame, key: list[str]) -> DataFrame:
@@ -34,15 +34,13 @@ def latched_upsert(target: DataFrame, updates: DataFrame, key: list[str], frozen
     return upsert(target, updates.join(settled, key, "left_anti"), key)
 
 
-class PartitionedTable:
-    """A Parquet table partitioned by one column and maintained by keyed merges."""
+class VersionedTable:
+    """Folders of Parquet files, and numbered commits that each list the folders in force."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: list[str], partition: str):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
-        self.path = path
+        self.path = path.rstrip("/")
         self.schema = schema
-        self.key = key
-        self.partition = partition
 
     def _hadoop_path(self, path: str):
         jvm = self.spark.sparkContext._jvm
@@ -50,20 +48,67 @@ class PartitionedTable:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(conf), p
 
+    def _commits(self) -> list[int]:
+        fs, folder = self._hadoop_path(f"{self.path}/_commits")
+        names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+        return sorted(int(name[:-5]) for name in names if name.endswith(".json") and name[:-5].isdigit())
+
+    def _folders(self) -> dict[str, str]:
+        """The folder in force for each partition."""
+        commits = self._commits()
+        if not commits:
+            return {}
+        fs, file = self._hadoop_path(f"{self.path}/_commits/{commits[-1]:010d}.json")
+        stream = fs.open(file)
+        try:
+            return json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def _publish(self, folders: dict[str, str]) -> None:
+        """Put the next commit in place; fails if another writer was faster."""
+        number = max(self._commits(), default=0) + 1
+        fs, draft = self._hadoop_path(f"{self.path}/_commits/{uuid.uuid4().hex}.draft")
+        stream = fs.create(draft)
+        stream.write(json.dumps(folders).encode())
+        stream.close()
+        jvm, gateway = self.spark.sparkContext._jvm, self.spark.sparkContext._gateway
+        hadoop = jvm.org.apache.hadoop.fs
+        files = hadoop.FileContext.getFileContext(draft.toUri(), self.spark.sparkContext._jsc.hadoopConfiguration())
+        never_overwrite = gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+        files.rename(draft, hadoop.Path(f"{self.path}/_commits/{number:010d}.json"), never_overwrite)
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        schema = StructType([*self.schema.fields, StructField("version", StringType())])
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(*self.schema.fieldNames())
+
     def exists(self) -> bool:
-        fs, p = self._hadoop_path(self.path)
-        return fs.exists(p)
+        return bool(self._commits())
 
     def read(self) -> DataFrame:
         """Current content; an empty frame with the table's schema before the first write."""
-        if not self.exists():
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.fieldNames())
+        return self._read(list(self._folders().values()))
+
+
+class PartitionedTable(VersionedTable):
+    """A Parquet table partitioned by one column and maintained by keyed merges."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: list[str], partition: str):
+        super().__init__(spark, path, schema)
+        self.key = key
+        self.partition = partition
 
-    def _write(self, rows: DataFrame, path: str, **options: str) -> None:
+    def _write(self, rows: DataFrame, version: str) -> dict[str, str]:
+        """Write ``rows`` as folders of a version, which are not yet in force."""
         # Rebalanced by date: a small date ends up in one file, a large one is split over several writers.
-        laid_out = rows.hint("rebalance", F.col(self.partition))
-        laid_out.write.mode("overwrite").options(**options).partitionBy(self.partition).parquet(path)
+        laid_out = rows.hint("rebalance", F.col(self.partition)).withColumn("version", F.lit(version))
+        laid_out.write.mode("append").partitionBy(self.partition, "version").parquet(self.path)
+        fs, pattern = self._hadoop_path(f"{self.path}/{self.partition}=*/version={version}")
+        names = [f.getPath().getParent().getName() for f in fs.globStatus(pattern) or []]
+        return {name: f"{name}/version={version}" for name in names}
 
     def merge(
         self,
@@ -77,26 +122,16 @@ class PartitionedTable:
         leave without rows.
         """
         updates = updates.select(*self.schema.fieldNames())
-        if not self.exists():
-            # Nothing to merge with: the rule applied to an empty table is written directly.
-            self._write(rule(self.spark.createDataFrame([], self.schema), updates), self.path)
-            return
-        touched = updates.select(self.partition)
-        touched = (touched if partitions is None else touched.union(partitions)).distinct()
-        existing = self.read().join(touched, self.partition, "left_semi")
-        merged = rule(existing, updates)
-        staging = f"{self.path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
-        self._write(merged, staging)
-        staged = self.spark.read.schema(self.schema).parquet(staging).select(*self.schema.fieldNames())
-        if partitions is not None:
-            # Overwriting by partition leaves those without new rows as they are, so they are emptied one by one.
-            stored = self.read().select(self.partition).join(touched, self.partition, "left_semi").distinct()
-            for row in stored.join(staged.select(self.partition), self.partition, "left_anti").collect():
-                nothing = self.spark.createDataFrame([], self.schema).drop(self.partition)
-                nothing.write.mode("overwrite").parquet(f"{self.path}/{self.partition}={row[0]}")
-        self._write(staged, self.path, partitionOverwriteMode="dynamic")
-        fs, p = self._hadoop_path(staging)
-        fs.delete(p, True)
+        stored = self._folders()
+        touched: set[str] = set()
+        if stored:
+            values = updates.select(self.partition)
+            values = (values if partitions is None else values.union(partitions)).distinct()
+            value = F.coalesce(F.col(self.partition).cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__"))
+            touched = {f"{self.partition}={row[0]}" for row in values.select(value).collect()}
+        existing = self._read([folder for name, folder in stored.items() if name in touched])
+        written = self._write(rule(existing, updates), uuid.uuid4().hex)
+        self._publish({name: folder for name, folder in stored.items() if name not in touched} | written)
 
     def replace(self, rows: DataFrame, scope: DataFrame) -> None:
         """Make ``rows`` the whole content within ``scope``: partition values, or combinations with other columns."""
@@ -116,26 +151,10 @@ class PartitionedTable:
         self.merge(updates, lambda t, u: latched_upsert(t, u, self.key, frozen))
 
 
-class SnapshotTable:
+class SnapshotTable(VersionedTable):
     """A small unpartitioned table rewritten whole (control rows, settings)."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self.spark = spark
-        self.path = path
-        self.schema = schema
-
     def write(self, df: DataFrame) -> None:
-        staging = f"{self.path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(staging)
-        self.spark.read.schema(self.schema).parquet(staging).write.mode("overwrite").parquet(self.path)
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(staging)
-        p.getFileSystem(conf).delete(p, True)
-
-    def exists(self) -> bool:
-        p = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        folder = f"version={uuid.uuid4().hex}"
+        df.select(*self.schema.fieldNames()).write.parquet(f"{self.path}/{folder}")
+        self._publish({"": folder})

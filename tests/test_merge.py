@@ -2,10 +2,11 @@
 
 from datetime import date, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from shiftlens.plans.facts import ATTENDANCE_FACT, FactStore
-from shiftlens.plans.merge import PartitionedTable, insert_missing, latched_upsert, upsert
+from shiftlens.plans.merge import PartitionedTable, SnapshotTable, VersionedTable, insert_missing, latched_upsert, upsert
 from shiftlens.sources.tables import flat_schema
 
 
@@ -50,7 +51,7 @@ def test_large_date_has_several_writers(spark, tmp_path):
         table.upsert(rows)
     finally:
         spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", advisory)
-    assert len(list((tmp_path / "t" / "d=2026-03-02").glob("*.parquet"))) > 1
+    assert len(list((tmp_path / "t" / "d=2026-03-02").rglob("*.parquet"))) > 1
     assert table.read().count() == 40_000
 
 
@@ -60,3 +61,57 @@ def test_replace_empties_dates_without_rows(spark, tmp_path):
     table.upsert(rows)
     table.replace(rows.filter("k = 0"), rows.filter("k < 2").select("d"))
     assert sorted(r.k for r in table.read().collect()) == [0, 2]
+
+
+class Killed(Exception):
+    pass
+
+
+def _kill(monkeypatch, step):
+    """Let the writer die before or after a step."""
+    owner, name, after = step
+    whole = getattr(owner, name)
+
+    def dying(*args):
+        if after:
+            whole(*args)
+        raise Killed
+
+    monkeypatch.setattr(owner, name, dying)
+
+
+STEPS = [(PartitionedTable, "_write", False), (PartitionedTable, "_write", True), (VersionedTable, "_publish", False)]
+
+
+@pytest.mark.parametrize("step", STEPS)
+def test_killed_merge_loses_no_row(spark, tmp_path, monkeypatch, step):
+    table = PartitionedTable(spark, str(tmp_path / "t"), flat_schema("k bigint, n bigint, d date"), ["k"], "d")
+    rows = spark.sql("select id k, 0L n, date_add(date'2026-03-02', int(id % 3)) d from range(9)")
+    table.upsert(rows)
+    held = table.read()
+    changed = rows.filter("k < 2").withColumn("n", F.lit(1))
+    with monkeypatch.context() as patch, pytest.raises(Killed):
+        _kill(patch, step)
+        table.upsert(changed)
+    assert sorted((r.k, r.n) for r in table.read().collect()) == [(k, 0) for k in range(9)]
+    table.upsert(changed)
+    assert sorted((r.k, r.n) for r in table.read().collect()) == [(0, 1), (1, 1)] + [(k, 0) for k in range(2, 9)]
+    assert {r.n for r in held.collect()} == {0}
+
+
+def test_killed_control_write_keeps_the_sites(spark, tmp_path, monkeypatch):
+    table = SnapshotTable(spark, str(tmp_path / "t"), flat_schema("site_id string"))
+    table.write(spark.sql("select string(id) site_id from range(6)"))
+    with monkeypatch.context() as patch, pytest.raises(Killed):
+        _kill(patch, (VersionedTable, "_publish", False))
+        table.write(spark.sql("select 'x' site_id"))
+    assert table.read().count() == 6
+
+
+def test_second_writer_of_one_commit_fails(spark, tmp_path, monkeypatch):
+    table = SnapshotTable(spark, str(tmp_path / "t"), flat_schema("k string"))
+    table.write(spark.sql("select 'a' k"))
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="exist"):
+        patch.setattr(VersionedTable, "_commits", lambda self: [])
+        table.write(spark.sql("select 'b' k"))
+    assert [r.k for r in table.read().collect()] == ["a"]
