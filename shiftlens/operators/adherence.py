@@ -318,3 +318,27 @@ def missing_adherence_containers(shifts: DataFrame, adherence_spans: DataFrame)
         F.count_if(F.col("stop").isNull()).cast("bigint").alias("missing"),
         F.count_if(F.col("stop") < day_end("run_date")).cast("bigint").alias("partial_only"),
     )
+
+
+def adherence_feed_check(delivered: DataFrame, derived: DataFrame, slack_seconds: int = 60) -> DataFrame:
+    """Employee days whose delivered adherence spans disagree with schedule and activity.
+
+    Both sides are summed per container, inside and outside shifts, in and out of adherence. A day counts if
+    either sum differs by more than ``slack_seconds``; a side without spans has 0.
+    """
+    from shiftlens.operators.snapshots import CONTAINER, latest_snapshot
+
+    inside = in_adherence(F.col("scheduled_sk"), F.col("actual_sk"))
+    seconds = F.coalesce(span_seconds("start", "stop"), F.lit(0))
+
+    def summed(spans: DataFrame, side: str) -> DataFrame:
+        return spans.groupBy(*CONTAINER).agg(
+            F.sum(F.when(inside, seconds).otherwise(0)).cast("bigint").alias(f"{side}_in"),
+            F.sum(F.when(inside, 0).otherwise(seconds)).cast("bigint").alias(f"{side}_out"),
+        )
+
+    sides = ["delivered_in", "delivered_out", "derived_in", "derived_out"]
+    both = summed(latest_snapshot(delivered), "delivered").join(summed(derived, "derived"), CONTAINER, "full")
+    both = both.select(*CONTAINER, *(F.coalesce(c, F.lit(0)).alias(c) for c in sides))
+    off = [F.abs(F.col(f"delivered_{k}") - F.col(f"derived_{k}")) > slack_seconds for k in ("in", "out")]
+    return both.filter(off[0] | off[1])

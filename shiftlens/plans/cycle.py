@@ -6,20 +6,28 @@ Nothing after a run date's cutoff counts: the end of that day or, for the curren
 
 from __future__ import annotations
 
+import os
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftlens.config import DEFAULT, EngineConfig
-from shiftlens.functions import ntz_literal
-from shiftlens.operators import control
-from shiftlens.plans.facts import FactStore, current_control
+from shiftlens.functions import attendance_key, ntz_literal
+from shiftlens.operators import adherence as adh
+from shiftlens.operators import attendance as att
+from shiftlens.operators import control, feeds, identity, roster
+from shiftlens.operators.snapshots import CONTAINER, latest_fetch
+from shiftlens.plans.facts import FactStore, current_control, write_adherence, write_attendance
 from shiftlens.plans.pipeline import refresh_facts, resolved_config, roster_of
+from shiftlens.plans.reply_facts import ReplyFacts
+from shiftlens.session import materialize, new_run_dir
 from shiftlens.sources.tables import Tables
 
 # The middle of the last delivered day, so that the cycle has both ended and running shifts to judge.
 MIDDAY = DEFAULT.with_(as_of=datetime(2026, 4, 5, 13, 20))
+# After the latest of the late deliveries.
+LATE = DEFAULT.with_(as_of=datetime(2026, 4, 16))
 
 
 def opened_store(spark: SparkSession, t: Tables, root: str | None) -> FactStore:
@@ -89,3 +97,72 @@ def restart_cycle(
         refresh_facts(store, t, roster_of(t, store, windows.select("site_id", "run_date"), cfg), cfg)
         store.control.write(control.run_control_advance(last, cfg.as_of, cfg.max_rerun_days, *limits))
     return stored_facts(store)
+
+
+def merge_reply_facts(
+    spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT, root: str | None = None
+) -> DataFrame:
+    """Bring the stored facts up to date from saved replies, and return them.
+
+    The ledger of feeds decides which sites and run dates are ready: those with a usable reply of every kind the
+    facts rest on. All others keep their stored facts. Replies that cannot be used are set aside with a reason.
+    """
+    root = root or new_run_dir(spark, "merged-replies")
+    t = Tables(spark, tables_dir)
+    store = opened_store(spark, t, os.path.join(root, "stored"))
+    replies = ReplyFacts(spark, os.path.join(root, "replies"), config)
+    replies.land(t.cycle_replies)
+    ready = feeds.ready_days(replies.store.feeds.read())
+    shifts = materialize(replies.shifts.read().join(ready, feeds.SITE_DAY, "left_semi"), "ready-shifts")
+    key = attendance_key("agent", "nominal_date", config.campaign)
+    judged = shifts.withColumns({"session_id": key, "date_proc": F.col("shift_start")})
+    seeds = att.attendance_seed(shifts, config.campaign)
+    write_attendance(store, seeds, att.attendance_verdicts(seeds, judged), config.as_of)
+    totals = adh.adherence_key("agent", "run_date", "nominal_date", config.campaign).alias("session_id")
+    write_adherence(store, judged.select("*", F.lit(config.campaign).alias("campaign")).drop("session_id").select("*", totals), config.as_of)
+    return stored_facts(store)
+
+
+def new_containers(spans: DataFrame, ids: DataFrame, last: DataFrame) -> DataFrame:
+    """Containers fetched since their site's last run; all those of a site that never ran."""
+    since = ids.join(last, "site_id", "left").select("employee_sk", "lasttime")
+    found = latest_fetch(spans).join(since, "employee_sk", "left")
+    return found.filter(F.col("lasttime").isNull() | (F.col("fetched_at") > F.col("lasttime"))).select(*CONTAINER)
+
+
+def late_data_refresh(
+    spark: SparkSession, tables_dir: str, config: EngineConfig = LATE, root: str | None = None
+) -> DataFrame:
+    """Correct the stored facts where data arrived since the last run, without a replay request, and return them.
+
+    Only shifts of employees with new containers are judged and totalled again. The control table notes the run
+    once both facts are written, so a run that was killed does the same work again.
+    """
+    t = Tables(spark, tables_dir)
+    store = opened_store(spark, t, root)
+    last = current_control(store, t.run_control)
+    ids = identity.employees_with_identity(t.employees, t.wfm_users)
+    seen = last.select("site_id", "lasttime")
+    compared = materialize(new_containers(t.adherence_spans, ids, seen), "new-adherence")
+    active = materialize(new_containers(t.actual_spans, ids, seen), "new-activity")
+    built = roster.daily_roster(t.schedule_spans, t.segment_summaries, ids, config.perspective_sk, config.default_state_sk)
+    shifts = materialize(roster.judgeable(built, config.identity_mode), "shifts")
+
+    days = compared.select("employee_sk", F.to_date("container_start").alias("run_date"))
+    restated = shifts.join(days, ["employee_sk", "run_date"], "left_semi")
+    spans = t.adherence_spans.join(compared, CONTAINER, "left_semi")
+    write_adherence(store, adh.adherence_totals(restated, spans, config.campaign), config.as_of)
+
+    touched = shifts.join(active, "employee_sk", "left_semi")
+    activity = t.actual_spans.join(active.select("employee_sk").distinct(), "employee_sk", "left_semi")
+    candidates = att.arrival_candidates(touched, activity, config.default_state_sk, config.band_minutes)
+    replay = att.attendance_replay(att.first_arrival(touched, candidates), config.grace_minutes, config.campaign)
+    verdicts = att.attendance_verdicts(att.attendance_seed(touched, config.campaign), replay)
+    edges = [F.to_date(F.timestamp_add("MINUTE", F.lit(m), F.col("date_proc"))) for m in (-config.band_minutes, config.band_minutes)]
+    reached = verdicts.select("session_id", "employee_sk", F.explode(F.sequence(*edges)).alias("day"))
+    changed = reached.join(active.select("employee_sk", F.to_date("container_start").alias("day")), ["employee_sk", "day"], "left_semi")
+    verdicts = materialize(verdicts.join(changed, "session_id", "left_semi"), "late-verdicts")
+    rows = verdicts.withColumn("date_orig", ntz_literal(config.as_of))
+    store.attendance.latched_upsert(rows, F.col("absent") | F.col("tardy"))
+    store.control.write(last.withColumn("lasttime", ntz_literal(config.as_of)))
+    return stored_facts(store)

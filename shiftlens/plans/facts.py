@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftlens.functions import ntz_literal
+from shiftlens.operators.feeds import SITE_DAY, failed_days, feed_ledger
 from shiftlens.operators.roster import ROSTER_KEY, roster_rejects
 from shiftlens.plans.merge import PartitionedTable, SnapshotTable, insert_missing, latched_upsert
 from shiftlens.session import materialize, new_run_dir
@@ -34,6 +35,9 @@ ROSTER = flat_schema(
     "shift_start timestamp_ntz, shift_stop timestamp_ntz, site_id string, external_id string, "
     "site_agent string, run_date date"
 )
+FEEDS = flat_schema(
+    "site_id string, endpoint string, usable bigint, failed bigint, last_usable timestamp_ntz, run_date date"
+)
 REJECTS = flat_schema("employee_sk string, nominal_date date, site_id string, reason string, run_date date")
 
 
@@ -54,12 +58,25 @@ class FactStore:
             spark, self._p("roster_rejects"), REJECTS, ["run_date", "employee_sk", "nominal_date", "reason"],
             "run_date",
         )
+        self.feeds = PartitionedTable(
+            spark, self._p("feeds"), FEEDS, ["site_id", "run_date", "endpoint"], "run_date"
+        )
         self.control = SnapshotTable(spark, self._p("run_control"), SCHEMAS["run_control"])
 
     def _p(self, name: str) -> str:
         return os.path.join(self.root, name)
 
 
+def record_feeds(store: FactStore, classified: DataFrame) -> None:
+    """Enter all replies known for some days in the ledger of feeds, in place of what it says of these days."""
+    store.feeds.upsert(feed_ledger(classified))
+
+
+def without_failed_days(store: FactStore, rows: DataFrame) -> DataFrame:
+    """``rows`` except those of sites and run dates that lack a required feed, so that their facts stay as they are."""
+    return rows.join(failed_days(store.feeds.read()), SITE_DAY, "left_anti") if store.feeds.exists() else rows
+
+
 def _clock(as_of: datetime):
     return ntz_literal(as_of)
 

@@ -386,12 +386,16 @@ def _store(spark: SparkSession, root: str | None):
 def adherence_fact_build(
     spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT, root: str | None = None
 ) -> DataFrame:
-    """Upsert adherence totals of every run date into the adherence table and return its content."""
-    from shiftlens.plans.facts import write_adherence
+    """Upsert adherence totals of every run date into the adherence table and return its content.
+
+    A site's run date writes nothing if the ledger of feeds under ``root`` says that a feed failed for it.
+    """
+    from shiftlens.plans.facts import without_failed_days, write_adherence
 
     inputs = Inputs(spark, tables_dir, config)
     store = _store(spark, root)
-    write_adherence(store, inputs.totals(), config.as_of)
+    shifts = without_failed_days(store, inputs.shifts())
+    write_adherence(store, adh.adherence_totals(shifts, inputs.t.adherence_spans, config.campaign), config.as_of)
     return store.adherence.read()
 
 
@@ -646,8 +650,51 @@ def stream_replies_to_facts(spark: SparkSession, tables_dir: str, config: Engine
     return run(spark, tables_dir, config)
 
 
+def merge_reply_facts(spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT) -> DataFrame:
+    """The stored facts brought up to date from saved replies, for the days whose feeds all arrived."""
+    from shiftlens.plans import cycle
+
+    return cycle.merge_reply_facts(spark, tables_dir, config)
+
+
+def late_data_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored facts corrected where activity or adherence data arrived late."""
+    from shiftlens.plans import cycle
+
+    return cycle.late_data_refresh(spark, tables_dir)
+
+
+def shift_changes(spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT) -> DataFrame:
+    """Shifts whose bounds the service changed between replies."""
+    from shiftlens.operators import reply_review
+    from shiftlens.sources.replies import classify_replies
+
+    return reply_review.shift_changes(materialize(classify_replies(Tables(spark, tables_dir).cycle_replies), "classified"))
+
+
+def adherence_feed_check(spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT) -> DataFrame:
+    """Employee days whose delivered adherence spans disagree with schedule and activity."""
+    t = Tables(spark, tables_dir)
+    derived = adh.adherence_spans_from_overlap(t.schedule_spans, t.actual_spans, config.perspective_sk)
+    return adh.adherence_feed_check(t.adherence_spans, derived)
+
+
 # --- requests ----------------------------------------------------------------
 
+def plan_cycle_requests(spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT) -> DataFrame:
+    """All requests of a processing cycle, one row per key."""
+    from shiftlens.plans import fetching
+
+    return fetching.plan_cycle_requests(spark, tables_dir, config)
+
+
+def resume_fetch(spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT) -> DataFrame:
+    """Employees whom each site must still ask the service about."""
+    from shiftlens.plans import fetching
+
+    return fetching.resume_fetch(spark, tables_dir, config)
+
+
 def build_fetch_requests(spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT) -> DataFrame:
     """Adherence request documents of bounded size per run date."""
     from shiftlens.sources import fetch

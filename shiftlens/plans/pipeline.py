@@ -17,7 +17,9 @@ from shiftlens.functions import ntz_literal
 from shiftlens.operators import adherence as adh
 from shiftlens.operators import attendance as att
 from shiftlens.operators import control, identity, perspective, roster
-from shiftlens.plans.facts import FactStore, current_control, write_adherence, write_attendance, write_roster
+from shiftlens.plans.facts import (
+    FactStore, current_control, without_failed_days, write_adherence, write_attendance, write_roster,
+)
 from shiftlens.session import materialize
 from shiftlens.sources.tables import Tables
 
@@ -61,8 +63,11 @@ def spans_of_shifts(t: Tables, shifts: DataFrame, band_minutes: int) -> tuple[Da
 def refresh_facts(
     store: FactStore, t: Tables, roster_rows: DataFrame, config: EngineConfig
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Write both facts for the given roster rows; return (shifts, totals, replay)."""
-    shifts = roster.judgeable(roster_rows, config.identity_mode)
+    """Write both facts for the given roster rows; return (shifts, totals, replay).
+
+    Sites and run dates whose feeds failed are left out.
+    """
+    shifts = roster.judgeable(without_failed_days(store, roster_rows), config.identity_mode)
     # Written once and reused by the fact merges and the returned counts.
     now = config.live_as_of
     adherence_spans, actual_spans = spans_of_shifts(t, shifts, config.band_minutes)

@@ -18,13 +18,13 @@ from shiftlens.functions import attendance_key, ntz_literal
 from shiftlens.operators import adherence as adh
 from shiftlens.operators import attendance as att
 from shiftlens.operators import perspective, roster
-from shiftlens.plans.facts import ADHERENCE_FACT, ATTENDANCE_FACT, FactStore
+from shiftlens.operators.feeds import SITE_DAY
+from shiftlens.plans.facts import ADHERENCE_FACT, ATTENDANCE_FACT, FactStore, record_feeds
 from shiftlens.plans.merge import PartitionedTable
 from shiftlens.session import materialize, new_run_dir
 from shiftlens.sources.staging import ReplyStaging
 from shiftlens.sources.tables import Tables, flat_schema
 
-SITE_DAY = ["site_id", "run_date"]
 TABLES = ["employees", "perspective_states", "segment_summaries", "schedule_spans", "container_spans"]
 SHIFT_FACTS = flat_schema(
     "site_id string, run_date date, employee_sk string, nominal_date date, agent string, shift_start timestamp_ntz, "
@@ -49,6 +49,9 @@ class ReplyFacts:
         """File a batch of replies and bring all tables up to date with it."""
         self.staging.land(replies, batch_id, TABLES)
         batch = F.col("batch_id") == batch_id
+        landed = self.staging.read("replies")
+        asked = landed.filter(batch).select("run_date").distinct()
+        record_feeds(self.store, landed.join(asked, "run_date", "left_semi"))
         named = self.staging.read("named_employees").filter(batch).select("run_date")
         held = self.staging.read("container_spans").filter(batch).select(F.to_date("container_start").alias("run_date"))
         # Activity counts for shifts that start up to a band before or after it, so for the neighbouring days too.

@@ -37,7 +37,7 @@ def xml_escape(c: Column) -> Column:
     return out
 
 
-def _ts_text(c: Column) -> Column:
+def ts_text(c: Column) -> Column:
     return F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss")
 
 
@@ -72,8 +72,8 @@ def build_fetch_requests(keys: DataFrame, perspective_sk: str, chunk: int = 500)
     )
     body = F.concat(
         F.lit('<Adherence Source="RTA"><EmployeeSelector>'), employees,
-        F.lit("</EmployeeSelector><DateTimeRange><Start>"), _ts_text(day_start("run_date")),
-        F.lit("</Start><Stop>"), _ts_text(day_end("run_date")),
+        F.lit("</EmployeeSelector><DateTimeRange><Start>"), ts_text(day_start("run_date")),
+        F.lit("</Start><Stop>"), ts_text(day_end("run_date")),
         F.lit("</Stop></DateTimeRange><Interval>1440</Interval><Perspective SK=\""),
         xml_escape(F.lit(perspective_sk)), F.lit('"/></Adherence>'),
     )

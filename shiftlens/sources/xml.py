@@ -288,6 +288,11 @@ def _containers(replies: DataFrame, schema: str) -> DataFrame:
     ).filter(F.col("employee_sk").isNotNull())
 
 
+def parse_containers(replies: DataFrame) -> DataFrame:
+    """One row per container with an employee, even if it holds no span."""
+    return _containers(replies, container_schema()).drop("c")
+
+
 def parse_container_spans(replies: DataFrame, **names: str) -> DataFrame:
     """Scheduled, actual and adherence span rows of every container, with ``kind``.
 
