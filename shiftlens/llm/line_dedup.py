@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftlens.llm.lookup import SLOTS, is_used, left_join, may_hold, used_slots
+from shiftlens.llm.lookup import SLOTS, Held, is_used, left_join, used_slots
 from shiftlens.llm.texthash import Groups, distinct, hash_words, mix, running_sum, slices
 from shiftlens.llm.texts import read_texts
 from shiftlens.session import materialize
@@ -159,11 +159,13 @@ def repeated_lines(docs: DataFrame, percent: int = 80, crowd: int = 8) -> DataFr
     lines = materialize(split_lines(docs, word_rarity(docs), percent), "lines")
     at = F.struct("doc_id", "line").alias("at")
     # Of equal sets only the first goes on. Those that occur once, which are most, need not be moved to tell.
-    repeated = used_slots(lines.groupBy("same").count().filter("count > 1"), "same")
-    firsts = lines.filter(may_hold(repeated, F.col("same"))).groupBy("same")
+    counts = lines.groupBy("same").count().filter("count > 1")
+    repeated, single = Held.by(counts, F.col("same")).split(lines, F.col("same"))
+    firsts = repeated.groupBy("same")
     firsts = materialize(firsts.agg(F.min(F.struct(at, "n", "bits", "words", "keys")).alias("first")), "first-lines")
-    sets = lines.filter(~may_hold(repeated, F.col("same"))).select(at, "n", "bits", "words", "keys")
-    sets = sets.union(firsts.select("first.*"))
+    sets = single.select(at, "n", "bits", "words", "keys").union(firsts.select("first.*"))
+    # Smaller sets are similar to none but equal ones.
+    sets = sets.filter((100 - percent) * F.col("n") >= percent)
 
     def similar(pairs: DataFrame) -> DataFrame:
         """Of pairs of lines ``earlier``, ``at``, those ``at`` whose full sets are similar."""
@@ -177,7 +179,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, crowd: int = 8) -> DataFr
 
     keyed = sets.select("at", "n", "bits", F.explode("keys").alias("key"))
     crowds = materialize(keyed.groupBy("key").count().filter(F.col("count") >= crowd).select("key"), "line-crowds")
-    keyed = keyed.filter(may_hold(used_slots(crowds, "key"), F.col("key"))).join(crowds, "key")
+    keyed = Held.by(crowds, F.col("key")).split(keyed, F.col("key"))[0].join(crowds, "key")
     heads = keyed.groupBy("key").agg(F.min(F.struct("at", "n", "bits")).alias("head"))
     by_head = keyed.join(heads, "key").filter(F.col("at") != F.col("head.at"))
     by_head = by_head.filter(may_be_similar(F.col("n"), F.col("bits"), F.col("head.n"), F.col("head.bits"), percent))
@@ -202,7 +204,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, crowd: int = 8) -> DataFr
         & (F.struct(F.col("doc_id_"), F.col("line_")) < F.struct(F.col("doc_id"), F.col("line"))),
     )
     near = similar(pairs.select(F.struct(F.col("doc_id_").alias("doc_id"), F.col("line_").alias("line")).alias("earlier"), at))
-    copies = lines.filter(may_hold(repeated, F.col("same"))).join(firsts.select("same", "first.at"), "same")
+    copies = repeated.join(firsts.select("same", "first.at"), "same")
     copies = copies.select(at.alias("copy"), "at").filter(~F.col("copy").eqNullSafe(F.col("at"))).select("copy.*")
     gone = copies.union(settled.union(near).select("at.*"))
     return gone.groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("lines"))

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shiftlens.session import materialize
+
 SLOTS = 1 << 23
 
 
@@ -35,14 +37,29 @@ def is_used(slots: np.ndarray, at: np.ndarray) -> np.ndarray:
     return (slots[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1).astype(bool)
 
 
-def may_hold(slots: np.ndarray, key: Column) -> Column:
-    """Filter on a 64-bit key that keeps every wanted row and few others."""
+@dataclass
+class Held:
+    """Which slots are in use, as a small table: 131,072 rows of 64 flags at most, however many keys there are."""
+
+    flags: DataFrame
 
-    @F.arrow_udf("boolean")
-    def test(at: pa.Array) -> pa.Array:
-        return pa.array(is_used(slots, np.asarray(at)))
+    @classmethod
+    def by(cls, keys: DataFrame, key: Column) -> Held:
+        """The slots of the 64-bit ``key`` of ``keys``."""
+        at = slot(key)
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), (at % 64).cast("int"))
+        flags = keys.filter(key.isNotNull()).groupBy(F.floor(at / 64).alias("held_at")).agg(F.bit_or(bit).alias("held_bits"))
+        return cls(materialize(flags, "held-slots"))
 
-    return test(F.coalesce(slot(key), F.lit(0)))
+    def split(self, table: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:
+        """The rows of ``table`` whose key may be among the keys, few others with them, and the rest."""
+        at, name = slot(key), fresh_name(table, "slot")
+        word, bits = fresh_name(table, "held_at"), fresh_name(table, "held_bits")
+        flags = F.broadcast(self.flags.select(F.col("held_at").alias(word), F.col("held_bits").alias(bits)))
+        placed = table.withColumn(name, F.coalesce(at, F.lit(0)))
+        marked = placed.join(flags, F.floor(F.col(name) / 64) == F.col(word), "left")
+        held = F.getbit(F.coalesce(bits, F.lit(0)), (F.col(name) % 64).cast("int")) == 1
+        return marked.filter(held).select(*table.columns), marked.filter(~held).select(*table.columns)
 
 
 def fresh_name(table: DataFrame, name: str) -> str:
@@ -62,11 +79,11 @@ def left_join(
     works on the moved rows alone, after the join.
     """
     hashed, partner = F.xxhash64(key), fresh_name(table, "partner")
-    slots = used_slots(few.select(hashed.alias("slot")), "slot")
+    near, far = Held.by(few, hashed).split(table, hashed)
     partners = few.withColumnRenamed(key, partner)
-    near = table.filter(may_hold(slots, hashed)).join(partners, F.col(key).eqNullSafe(F.col(partner)), "left").drop(partner)
+    near = near.join(partners, F.col(key).eqNullSafe(F.col(partner)), "left").drop(partner)
     near = change(near) if change else near
-    return near.unionByName(table.filter(~may_hold(slots, hashed)), allowMissingColumns=True)
+    return near.unionByName(far, allowMissingColumns=True)
 
 
 def without(table: DataFrame, key: str, unwanted: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftlens.llm.lookup import may_hold, used_slots
+from shiftlens.llm.lookup import Held
 from shiftlens.llm.texthash import Groups, distinct, hash_shingles, hash_words, mix, running_sum, slices
 from shiftlens.llm.texts import read_texts
 from shiftlens.session import materialize
@@ -198,8 +198,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, margin: f
         estimated = pairs.distinct().join(left, "a").join(right, "b")
         likely = estimated.filter(estimated_similarity("left", "right") >= percent / 100 - margin).select("a", "b")
         likely = materialize(likely, "candidates")
-        ids = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).select(F.xxhash64("doc_id").alias("key"))
-        wanted = docs.select("doc_id", "text").filter(may_hold(used_slots(ids, "key"), F.xxhash64("doc_id")))
+        ids = likely.select(F.explode(F.array("a", "b")).alias("doc_id"))
+        wanted, _ = Held.by(ids, F.xxhash64("doc_id")).split(docs.select("doc_id", "text"), F.xxhash64("doc_id"))
         left, right = (wanted.select(F.col("doc_id").alias(c), F.col("text").alias(t)) for c, t in (("a", "left"), ("b", "right")))
         near = likely.join(left, "a").join(right, "b").filter(is_similar("left", "right", size, percent))
         return materialize(near.select("a", "b").distinct(), "links")
