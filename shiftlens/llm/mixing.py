@@ -116,9 +116,11 @@ def fit_rates(
         lists = pa.ListArray.from_arrays(np.arange(0, totals.size + 1, n, np.int32), totals)
         return pa.StructArray.from_arrays([pa.array(tokens), pa.array(cell(shares)), lists], ["tokens", "cell", "shares"])
 
-    weighed = docs.select(weigh("text").alias("w")).select("w.*").filter("tokens > 0").groupBy("cell")
+    weighed = docs.select(weigh("text").alias("w")).select("w.*").groupBy("cell")
     sums = F.array(*(F.sum(F.col("shares")[i]) for i in range(n)))
-    cells = materialize(weighed.agg(F.sum("tokens").alias("tokens"), sums.alias("shares")), "membership-cells").coalesce(8)
+    # Filtered only now: a filter on what Python returns would have it work twice.
+    weighed = weighed.agg(F.sum("tokens").alias("tokens"), sums.alias("shares")).filter("tokens > 0")
+    cells = materialize(weighed, "membership-cells").coalesce(8)
     overlap = _sum_up(cells, lambda tokens, shares: ((shares * tokens[:, None]).T @ shares).ravel(), n * n).reshape(n, n)
     start = overlap.sum(1)
     present = DomainTokens(zip(domains.classes, start))

@@ -80,6 +80,8 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int,
         stop = min(stop, row + SLICE_ROWS)
         yield row, data[starts[row] : starts[stop]], starts[row : stop + 1] - starts[row]
         row = stop
+    # Workers live on between tasks, so memory they no longer use is given back.
+    pa.default_memory_pool().release_unused()
 
 
 def hash_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = True) -> Groups:
