@@ -134,12 +134,18 @@ def run_control_advance(
     )
 
 
-def record_recovery(control: DataFrame, as_of: datetime, frequency_minutes: int, slack_minutes: int) -> DataFrame:
-    """Control table with each outage's replay range written into the rerun columns."""
+def record_recovery(
+    control: DataFrame, as_of: datetime, frequency_minutes: int, slack_minutes: int, max_days: int = 31
+) -> DataFrame:
+    """Control table with each outage's replay range written into the rerun columns.
+
+    A requested range that would be accepted is not lost: the range written then covers both.
+    """
     hit = outage(as_of, frequency_minutes, slack_minutes)
+    asked = rerun_outcome(as_of, max_days) == "ok"
     return control.select(
         "site_id",
         "lasttime",
-        F.when(hit, F.to_date("lasttime")).otherwise(F.col("rerun_from")).alias("rerun_from"),
-        F.when(hit, F.to_date(_ts(as_of))).otherwise(F.col("rerun_to")).alias("rerun_to"),
+        F.when(hit, F.least(F.to_date("lasttime"), F.when(asked, F.col("rerun_from")))).otherwise(F.col("rerun_from")).alias("rerun_from"),
+        F.when(hit, F.greatest(F.to_date(_ts(as_of)), F.when(asked, F.col("rerun_to")))).otherwise(F.col("rerun_to")).alias("rerun_to"),
     )

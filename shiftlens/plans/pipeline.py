@@ -171,9 +171,13 @@ def backfill_rerun(
 
     Ranges come from the control table that earlier runs left under ``root``, or from the delivered one
     on the first run, and are validated before expansion. Served, too-old and reversed
-    ranges are cleared in the control table, which is written after the facts.
+    ranges are cleared in the control table, which is written after the facts. Nothing happens when the
+    configured perspective has no default state.
     """
     t = Tables(spark, tables_dir)
+    config = resolved_config(t, config)
+    if config is None:
+        return spark.createDataFrame([], SITE_COUNTS_SCHEMA)
     store = FactStore(spark, root)
     ctl = current_control(store, t.run_control)
     dates = control.rerun_dates(ctl, config.as_of, config.max_rerun_days)
@@ -195,9 +199,13 @@ def outage_recovery(
 
     The replay range is recorded in the control table first, so a crash
     during the replay leaves a rerun request behind; after both facts are
-    written the range is cleared and ``lasttime`` advanced.
+    written the range is cleared and ``lasttime`` advanced. A replay request that the outage's days do not
+    cover stays for the next backfill. Nothing happens when the configured perspective has no default state.
     """
     t = Tables(spark, tables_dir)
+    config = resolved_config(t, config)
+    if config is None:
+        return spark.createDataFrame([], SITE_COUNTS_SCHEMA)
     store = FactStore(spark, root)
     ctl = current_control(store, t.run_control)
     ranges = control.recovery_ranges(ctl, config.as_of, config.frequency_minutes, config.outage_slack_minutes)
@@ -206,12 +214,18 @@ def outage_recovery(
     )
     recorded = store.control.read()
     counts = replay_dates(spark, t, store, control.recovery_dates(ranges), config)
-    hit = recorded.join(ranges.select("site_id"), "site_id", "left_semi").select("site_id").withColumn("hit", F.lit(True))
+    asked = ctl.filter(control.rerun_outcome(config.as_of, config.max_rerun_days) == "ok")
+    asked = asked.select("site_id", F.col("rerun_from").alias("asked_from"), F.col("rerun_to").alias("asked_to"))
+    left = (F.col("asked_from") < F.col("replay_from")) | (F.col("asked_to") > F.col("replay_to"))
+    hit = ranges.join(asked, "site_id", "left").select(
+        "site_id", F.lit(True).alias("hit"),
+        F.when(left, F.col("asked_from")).alias("left_from"), F.when(left, F.col("asked_to")).alias("left_to"),
+    )
     advanced = recorded.join(hit, "site_id", "left").select(
         "site_id",
         F.when(F.col("hit"), ntz_literal(config.as_of)).otherwise(F.col("lasttime")).alias("lasttime"),
-        F.when(F.col("hit"), F.lit(None)).otherwise(F.col("rerun_from")).cast("date").alias("rerun_from"),
-        F.when(F.col("hit"), F.lit(None)).otherwise(F.col("rerun_to")).cast("date").alias("rerun_to"),
+        F.when(F.col("hit"), F.col("left_from")).otherwise(F.col("rerun_from")).alias("rerun_from"),
+        F.when(F.col("hit"), F.col("left_to")).otherwise(F.col("rerun_to")).alias("rerun_to"),
     )
     store.control.write(advanced)
     return counts

@@ -58,3 +58,18 @@ def test_setting_lookup_trims_and_defaults(spark):
     got = {r.name: (r.value, r.identity_mode) for r in control.setting_lookup(spark, settings).collect()}
     assert got["via_deployment"] == ("0", "site")
     assert got["campaign"] == ("0", None)
+
+
+def test_outage_keeps_an_unserved_replay_request(spark, sf, tmp_path):
+    from shiftlens.plans import pipeline
+    from shiftlens.plans.facts import FactStore
+
+    rows = [("1", datetime(2026, 4, 5, 12), date(2026, 3, 20), date(2026, 3, 21)), ("2", datetime(2026, 4, 5, 12), None, None)]
+    store = FactStore(spark, str(tmp_path))
+    store.control.write(spark.createDataFrame(rows, store.control.schema))
+    during = control.record_recovery(store.control.read(), datetime(2026, 4, 6, 0, 40), 5, 20).collect()
+    assert {(r.site_id, r.rerun_from, r.rerun_to) for r in during} == {
+        ("1", date(2026, 3, 20), date(2026, 4, 6)), ("2", date(2026, 4, 5), date(2026, 4, 6))}
+    pipeline.outage_recovery(spark, sf, root=str(tmp_path))
+    after = store.control.read().collect()
+    assert {(r.site_id, r.rerun_from, r.rerun_to) for r in after} == {("1", *rows[0][2:]), ("2", None, None)}
