@@ -84,8 +84,34 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int,
     pa.default_memory_pool().release_unused()
 
 
+def _parts(data: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Cut a text at white space into parts of about ``SLICE_BYTES``; a longer word stays whole."""
+    start = 0
+    while start < len(data):
+        stop = start + SLICE_BYTES
+        while stop < len(data):
+            ahead = data[stop : stop + (1 << 12)]
+            space = np.flatnonzero((ahead == 32) | (ahead - np.uint8(9) <= 4))
+            if len(space):
+                stop += int(space[0])
+                break
+            stop += len(ahead)
+        stop = min(stop, len(data))
+        yield start, stop
+        start = stop
+
+
 def hash_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = True) -> Groups:
-    """64-bit hashes of the words between each two offsets."""
+    """64-bit hashes of the words between each two offsets. A very long text takes little more memory than a short one."""
+    found = [_hash_part(data[a:b], np.clip(offsets - a, 0, b - a), fold_case) for a, b in _parts(data)]
+    if len(found) == 1:
+        return found[0]
+    if not found:
+        return Groups(np.empty(0, np.uint64), np.zeros(len(offsets), np.int64))
+    return Groups(np.concatenate([part.values for part in found]), np.sum([part.first for part in found], 0))
+
+
+def _hash_part(data: np.ndarray, offsets: np.ndarray, fold_case: bool) -> Groups:
     if not len(data):
         return Groups(np.empty(0, np.uint64), np.zeros(len(offsets), np.int64))
     space = (data == 32) | (data - np.uint8(9) <= 4)

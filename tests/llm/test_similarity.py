@@ -10,6 +10,7 @@ from shiftlens.llm.code_search import nearest_codes
 from shiftlens.llm.decontamination import find_items
 from shiftlens.llm.line_dedup import drop_repeated_lines, split_lines
 from shiftlens.llm.near_duplicates import near_duplicates, sketches
+from shiftlens.llm.texthash import hash_words
 
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 
@@ -106,3 +107,14 @@ def test_equal_texts_have_one_hash_wherever_they_stand(spark, texts, hashed):
     else:
         found = sketches(docs, 3)
     assert found.filter("doc_id >= 8000").select("same").distinct().count() == 1
+
+
+def test_long_texts_hash_like_short_ones():
+    words = [f"w{i % 977}" for i in range(400_000)] + ["x" * 1_500_000, "end"]
+    texts = [" ".join(words), "w1 end", "", "\t".join(words[::-1])]
+    data = [np.frombuffer(t.encode(), np.uint8) for t in texts]
+    offsets = np.cumsum([0, *map(len, data)])
+    whole = hash_words(np.concatenate(data), offsets)
+    assert np.diff(whole.first).tolist() == [len(words), 2, 0, len(words)]
+    assert (whole[0] == whole[3][::-1]).all() and whole[1].tolist() == [whole[0][1], whole[0][-1]]
+    assert len(np.unique(whole.values)) == 979
