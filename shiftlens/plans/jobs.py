@@ -629,6 +629,13 @@ def stream_attendance(spark: SparkSession, tables_dir: str, config: EngineConfig
     return run(spark, tables_dir, config)
 
 
+def stream_due_attendance(spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT) -> DataFrame:
+    """Shifts judged as they fall due, by the clock of the activity feed read as a stream."""
+    from shiftlens.streaming.due_attendance import stream_due_attendance as run
+
+    return run(spark, tables_dir, config)
+
+
 def stream_roster_refresh(spark: SparkSession, tables_dir: str, config: EngineConfig = DEFAULT) -> DataFrame:
     """The roster rebuilt from schedule spans read as a stream."""
     from shiftlens.streaming.roster import stream_roster_refresh as run

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shiftlens.config import DEFAULT, EngineConfig
 from shiftlens.functions import adherence_key, ntz_literal
 from shiftlens.operators import adherence as adh
+from shiftlens.operators.snapshots import latest_snapshot
 from shiftlens.plans.facts import FactStore, write_adherence
 from shiftlens.plans.merge import insert_missing
 from shiftlens.session import new_run_dir
@@ -39,7 +40,9 @@ def stream_adherence(
     root = root or new_run_dir(spark, "stream-adherence")
     t = Tables(spark, tables_dir)
     store = FactStore(spark, os.path.join(root, "tables"))
-    spans = SpanStore(spark, os.path.join(root, "adherence_spans"), SCHEMAS["adherence_spans"], "container_start")
+    spans = SpanStore(
+        spark, os.path.join(root, "adherence_spans"), SCHEMAS["adherence_spans"], "container_start", keep=latest_snapshot
+    )
 
     # Zero rows for every shift first, so shifts whose container never arrives are reported.
     zero = judgeable_shifts(t, config).select(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shiftlens.config import DEFAULT, EngineConfig
 from shiftlens.functions import ntz_literal
 from shiftlens.operators import attendance as att
+from shiftlens.operators.snapshots import latest_snapshot
 from shiftlens.plans.facts import ATTENDANCE_FACT, FactStore
 from shiftlens.session import materialize, new_run_dir, shared_dir
 from shiftlens.sources.tables import SCHEMAS, Tables
@@ -37,7 +38,9 @@ def stream_attendance(
     shared_dir(spark)
     root = root or new_run_dir(spark, "stream-attendance")
     store = FactStore(spark, os.path.join(root, "tables"))
-    spans = SpanStore(spark, os.path.join(root, "actual_spans"), SCHEMAS["actual_spans"], "container_start")
+    spans = SpanStore(
+        spark, os.path.join(root, "actual_spans"), SCHEMAS["actual_spans"], "container_start", keep=latest_snapshot
+    )
     shifts = materialize(judgeable_shifts(Tables(spark, tables_dir), config), "shifts")
 
     def judge(rows: DataFrame) -> None:
