@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftlens.llm.lookup import fresh_name
 from shiftlens.llm.spans import Rule, count_kind, find_spans, written
 from shiftlens.session import materialize
 
@@ -96,9 +97,10 @@ def scan_secrets(docs: DataFrame, base: Sequence[Rule] = BASE_RULES, more: Seque
     trigrams = sorted({t for query in queries.values() for needed in query for t in needed})
     postings = materialize(trigram_postings(docs, trigrams), "trigram-postings")
     # A document holds each trigram of the rules once at most, however long it is.
-    held = postings.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("trigram").alias("_held"))
-    joined = docs.join(held, docs["doc_id"].eqNullSafe(held["_id"]), "left")
-    present = F.coalesce("_held", F.array().cast("array<string>"))
+    key, grams = fresh_name(docs, "held_by"), fresh_name(docs, "held")
+    held = postings.groupBy(F.col("doc_id").alias(key)).agg(F.collect_set("trigram").alias(grams))
+    joined = docs.join(held, F.col("doc_id").eqNullSafe(F.col(key)), "left")
+    present = F.coalesce(grams, F.array().cast("array<string>"))
 
     def guarded(rule: Rule) -> Rule:
         query = queries[rule.kind]
@@ -110,7 +112,7 @@ def scan_secrets(docs: DataFrame, base: Sequence[Rule] = BASE_RULES, more: Seque
     more_spans = find_spans(F.col("text"), [guarded(r) for r in more], len(base))
     found = joined.withColumn("base_spans", base_spans)
     found = found.withColumn("secret_spans", F.array_sort(F.concat("base_spans", more_spans)))
-    return found.drop("_id", "_held")
+    return found.drop(key, grams)
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:

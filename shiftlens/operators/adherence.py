@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from shiftlens.session import materialize
 from shiftlens.functions import adherence_key, cutoff, day_start, span_seconds, trunc_hour, week_start
 from shiftlens.operators.roster import ROSTER_KEY
 from shiftlens.operators.snapshots import latest_fetch
+from shiftlens.session import materialize
 
 SHIFT = ROSTER_KEY + ["shift_start", "shift_stop", "agent"]
 SPAN_COLUMNS = ["start", "stop", "scheduled_sk", "actual_sk"]
@@ -151,7 +151,8 @@ def shift_state_timeline(shifts: DataFrame, adherence_spans: DataFrame, campaign
     ``offset_seconds`` is the span start's distance from the shift start.
     Numbers are assigned in two phases so no window partition holds a whole
     shift: span counts per hour bucket give each bucket's first number, and
-    ``row_number`` runs within ``(shift, hour)``.
+    ``row_number`` runs within ``(shift, hour)``. Both phases read the matched
+    spans, which are written once.
     """
     rows = matched_spans(shifts, adherence_spans).select(
         *ROSTER_KEY,
@@ -163,6 +164,7 @@ def shift_state_timeline(shifts: DataFrame, adherence_spans: DataFrame, campaign
         span_seconds("shift_start", "start").cast("bigint").alias("offset_seconds"),
         trunc_hour("start").alias("bucket"),
     )
+    rows = materialize(rows, "shift-spans")
     counts = rows.groupBy(*ROSTER_KEY, "bucket").agg(F.count(F.lit(1)).alias("n"))
     before = Window.partitionBy(*ROSTER_KEY).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*ROSTER_KEY, "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))

@@ -9,6 +9,7 @@ from pyspark.sql.window import Window
 from shiftlens.functions import epoch_micros, from_epoch_micros, span_seconds, trunc_hour
 from shiftlens.operators.roster import working_schedule
 from shiftlens.operators.snapshots import latest_snapshot
+from shiftlens.session import materialize
 
 
 def _span_faults(spans: DataFrame, group: list[str], source: str) -> DataFrame:
@@ -51,7 +52,8 @@ def _span_faults(spans: DataFrame, group: list[str], source: str) -> DataFrame:
 def duplicate_span_audit(schedule_spans: DataFrame, actual_spans: DataFrame, perspective_sk: str) -> DataFrame:
     """Repeated, overlapping and reversed spans per employee, for both span feeds."""
     sched = schedule_spans.filter(F.col("perspective_sk") == F.lit(perspective_sk))
-    actual = latest_snapshot(actual_spans)
+    # Three aggregations read the newest snapshots, so they are picked once and written.
+    actual = materialize(latest_snapshot(actual_spans), "newest-actual-spans")
     both = _span_faults(sched, ["employee_sk"], "schedule").unionByName(
         _span_faults(actual, ["employee_sk", "container_start"], "actual")
     )

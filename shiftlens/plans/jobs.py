@@ -161,7 +161,7 @@ def daily_roster(
     """The roster of every run date with shift bounds and identity, written by run date for later runs."""
     from shiftlens.plans.facts import FactStore, write_roster
 
-    built = Inputs(spark, tables_dir, config).plain_roster()
+    built = Inputs(spark, tables_dir, config).roster()
     return write_roster(FactStore(spark, root), built).select(*built.columns)
 
 
