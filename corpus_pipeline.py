@@ -15,8 +15,7 @@ from shiftlens.llm.line_dedup import drop_repeated_lines
 from shiftlens.llm.lookup import without
 from shiftlens.llm.mixing import balance
 from shiftlens.llm.near_duplicates import near_duplicates
-from shiftlens.llm.texts import in_small_batches
-from shiftlens.session import materialize
+from shiftlens.session import in_small_batches, materialize
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

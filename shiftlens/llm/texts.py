@@ -4,16 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-BATCH_BYTES = 4 << 20
-
-
-def in_small_batches(docs: DataFrame) -> DataFrame:
-    """``docs`` as they are. From here on in the session, texts go to Python in batches of at most 4 MB.
-
-    Very long texts so do not add up in a worker's memory.
-    """
-    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
-    return docs
+from shiftlens.session import in_small_batches
 
 
 def read_texts(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:

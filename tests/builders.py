@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
+from pyspark.sql import functions as F
+
 from shiftlens.sources.tables import SCHEMAS
 
 D = date(2024, 1, 15)
@@ -22,6 +24,16 @@ def frame(spark, name, rows):
     return spark.createDataFrame(full, schema)
 
 
+def long_replies(spark, count):
+    """Replies of a million characters each, all in one partition."""
+    number = F.col("id")
+    made = {"request_id": number, "site_id": F.lit("S1"), "endpoint": F.lit("Users"), "body": F.repeat(F.lit("x"), F.lit(1_000_000))}
+    made |= {"run_date": F.lit(D)}
+    made |= {c: F.lit(datetime(2024, 1, 16)) for c in ("requested_from", "requested_to", "requested_at", "fetched_at")}
+    fields = SCHEMAS["wfm_replies"]
+    return spark.range(0, count, 1, 1).select(*(made.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in fields))
+
+
 def world(spark, *, shift=("09:00", "17:00"), actual=(), adherence=(), external_id="X1", site="S1",
           schedule_state="1", nominal=D):
     """One employee (``1``) with one shift on ``D`` and the given activity."""

@@ -3,10 +3,14 @@
 import re
 import xml.etree.ElementTree as ET
 
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from shiftlens.plans import jobs
+from shiftlens.sources import replies as intake
 from shiftlens.sources.tables import read_table
+from tests.builders import long_replies
 
 
 def _strip(text):
@@ -44,6 +48,17 @@ def test_intake_statuses_match_elementtree(spark, sf, replies):
     assert {s for s, _ in got.values()} >= {"ok", "malformed", "http_error"}
 
 
+def test_long_replies_are_checked_a_few_at_a_time(spark, monkeypatch):
+    @F.pandas_udf("string")
+    def batch_size(bodies: pd.Series) -> pd.Series:
+        return pd.Series([str(len(bodies))] * len(bodies))
+
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    monkeypatch.setattr(intake, "xml_root", batch_size)
+    sizes = [int(row.root) for row in intake.classify_replies(long_replies(spark, 24)).select("root").collect()]
+    assert len(sizes) == 24 and max(sizes) <= 5
+
+
 def _clean(v):
     if v is None:
         return None
