@@ -126,15 +126,14 @@ def fetch_replies(requests: DataFrame, transport, endpoint: str = "ContainerSpan
 
     def post(batches):
         for pdf in batches:
-            rows = []
+            # Replies can be far longer than requests, so each is handed on before the next one is fetched.
             for run_date, chunk, body in zip(pdf["run_date"], pdf["chunk"], pdf["body"]):
                 asked = datetime.now(timezone.utc).replace(tzinfo=None)
                 status, text, error = transport(body)
                 got = datetime.now(timezone.utc).replace(tzinfo=None)
-                rows.append((run_date, chunk, endpoint, asked, got, status, text, error))
-            yield pd.DataFrame(rows, columns=[
-                "run_date", "chunk", "endpoint", "requested_at", "fetched_at", "http_status", "body", "error",
-            ]).astype({"http_status": "Int32"})
+                yield pd.DataFrame([(run_date, chunk, endpoint, asked, got, status, text, error)], columns=[
+                    "run_date", "chunk", "endpoint", "requested_at", "fetched_at", "http_status", "body", "error",
+                ]).astype({"http_status": "Int32"})
 
     spread = requests.select("run_date", "chunk", "body").repartition(parallelism, "run_date", "chunk")
     return spread.mapInPandas(post, REPLY_SCHEMA)

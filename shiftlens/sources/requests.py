@@ -115,11 +115,13 @@ def post_requests(requests: DataFrame, transport, parallelism: int = 16) -> Data
 
     def post(batches):
         for pdf in batches:
-            asked = pdf.assign(requested_at=datetime.now(timezone.utc).replace(tzinfo=None))
-            answers = [transport(endpoint, body) for endpoint, body in zip(pdf["endpoint"], pdf["body"])]
-            asked["fetched_at"] = datetime.now(timezone.utc).replace(tzinfo=None)
-            asked["http_status"], asked["body"], asked["error"] = zip(*answers) if answers else ([], [], [])
-            yield asked.astype({"http_status": "Int32"})[names]
+            # Replies can be far longer than requests, so each is handed on before the next one is fetched.
+            for i in range(len(pdf)):
+                asked = pdf.iloc[i : i + 1].assign(requested_at=datetime.now(timezone.utc).replace(tzinfo=None))
+                status, body, error = transport(asked["endpoint"].iloc[0], asked["body"].iloc[0])
+                asked["fetched_at"] = datetime.now(timezone.utc).replace(tzinfo=None)
+                asked["http_status"], asked["body"], asked["error"] = status, body, error
+                yield asked.astype({"http_status": "Int32"})[names]
 
     spread = requests.drop("keys").repartition(parallelism, "request_id")
     return spread.mapInPandas(post, out)

@@ -168,6 +168,24 @@ def test_queue_sends_only_what_is_open(spark, tmp_path):
     assert {r.site_id for r in landed} == {"s<1"}
 
 
+def test_replies_are_handed_on_one_by_one(spark):
+    def service(endpoint, document):
+        """A made-up service that takes a while."""
+        import time
+
+        time.sleep(0.02)
+        return 200, document, None
+
+    rows = [(i, "1", e, f"<{e}/>", ["a"]) for i, e in enumerate(["Users", "Summaries"] * 3)]
+    requests = spark.createDataFrame(rows, "request_id long, site_id string, endpoint string, body string, keys array<string>")
+    requests = requests.select("*", *(F.lit(None).cast(t).alias(c) for c, t in (
+        ("run_date", "date"), ("requested_from", "timestamp_ntz"), ("requested_to", "timestamp_ntz"),
+    )))
+    landed = sorted(post_requests(requests, service, 1).collect(), key=lambda r: r.requested_at)
+    assert sorted((r.request_id, r.endpoint, r.body) for r in landed) == [(i, e, body) for i, _, e, body, _ in rows]
+    assert all(a.fetched_at <= b.requested_at for a, b in zip(landed, landed[1:]))
+
+
 def test_request_documents_are_xml_with_escaped_keys(spark):
     rows = [("1", date(2026, 3, 17), e, datetime(2026, 3, 16), datetime(2026, 3, 18), k) for e in PAGES for k in ('a"<&', "b")]
     wanted = spark.createDataFrame(rows, "site_id string, run_date date, endpoint string, requested_from timestamp_ntz, requested_to timestamp_ntz, key string")
