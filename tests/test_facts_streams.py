@@ -3,15 +3,19 @@
 import os
 import tempfile
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from shiftlens.plans import jobs, pipeline
+from shiftlens.sources import replies as intake
+from shiftlens.sources.staging import ReplyStaging
 from shiftlens.sources.tables import SCHEMAS, read_table
 from shiftlens.streaming.adherence import stream_adherence
 from shiftlens.streaming.attendance import stream_attendance
-from shiftlens.streaming.common import read_feed
+from shiftlens.streaming.common import read_feed, run_available
 from shiftlens.streaming.replies import stream_reply_intake
 from shiftlens.streaming.roster import stream_roster_refresh
+from tests.builders import long_replies
 
 FACT_ADH = ["session_id", "date_proc", "agent", "campaign", "in_seconds", "out_seconds", "run_date"]
 FACT_ATT = ["session_id", "date_proc", "agent", "campaign", "rostered", "absent", "tardy", "nominal_date"]
@@ -102,3 +106,18 @@ def test_stream_reply_intake_equals_batch(spark, sf):
         batch = job(spark, sf)
         staged = spark.read.parquet(os.path.join(root, table)).drop("batch_id")
         assert _rows(staged, batch.columns) == _rows(batch, batch.columns)
+
+
+def test_streamed_replies_are_checked_a_few_at_a_time(spark, tmp_path, monkeypatch):
+    @F.pandas_udf("string")
+    def batch_size(bodies: pd.Series) -> pd.Series:
+        return pd.Series([str(len(bodies))] * len(bodies))
+
+    long_replies(spark, 24).write.parquet(str(tmp_path / "feed"))
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    monkeypatch.setattr(intake, "xml_root", batch_size)
+    staging = ReplyStaging(spark, str(tmp_path / "staged"))
+    feed = read_feed(spark, str(tmp_path / "feed"), SCHEMAS["wfm_replies"])
+    run_available(feed.writeStream.foreachBatch(lambda rows, i: staging.land(rows, i, ["users"])), str(tmp_path / "seen"))
+    sizes = [int(row.root) for row in staging.read("replies").select("root").collect()]
+    assert len(sizes) == 24 and max(sizes) <= 5
