@@ -145,6 +145,33 @@ def whole_lines(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return found.join(wanted, "at", "left_semi").dropDuplicates(["at"])
 
 
+def sharing_a_word(lines: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``earlier``, ``at`` of ``lines`` that share one of their ``words`` and may be similar.
+
+    Lines that are ``settled`` are only looked for as the earlier ones.
+    """
+    # A settled line has a negative size, under which no partner is small enough. Said so, and not as a
+    # filter, this leaves both sides of the join the same table, which is then shuffled once. Spark only sees
+    # that if every column is renamed on both sides, so the bits have a new name here.
+    later = lines.select("at.*", "n", "bits", "settled", F.size("words").alias("size"), F.posexplode("words"))
+    # How many words of the line, this one included, come no earlier in its order.
+    reach = F.ceil(percent * F.col("n") / 100) - 1 + F.col("size") - F.col("pos")
+    signed = F.when(F.col("settled"), -F.col("n")).otherwise(F.col("n"))
+    later = later.select(
+        "doc_id", "line", F.col("bits").alias("flips"), signed.alias("n"), F.col("col").alias("word"), reach.cast("int").alias("reach")
+    )
+    earlier = later.select(*(F.col(c).alias(f"{c}_") for c in later.columns))
+    pairs = later.join(
+        earlier,
+        (F.col("word") == F.col("word_"))
+        & may_be_similar(F.col("n"), F.col("flips"), F.abs("n_"), F.col("flips_"), percent)
+        & ((100 + percent) * F.least("reach", "reach_") >= percent * (F.col("n") + F.abs("n_")))
+        & (F.struct(F.col("doc_id_"), F.col("line_")) < F.struct(F.col("doc_id"), F.col("line"))),
+    )
+    earlier = F.struct(F.col("doc_id_").alias("doc_id"), F.col("line_").alias("line")).alias("earlier")
+    return pairs.select(earlier, F.struct("doc_id", "line").alias("at"))
+
+
 def repeated_lines(docs: DataFrame, percent: int = 80, crowd: int = 8) -> DataFrame:
     """``doc_id`` and the numbers of its lines, from 0, that an earlier line makes superfluous.
 
@@ -186,24 +213,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, crowd: int = 8) -> DataFr
     settled = materialize(similar(by_head.select(F.col("head.at").alias("earlier"), "at")), "settled-lines")
 
     flagged = left_join(sets, "at", settled.withColumn("settled", F.lit(True)))
-    # A settled line has a negative size, under which no partner is small enough. Said so, and not as a
-    # filter, this leaves both sides of the join the same table, which is then shuffled once.
-    later = flagged.select("at.*", "n", "bits", "settled", F.size("words").alias("size"), F.posexplode("words"))
-    # How many words of the line, this one included, come no earlier in its order.
-    reach = F.ceil(percent * F.col("n") / 100) - 1 + F.col("size") - F.col("pos")
-    signed = F.when(F.col("settled"), -F.col("n")).otherwise(F.col("n"))
-    later = later.select(
-        "doc_id", "line", "bits", signed.alias("n"), F.col("col").alias("word"), reach.cast("int").alias("reach")
-    )
-    earlier = later.select(*(F.col(c).alias(f"{c}_") for c in later.columns))
-    pairs = later.join(
-        earlier,
-        (F.col("word") == F.col("word_"))
-        & may_be_similar(F.col("n"), F.col("bits"), F.abs("n_"), F.col("bits_"), percent)
-        & ((100 + percent) * F.least("reach", "reach_") >= percent * (F.col("n") + F.abs("n_")))
-        & (F.struct(F.col("doc_id_"), F.col("line_")) < F.struct(F.col("doc_id"), F.col("line"))),
-    )
-    near = similar(pairs.select(F.struct(F.col("doc_id_").alias("doc_id"), F.col("line_").alias("line")).alias("earlier"), at))
+    near = similar(sharing_a_word(flagged, percent))
     copies = repeated.join(firsts.select("same", "first.at"), "same")
     copies = copies.select(at.alias("copy"), "at").filter(~F.col("copy").eqNullSafe(F.col("at"))).select("copy.*")
     gone = copies.union(settled.union(near).select("at.*"))

@@ -8,7 +8,7 @@ import pytest
 
 from shiftlens.llm.code_search import nearest_codes
 from shiftlens.llm.decontamination import find_items
-from shiftlens.llm.line_dedup import drop_repeated_lines, split_lines
+from shiftlens.llm.line_dedup import drop_repeated_lines, sharing_a_word, split_lines
 from shiftlens.llm.near_duplicates import near_duplicates, sketches
 from shiftlens.llm.texthash import hash_words
 
@@ -118,3 +118,22 @@ def test_long_texts_hash_like_short_ones():
     assert np.diff(whole.first).tolist() == [len(words), 2, 0, len(words)]
     assert (whole[0] == whole[3][::-1]).all() and whole[1].tolist() == [whole[0][1], whole[0][-1]]
     assert len(np.unique(whole.values)) == 979
+
+
+def test_lines_are_shuffled_once_to_compare_them_with_each_other(spark, tmp_path):
+    rows = [((1, 0), 3, 5, [7, 8], None), ((2, 0), 3, 5, [8, 9], None), ((3, 0), 3, 5, [8], True), ((4, 0), 50, 5, [8], None)]
+    kinds = "at struct<doc_id: long, line: int>, n int, bits long, words array<int>, settled boolean"
+    spark.createDataFrame(rows, kinds).write.parquet(str(tmp_path / "lines"))
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        pairs = sharing_a_word(spark.read.parquet(str(tmp_path / "lines")), 80)
+        plan = pairs._jdf.queryExecution().executedPlan().toString()
+        found = {(r.earlier.doc_id, r.at.doc_id) for r in pairs.collect()}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert found == {(1, 2)}
+    assert "ReusedExchange" in plan
