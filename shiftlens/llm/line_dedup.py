@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shiftlens.llm.lookup import SLOTS, Held, is_used, left_join, used_slots
@@ -22,6 +22,8 @@ from shiftlens.session import materialize
 
 _COUNTERS, _BLOCK = 1 << 22, 1 << 16
 _STRIDE = 0x9E3779B1
+# Sets of more words than this flip most of 64 bits, so that unlike ones would look alike.
+_LONG = 64
 # Each of these odd factors puts hashed words in another order.
 _ORDERS = mix(np.arange(1, 7, dtype=np.uint64)) | np.uint64(1)
 
@@ -63,9 +65,10 @@ def line_starts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 def split_lines(docs: DataFrame, rarity: np.ndarray, percent: int) -> DataFrame:
     """Lines that have words, with ``doc_id`` and ``line``.
 
-    ``same`` is a hash of the set and ``n`` its size. Each word flips one of the 64 ``bits``. ``words`` are
-    those a similar line must share one of, less those found nowhere else. Similar lines most likely agree
-    on one of the ``keys``, each of which combines two words picked by hash.
+    ``same`` is a hash of the set and ``n`` its size. Each word flips one of the 64 ``bits``. In a long line
+    half of the words also flip that bit of ``more``, which is 0 in others. ``words`` are those a similar line
+    must share one of, less those found nowhere else. Similar lines most likely agree on one of the ``keys``,
+    each of which combines two words picked by hash.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,23 +101,30 @@ def split_lines(docs: DataFrame, rarity: np.ndarray, percent: int) -> DataFrame:
                 keys = np.stack([mix(a + b * np.uint64(3)) for a, b in zip(picked[::2], picked[1::2])], 1).view(np.int64)
                 keys = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, 3, np.int32), keys.ravel())
                 columns = [batch.column("doc_id").take(pa.array(row + text[at])), pa.array(line[at], pa.int32())]
-                flips = np.bitwise_xor.reduceat(np.uint64(1) << (sets.values & np.uint64(63)), full)[filled]
-                columns += [pa.array(same[at]), pa.array(n[at], pa.int32()), pa.array(flips.view(np.int64)), lists, keys]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "line", "same", "n", "bits", "words", "keys"])
+                flips = np.uint64(1) << (sets.values & np.uint64(63))
+                bits = np.bitwise_xor.reduceat(flips, full)[filled].view(np.int64)
+                more = np.bitwise_xor.reduceat(flips * (sets.values >> np.uint64(6) & np.uint64(1)), full)[filled]
+                more = np.where(n[at] > _LONG, more.view(np.int64), 0)
+                columns += [pa.array(same[at]), pa.array(n[at], pa.int32()), pa.array(bits), pa.array(more), lists, keys]
+                names = ["doc_id", "line", "same", "n", "bits", "more", "words", "keys"]
+                yield pa.RecordBatch.from_arrays(columns, names)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        read, f"doc_id {id_type}, line int, same long, n int, bits long, words array<int>, keys array<long>"
+        read, f"doc_id {id_type}, line int, same long, n int, bits long, more long, words array<int>, keys array<long>"
     )
 
 
-def may_be_similar(n: Column, bits: Column, other_n: Column, other_bits: Column, percent: int) -> Column:
-    """Whether the sizes of two sets and their flipped bits leave a similarity of ``percent`` possible.
+def may_be_similar(one: tuple[Column, Column, Column], other: tuple[Column, Column, Column], percent: int) -> Column:
+    """Whether the size, ``bits`` and ``more`` of two sets leave a similarity of ``percent`` possible.
 
     Words that only one set has flip at most as many bits as they are, and similar sets have few of them.
     """
-    sizes = (percent * other_n <= 100 * n) & (100 * other_n >= percent * n)
-    return sizes & ((100 + percent) * F.bit_count(bits.bitwiseXOR(other_bits)) <= (100 - percent) * (n + other_n))
+    (n, bits, more), (m, other_bits, other_more) = one, other
+    # Of two long sets, the bits that either half of the words flipped are told apart.
+    half = F.when((more != 0) & (other_more != 0), more.bitwiseXOR(other_more)).otherwise(F.lit(0).cast("long"))
+    differ = F.bit_count(half) + F.bit_count(bits.bitwiseXOR(other_bits).bitwiseXOR(half))
+    return (percent * m <= 100 * n) & (100 * m >= percent * n) & ((100 + percent) * differ <= (100 - percent) * (n + m))
 
 
 def whole_lines(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -148,23 +158,32 @@ def whole_lines(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 def sharing_a_word(lines: DataFrame, percent: int) -> DataFrame:
     """Pairs ``earlier``, ``at`` of ``lines`` that share one of their ``words`` and may be similar.
 
-    Lines that are ``settled`` are only looked for as the earlier ones.
+    Lines that are ``settled`` are only looked for as the earlier ones. Without ``more``, ``bits`` have to do.
     """
+    more = F.col("more") if "more" in lines.columns else F.lit(0).cast("long")
     # A settled line has a negative size, under which no partner is small enough. Said so, and not as a
     # filter, this leaves both sides of the join the same table, which is then shuffled once. Spark only sees
     # that if every column is renamed on both sides, so the bits have a new name here.
-    later = lines.select("at.*", "n", "bits", "settled", F.size("words").alias("size"), F.posexplode("words"))
+    later = lines.select("at.*", "n", "bits", more.alias("half"), "settled", F.size("words").alias("size"), F.posexplode("words"))
     # How many words of the line, this one included, come no earlier in its order.
     reach = F.ceil(percent * F.col("n") / 100) - 1 + F.col("size") - F.col("pos")
     signed = F.when(F.col("settled"), -F.col("n")).otherwise(F.col("n"))
     later = later.select(
-        "doc_id", "line", F.col("bits").alias("flips"), signed.alias("n"), F.col("col").alias("word"), reach.cast("int").alias("reach")
+        "doc_id",
+        "line",
+        F.col("bits").alias("flips"),
+        F.col("half").alias("more_flips"),
+        signed.alias("n"),
+        F.col("col").alias("word"),
+        reach.cast("int").alias("reach"),
     )
     earlier = later.select(*(F.col(c).alias(f"{c}_") for c in later.columns))
     pairs = later.join(
         earlier,
         (F.col("word") == F.col("word_"))
-        & may_be_similar(F.col("n"), F.col("flips"), F.abs("n_"), F.col("flips_"), percent)
+        & may_be_similar(
+            (F.col("n"), F.col("flips"), F.col("more_flips")), (F.abs("n_"), F.col("flips_"), F.col("more_flips_")), percent
+        )
         & ((100 + percent) * F.least("reach", "reach_") >= percent * (F.col("n") + F.abs("n_")))
         & (F.struct(F.col("doc_id_"), F.col("line_")) < F.struct(F.col("doc_id"), F.col("line"))),
     )
@@ -189,8 +208,8 @@ def repeated_lines(docs: DataFrame, percent: int = 80, crowd: int = 8) -> DataFr
     counts = lines.groupBy("same").count().filter("count > 1")
     repeated, single = Held.by(counts, F.col("same")).split(lines, F.col("same"))
     firsts = repeated.groupBy("same")
-    firsts = materialize(firsts.agg(F.min(F.struct(at, "n", "bits", "words", "keys")).alias("first")), "first-lines")
-    sets = single.select(at, "n", "bits", "words", "keys").union(firsts.select("first.*"))
+    firsts = materialize(firsts.agg(F.min(F.struct(at, "n", "bits", "more", "words", "keys")).alias("first")), "first-lines")
+    sets = single.select(at, "n", "bits", "more", "words", "keys").union(firsts.select("first.*"))
     # Smaller sets are similar to none but equal ones.
     sets = sets.filter((100 - percent) * F.col("n") >= percent)
 
@@ -204,12 +223,15 @@ def repeated_lines(docs: DataFrame, percent: int = 80, crowd: int = 8) -> DataFr
         union = F.size("words") + F.size("others") - both
         return pairs.join(full, "at").join(left, "earlier").filter(100 * both >= percent * union).select("at").distinct()
 
-    keyed = sets.select("at", "n", "bits", F.explode("keys").alias("key"))
+    keyed = sets.select("at", "n", "bits", "more", F.explode("keys").alias("key"))
     crowds = materialize(keyed.groupBy("key").count().filter(F.col("count") >= crowd).select("key"), "line-crowds")
     keyed = Held.by(crowds, F.col("key")).split(keyed, F.col("key"))[0].join(crowds, "key")
-    heads = keyed.groupBy("key").agg(F.min(F.struct("at", "n", "bits")).alias("head"))
-    by_head = keyed.join(heads, "key").filter(F.col("at") != F.col("head.at"))
-    by_head = by_head.filter(may_be_similar(F.col("n"), F.col("bits"), F.col("head.n"), F.col("head.bits"), percent))
+    traits = ("n", "bits", "more")
+    # A window moves the lines once. To aggregate and join them would move them twice.
+    head = F.min(F.struct("at", *traits)).over(Window.partitionBy("key"))
+    by_head = keyed.withColumn("head", head).filter(F.col("at") != F.col("head.at"))
+    sides = (tuple(F.col(prefix + trait) for trait in traits) for prefix in ("", "head."))
+    by_head = by_head.filter(may_be_similar(*sides, percent))
     settled = materialize(similar(by_head.select(F.col("head.at").alias("earlier"), "at")), "settled-lines")
 
     flagged = left_join(sets, "at", settled.withColumn("settled", F.lit(True)))

@@ -5,6 +5,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shiftlens.llm.code_search import nearest_codes
 from shiftlens.llm.decontamination import find_items
@@ -137,3 +138,14 @@ def test_lines_are_shuffled_once_to_compare_them_with_each_other(spark, tmp_path
             spark.conf.set(name, value)
     assert found == {(1, 2)}
     assert "ReusedExchange" in plan
+
+
+def test_long_lines_that_share_a_word_are_only_paired_if_alike(spark):
+    random = np.random.default_rng(5)
+    # Made up for this test: long lines of words picked at random, and a near copy of the first one.
+    lines = [" ".join(f"w{i}" for i in random.choice(2000, 170, replace=False)) for _ in range(30)]
+    docs = spark.createDataFrame([*enumerate(lines), (30, f"{lines[0]} more words")], "doc_id long, text string")
+    found = split_lines(docs, np.full(1 << 22, 16, np.uint8), 80)
+    found = found.withColumns({"at": F.struct("doc_id", "line"), "settled": F.lit(None).cast("boolean")})
+    pairs = sharing_a_word(found, 80)
+    assert {(r.earlier.doc_id, r.at.doc_id) for r in pairs.collect()} == {(0, 30)}
