@@ -68,7 +68,7 @@ def split_lines(docs: DataFrame, rarity: np.ndarray, percent: int) -> DataFrame:
     ``same`` is a hash of the set and ``n`` its size. Each word flips one of the 64 ``bits``. In a long line
     half of the words also flip that bit of ``more``, which is 0 in others. ``words`` are those a similar line
     must share one of, less those found nowhere else. Similar lines most likely agree on one of the ``keys``,
-    each of which combines two words picked by hash.
+    each of which combines three words picked by hash. Two would often be common words of unlike lines.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,7 +98,8 @@ def split_lines(docs: DataFrame, rarity: np.ndarray, percent: int) -> DataFrame:
                 full = sets.first[:-1][n > 0]
                 filled = at - np.cumsum(n == 0)[at]
                 picked = [np.minimum.reduceat(sets.values * factor, full)[filled] for factor in _ORDERS]
-                keys = np.stack([mix(a + b * np.uint64(3)) for a, b in zip(picked[::2], picked[1::2])], 1).view(np.int64)
+                threes = zip(picked[::2], picked[1::2], picked[2::2] + picked[:1])
+                keys = np.stack([mix(a + b * np.uint64(3) + c * np.uint64(5)) for a, b, c in threes], 1).view(np.int64)
                 keys = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, 3, np.int32), keys.ravel())
                 columns = [batch.column("doc_id").take(pa.array(row + text[at])), pa.array(line[at], pa.int32())]
                 flips = np.uint64(1) << (sets.values & np.uint64(63))
@@ -198,7 +199,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, crowd: int = 8) -> DataFr
     that of an earlier line or has a Jaccard similarity of ``percent`` or more with it, whether that
     line stays or not. Lines without words stay.
 
-    Where ``crowd`` or more lines share a key of two words, they are first compared with the
+    Where ``crowd`` or more lines share a key of three words, they are first compared with the
     earliest of them. Lines settled so seek no further partner, so variants of one line that fill much
     of the corpus are not compared pair by pair.
     """

@@ -149,3 +149,13 @@ def test_long_lines_that_share_a_word_are_only_paired_if_alike(spark):
     found = found.withColumns({"at": F.struct("doc_id", "line"), "settled": F.lit(None).cast("boolean")})
     pairs = sharing_a_word(found, 80)
     assert {(r.earlier.doc_id, r.at.doc_id) for r in pairs.collect()} == {(0, 30)}
+
+
+def test_unlike_lines_of_common_words_seldom_share_a_key(spark):
+    random = np.random.default_rng(7)
+    # Made up for this test: unlike lines that all take their words from the same few.
+    lines = [" ".join(f"w{i}" for i in random.choice(120, 12, replace=False)) for _ in range(3000)]
+    docs = spark.createDataFrame([*enumerate(lines)], "doc_id long, text string")
+    keys = split_lines(docs, np.full(1 << 22, 16, np.uint8), 80).select(F.explode("keys").alias("key"))
+    crowded = keys.groupBy("key").count().filter("count >= 8").agg(F.sum("count")).first()[0] or 0
+    assert crowded < 900
