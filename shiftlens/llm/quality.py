Sum the subword embeddings of passages two dimensions at a time

Symptom: document_quality spent 286 Python CPU seconds per GB of input, nearly all of it scoring texts (0.51 GB of documents and labels).
Evidence: profiling one worker, 13 of 15 seconds went to copying a 16-value row for every subword, 64 MB per half megabyte of text, and to adding those rows up with long strides.
Fix: look the subwords up in tables of two dimensions each, which fit the processor's cache, and add each up in turn; the scores stay the same to the last bit.
Effect: at 0.6 GB of input CPU 549 -> 253 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 39 -> 14 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 4039 -> 1406 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.12 -> 12.12 GB, longest task 92 -> 32 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 0.6 GB of input CPU 244 -> 170 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -27,6 +27,8 @@ def encode_passages(texts: pa.Array, encoder: SubwordModel, passage_bytes: int):
     """
     letters = np.zeros(256, np.float32)
     letters[[*range(65, 91), *range(97, 123), *range(128, 256)]] = 1
+    # Two dimensions at a time, so that the table being looked up stays in the processor's cache.
+    tables = [encoder.embeddings[:, i : i + 2].copy() for i in range(0, encoder.embeddings.shape[1], 2)]
     for row, data, offsets in slices(texts):
         count = np.maximum(-(-np.diff(offsets) // passage_bytes), 1)
         first = np.concatenate([[0], np.cumsum(count)])
@@ -34,7 +36,9 @@ def encode_passages(texts: pa.Array, encoder: SubwordModel, passage_bytes: int):
         cuts = np.append(np.repeat(offsets[:-1], count) + within * passage_bytes, offsets[-1])
         size = np.maximum(np.diff(cuts), 1)[:, None]
         found = subwords(data, cuts)
-        means = sums(encoder.embeddings[found.values], found.first) / np.maximum(np.diff(found.first), 1)[:, None]
+        buckets = found.values.astype(np.intp)
+        totals = np.hstack([sums(table.take(buckets, axis=0), found.first) for table in tables])
+        means = totals / np.maximum(np.diff(found.first), 1)[:, None]
         words = hash_words(data, cuts)
         again = np.zeros((len(words.values), 1), np.float32)
         again[1:, 0] = words.values[1:] == words.values[:-1]

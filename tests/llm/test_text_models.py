@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from shiftlens.llm.language import document_languages, identify, learn_languages
 from shiftlens.llm.mixing import apply_rates, balanced, domain_examples, fit_rates, learn_domains
-from shiftlens.llm.quality import document_quality, fit_quality, quality_score
+from shiftlens.llm.quality import document_quality, encode_passages, fit_quality, quality_score
+from shiftlens.llm.subwords import BITS, SubwordModel, subwords
 from shiftlens.llm.token_counts import count_tokens, document_token_counts
 
 ODD = [(1, None), (2, ""), (3, "?! 12"), (4, "a\x1cb <|endoftext|> c"), (4, "É " * 3000), (None, "the end")]
@@ -39,6 +40,23 @@ def test_quality(spark, sf, odd):
     assert fit_quality(docs, labels.limit(0)) == 0.5
 
 
+@pytest.mark.parametrize("dimensions", [1, 4, 5])
+def test_passages_hold_the_mean_of_their_subwords(dimensions):
+    import pyarrow as pa
+
+    table = np.random.default_rng(1).normal(size=(1 << BITS, dimensions)).astype(np.float32)
+    texts = [None, "", "a", "É?! 12 " * 50, "one two two", "one two two", None]
+    found = [(row, p) for row, p in encode_passages(pa.array(texts), SubwordModel([], table, None, None), 30)]
+    assert [row for row, _ in found] == [0]
+    for i, text in enumerate(texts):
+        data = np.frombuffer((text or "").encode(), np.uint8)
+        parts = [data[start : start + 30] for start in range(0, max(len(data), 1), 30)]
+        buckets = [subwords(part, np.array([0, len(part)])).values for part in parts]
+        want = [table[b].sum(0) / max(len(b), 1) for b in buckets]
+        assert np.allclose(found[0][1][i][:, :dimensions], want, atol=1e-5)
+        assert found[0][1][i].shape == (len(parts), dimensions + 2)
+
+
 def test_token_counts_equal_the_tokenizer(spark, tiny, odd):
     from tokenizers import Tokenizer
 
