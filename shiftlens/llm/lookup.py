Search texts for secrets where they are, instead of shuffling them

Symptom: document_secrets shuffled 571 MB for 0.51 GB of documents.
Evidence: 563 MB of that were the texts themselves, moved and sorted only to join each with the trigrams it holds; the trigrams took 4 MB.
Fix: the posting lists are intersected first, and a table of hashed keys, never over 131,072 rows, is broadcast to mark the texts that may hold a secret. Chance hits are searched too, so results are the same; with many millions of candidates such hits cost more search time.
Effect: at 0.6 GB of input CPU 387 -> 412 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 84 -> 34 MB; at 6 GB of input CPU 2114 -> 2219 s, shuffle 6.96 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 12.13 -> 12.13 GB, longest task 45 -> 48 s, peak JVM execution memory of a task 102 -> 36 MB; with hot keys, at 0.6 GB of input CPU 233 -> 233 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 50 -> 34 MB.

@@ -51,15 +51,21 @@ class Held:
         flags = keys.filter(key.isNotNull()).groupBy(F.floor(at / 64).alias("held_at")).agg(F.bit_or(bit).alias("held_bits"))
         return cls(materialize(flags, "held-slots"))
 
-    def split(self, table: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:
-        """The rows of ``table`` whose key may be among the keys, few others with them, and the rest."""
+    def mark(self, table: DataFrame, key: Column, mark: str) -> DataFrame:
+        """``table`` with the column ``mark``: true if the row's key may be among the keys, and for few other rows."""
         at, name = slot(key), fresh_name(table, "slot")
         word, bits = fresh_name(table, "held_at"), fresh_name(table, "held_bits")
         flags = F.broadcast(self.flags.select(F.col("held_at").alias(word), F.col("held_bits").alias(bits)))
         placed = table.withColumn(name, F.coalesce(at, F.lit(0)))
-        marked = placed.join(flags, F.floor(F.col(name) / 64) == F.col(word), "left")
+        found = placed.join(flags, F.floor(F.col(name) / 64) == F.col(word), "left")
         held = F.getbit(F.coalesce(bits, F.lit(0)), (F.col(name) % 64).cast("int")) == 1
-        return marked.filter(held).select(*table.columns), marked.filter(~held).select(*table.columns)
+        return found.withColumn(mark, held).drop(name, word, bits)
+
+    def split(self, table: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:
+        """The rows of ``table`` whose key may be among the keys, few others with them, and the rest."""
+        mark = fresh_name(table, "held")
+        marked = self.mark(table, key, mark)
+        return marked.filter(F.col(mark)).select(*table.columns), marked.filter(~F.col(mark)).select(*table.columns)
 
 
 def fresh_name(table: DataFrame, name: str) -> str:

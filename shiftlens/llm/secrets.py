@@ -2,19 +2,23 @@
 
 A pattern that contains literal text can only match where the trigrams of that text occur. They are
 derived from each pattern as alternatives, each a set of trigrams that must all be present. Posting
-lists tell which documents hold which trigrams; intersecting them leaves the candidates of a pattern,
-and only these are searched. Patterns without a mandatory trigram are searched for in every text.
+lists tell which documents hold which trigrams; intersecting them leaves the candidates of the patterns.
+Only these are searched, and few others: the texts stay where they are and learn from a small table of
+hashed keys whether they may be candidates. Patterns without a mandatory trigram are searched for in
+every text.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftlens.llm.lookup import fresh_name
+from shiftlens.llm.lookup import Held, fresh_name
 from shiftlens.llm.spans import Rule, count_kind, find_spans, written
 from shiftlens.session import materialize
 
@@ -97,22 +101,21 @@ def scan_secrets(docs: DataFrame, base: Sequence[Rule] = BASE_RULES, more: Seque
     trigrams = sorted({t for query in queries.values() for needed in query for t in needed})
     postings = materialize(trigram_postings(docs, trigrams), "trigram-postings")
     # A document holds each trigram of the rules once at most, however long it is.
-    key, grams = fresh_name(docs, "held_by"), fresh_name(docs, "held")
-    held = postings.groupBy(F.col("doc_id").alias(key)).agg(F.collect_set("trigram").alias(grams))
-    joined = docs.join(held, F.col("doc_id").eqNullSafe(F.col(key)), "left")
-    present = F.coalesce(grams, F.array().cast("array<string>"))
+    held = postings.groupBy("doc_id").agg(F.collect_set("trigram").alias("held"))
+    wanted = reduce(or_, [_is_candidate(F.col("held"), query) for query in queries.values() if query], F.lit(False))
+    mark = fresh_name(docs, "candidate")
+    marked = Held.by(held.filter(wanted), F.xxhash64("doc_id")).mark(docs, F.xxhash64("doc_id"), mark)
 
     def guarded(rule: Rule) -> Rule:
-        query = queries[rule.kind]
-        if not query:
+        if not queries[rule.kind]:
             return rule
-        return Rule(rule.kind, rule.pattern, rule.keep, rule.part, lambda text: _is_candidate(present, query))
+        return Rule(rule.kind, rule.pattern, rule.keep, rule.part, lambda text: F.col(mark))
 
     base_spans = find_spans(F.col("text"), [guarded(r) for r in base])
     more_spans = find_spans(F.col("text"), [guarded(r) for r in more], len(base))
-    found = joined.withColumn("base_spans", base_spans)
+    found = marked.withColumn("base_spans", base_spans)
     found = found.withColumn("secret_spans", F.array_sort(F.concat("base_spans", more_spans)))
-    return found.drop(key, grams)
+    return found.drop(mark)
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
